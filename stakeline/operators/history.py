@@ -34,8 +34,7 @@ def read_bars(responses: DataFrame) -> DataFrame:
         )
     )
     values = F.struct(
-        utc_date(integer_field(F.col("bar"), "t")).alias("price_date"),
-        number_field(F.col("bar"), "c").alias("close"),
+        integer_field(F.col("bar"), "t").alias("t"), number_field(F.col("bar"), "c").alias("c")
     )
     fault = (
         F.when(F.col("position").isNull() & is_valid_json(F.col("body")), "no_results")
@@ -46,7 +45,7 @@ def read_bars(responses: DataFrame) -> DataFrame:
     raw = F.when(~is_good_bar(), F.coalesce("body", F.to_json("bar")))
     return (
         bars.withColumn("values", evaluated_once(values))
-        .select("*", "values.*")
+        .withColumns({"price_date": utc_date(F.col("values.t")), "close": F.col("values.c")})
         .withColumns({"fault": fault, "raw": raw})
         .drop("body", "bar", "values")
     )

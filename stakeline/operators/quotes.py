@@ -19,6 +19,7 @@ from stakeline.functions.payloads import (
 from stakeline.operators.latest import latest_per_key
 from stakeline.operators.tickers import apply_renames, period_covers, with_ticker_periods
 from stakeline.schemas import PRICES
+from stakeline.sources.tables import spread_small_scan
 
 REQUEST = ("ticker", "request_date")
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -31,8 +32,11 @@ def evaluated_once(expression: Column) -> Column:
 
 def with_bars(responses: DataFrame) -> DataFrame:
     """Add ``bars``, the array that each body holds, or null if it holds none."""
-    parsed = responses.withColumn("bars", evaluated_once(parse_body(F.col("body"))))
-    return parsed.withColumn("bars", bars_of(F.col("bars")))
+    return (
+        spread_small_scan(responses)
+        .withColumn("bars", evaluated_once(parse_body(F.col("body"))))
+        .withColumn("bars", bars_of(F.col("bars")))
+    )
 
 
 def read_quotes(responses: DataFrame) -> DataFrame:

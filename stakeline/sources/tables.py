@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakeline import schemas
+from stakeline.sources import files
+
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_FILES_WORTH_SIZING = 32
 
 INPUT_SCHEMAS = {
     "instruments": schemas.INSTRUMENTS,
@@ -27,6 +31,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_small_scan(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that is too small to give each core a split, ahead of costly row work.
+
+    Any larger input is returned as it is, and so is never shuffled for this.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    uris = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(uris) < min(cores, _FILES_WORTH_SIZING):
+        return rows
+    is_small = sum(files.size(spark, uri) for uri in uris) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write an unpartitioned Parquet table in place of any earlier one, and read it back."""
     rows.write.mode("overwrite").parquet(path)
