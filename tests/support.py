@@ -6,6 +6,9 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stakeline.plans.catalog import Plan
@@ -63,9 +66,28 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    names = sorted(table.column_names, key=lambda name: table[name].type == pa.float64())
+    return table.sort_by([(name, "ascending") for name in names])
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: Path | str) -> None:
+    """Compare names, types and rows, a column at a time so that large results stay cheap."""
     expected = run_sql(statement, data_dir)
     columns = [(name, _DUCKDB_TYPES[type_name]) for name, type_name in actual.dtypes]
-    expected_columns = list(zip(expected.columns, map(str, expected.types)))
+    expected_columns = list(zip(expected.columns, map(str, expected.types), strict=True))
     assert columns == expected_columns, f"{columns} != {expected_columns}"
-    assert_same_rows(actual, expected.fetchall())
+
+    found, wanted = _in_order(actual.toArrow()), _in_order(expected.to_arrow_table())
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    for name in found.column_names:
+        if len(wrong := np.flatnonzero(~_agreement(found[name], wanted[name]))):
+            rows = [table.slice(wrong[0], 1).to_pylist()[0] for table in (found, wanted)]
+            raise AssertionError(f"{len(wrong)} rows differ in {name}: {rows[0]} != {rows[1]}")
+
+
+def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(left.is_null(), right.is_null()).to_numpy()
+    if left.type == pa.float64():
+        return both_null | np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9)
+    return both_null | pc.equal(left, right.cast(left.type)).fill_null(False).to_numpy()
