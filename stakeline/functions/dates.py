@@ -47,5 +47,6 @@ def utc_date(epoch_millis: Column) -> Column:
 
 
 def epoch_seconds(timestamp: Column) -> Column:
-    """Whole seconds since 1970 of a timestamp without a zone."""
-    return (timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    """Seconds since 1970, with their fraction, of a timestamp without a zone."""
+    since_epoch = timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return since_epoch.cast("decimal(18, 6)").cast("double")

@@ -1,16 +1,25 @@
 """The quote service's wire format: request paths and JSON bodies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stakeline.functions.binding import let
+
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
-# The service's route for daily bars: ticker, first day, last day.
-_BARS_ROUTE = "/v2/aggs/ticker/%s/range/1/day/%s/%s"
+# The fields of a bar: its start in epoch milliseconds, open, high, low, close and volume.
+BAR_FIELDS = {
+    "t": "bigint",
+    "o": "double",
+    "h": "double",
+    "l": "double",
+    "c": "double",
+    "v": "double",
+}
 
-# Bars are variants: each keeps its JSON types, and an odd one does not spoil its neighbours.
-_ENVELOPE_SCHEMA = "body struct<results: array<variant>>, whole boolean, corrupt string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,38 +27,46 @@ _STRICT_JSON = {
 }
 
 
-def request_path(ticker: Column | str, day: Column | str) -> Column:
-    """The path that asks for one ticker's bar on one day."""
-    return F.format_string(_BARS_ROUTE, ticker, *[F.to_date(day).cast("string")] * 2)
-
-
-def _envelope(body: Column) -> Column:
-    """Wrap a body, because Spark's JSON readers overlook text after the first value."""
-    return F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
+def request_path(ticker: str, first_day: str, last_day: str) -> Column:
+    """The service's route for one ticker's daily bars, from the columns so named."""
+    days = [F.col(day).cast("string") for day in (first_day, last_day)]
+    return F.concat_ws("/", F.lit("/v2/aggs/ticker"), ticker, F.lit("range/1/day"), *days)
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a body against the declared schema; read the outcome with ``bars_of``."""
-    return F.from_json(_envelope(body), _ENVELOPE_SCHEMA, _STRICT_JSON)
+def parse_body(body: Column, fields: Sequence[str]) -> Column:
+    """Whether ``body`` ``is_json``, and its ``bars`` with the named ``BAR_FIELDS``, as a struct.
 
+    ``bars`` is null unless the whole body is valid JSON with an array of results. A field of the
+    wrong JSON type, such as digits in quotes, is null and harms no other field or bar.
 
-def bars_of(parsed: Column) -> Column:
-    """The array of bars, or null unless the whole body was valid JSON that holds one."""
-    return F.when(parsed["whole"] & parsed["corrupt"].isNull(), parsed["body"]["results"])
+    Nearly all bodies fit the declared schema and are parsed once. Only the others take the slower
+    way through a variant, which tells a misfit from broken JSON.
+    """
+    # Spark's JSON readers overlook text after the first value, so a marker has to follow it.
+    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
+    bar = ", ".join(f"{name}: {BAR_FIELDS[name]}" for name in fields)
+    schema = f"body struct<results: array<struct<{bar}>>>, whole boolean, corrupt string"
 
+    def payload(is_json: Column, bars: Column) -> Column:
+        return F.struct(is_json.alias("is_json"), bars.alias("bars"))
 
-def is_valid_json(body: Column) -> Column:
-    """Whether ``body`` is one complete JSON value of any shape."""
-    whole = F.try_variant_get(F.try_parse_json(_envelope(body)), "$.whole", "boolean")
-    return whole.isNotNull()
+    def from_variant(document: Column) -> Column:
+        is_whole = F.try_variant_get(document, "$.whole", "boolean").isNotNull()
+        results = F.try_variant_get(document, "$.body.results", "array<variant>")
+        bars = F.transform(results, lambda item: F.struct([_field(item, name) for name in fields]))
+        return payload(is_whole, F.when(is_whole, bars))
 
+    def from_schema(parsed: Column) -> Column:
+        fits = parsed["whole"] & parsed["corrupt"].isNull()
+        misfit = let(F.try_parse_json(envelope), from_variant)
+        return F.when(fits, payload(F.lit(True), parsed["body"]["results"])).otherwise(misfit)
 
-def number_field(bar: Column, name: str) -> Column:
-    """A bar's field if it is a JSON number; digits in quotes are text and give null."""
-    return F.to_json(F.try_variant_get(bar, f"$.{name}", "variant")).try_cast("double")
+    return let(F.from_json(envelope, schema, _STRICT_JSON), from_schema)
 
 
-def integer_field(bar: Column, name: str) -> Column:
-    """A bar's field if it is a JSON integer."""
+def _field(bar: Column, name: str) -> Column:
     value = F.try_variant_get(bar, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    json_type = F.schema_of_variant(value)
+    wants_integer = BAR_FIELDS[name] == "bigint"
+    fits = json_type == "BIGINT" if wants_integer else ~json_type.isin("STRING", "BOOLEAN")
+    return F.when(fits, value.try_cast(BAR_FIELDS[name])).alias(name)

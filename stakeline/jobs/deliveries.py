@@ -33,9 +33,12 @@ def load_lists(
 def merge_delivered_lists(
     listed: DataFrame, folder: str, ticker_changes: DataFrame, merged_path: str, rejects_path: str
 ) -> DataFrame:
-    """Write the instrument list as it stands after all deliveries in ``folder``."""
+    """Write the instrument list as it stands after all deliveries in ``folder``.
+
+    ``listed`` may be the table at ``merged_path`` that an earlier merge has left.
+    """
     delivered = read_list_files(listed.sparkSession, folder, rejects_path)
-    return replace_table(merge_lists(listed, delivered, ticker_changes), merged_path)
+    return replace_table(materialize(merge_lists(listed, delivered, ticker_changes)), merged_path)
 
 
 def load_price_files(folder: str, table: DatedTable, quarantine_path: str) -> DataFrame:

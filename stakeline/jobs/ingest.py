@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,17 @@ class QuoteFeed:
     responses: DataFrame
     stake: float = DEFAULT_STAKE
 
+    @cached_property
     def instruments(self) -> DataFrame:
-        """The instruments under their current symbols, each with the stake."""
-        return followed_instruments(self.listed, self.ticker_changes, self.stake)
+        """The instruments under their current symbols, each with the stake; computed once."""
+        return materialize(followed_instruments(self.listed, self.ticker_changes, self.stake))
 
 
 def load_all(feed: QuoteFeed, table: DatedTable, rejects_path: str) -> None:
     """Replace every date that has a usable response, and set the unusable responses aside."""
     parsed = materialize(quotes.compact_quotes(feed.responses))
     replace_table(parsed.where(~quotes.is_usable()).drop("close"), rejects_path)
-    table.replace_dates(quotes.price_instruments(feed.instruments(), feed.ticker_changes, parsed))
+    table.replace_dates(quotes.price_instruments(feed.instruments, feed.ticker_changes, parsed))
 
 
 def load_dates(
@@ -59,23 +61,26 @@ def load_dates(
 ) -> None:
     """Load ``dates``, and put the instruments that got no close on one in quarantine.
 
-    Each instrument and date ends up either in the table or in the quarantine, which has a folder
-    per load. With ``strict``, one missing close fails the load before the table is touched.
+    Each instrument and date ends up either in the table or in the quarantine, also when a date is
+    loaded again. With ``strict``, one missing close fails the load before the table is touched.
     """
     accounts = materialize(
-        quotes.account_for_requests(feed.instruments(), feed.ticker_changes, feed.responses, dates)
+        quotes.account_for_requests(feed.instruments, feed.ticker_changes, feed.responses, dates)
     )
     is_priced = F.col("price").isNotNull()
-    path = f"{quarantine_dir}/load={min(dates)}_{max(dates)}"
-    quarantine = replace_table(accounts.where(~is_priced).select(QUARANTINE.names), path)
-    if strict and not quarantine.isEmpty():
-        raise MissingQuoteError(f"{quarantine.count()} closes are missing; see {path}")
+    _quarantine(table.spark, quarantine_dir).replace_dates(accounts.where(~is_priced), dates)
+    if strict and (missing := accounts.where(~is_priced).count()):
+        raise MissingQuoteError(f"{missing} closes are missing; see {quarantine_dir}")
     table.replace_dates(accounts.where(is_priced).withColumnRenamed("request_date", "price_date"))
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """What all loads so far have put in quarantine."""
-    return spark.read.schema(QUARANTINE).option("recursiveFileLookup", True).parquet(quarantine_dir)
+    """What the latest load of each date has put in quarantine."""
+    return _quarantine(spark, quarantine_dir).read()
+
+
+def _quarantine(spark: SparkSession, quarantine_dir: str) -> DatedTable:
+    return DatedTable(spark, quarantine_dir, QUARANTINE, "request_date")
 
 
 def refresh(

@@ -70,7 +70,7 @@ def _market_levels(prices: DataFrame) -> DataFrame:
 
 
 def _fitted_closes(prices: DataFrame) -> DataFrame:
-    """The closes with their symbol's ``beta`` and daily ``noise``."""
+    """The closes with their symbol's ``beta``, its standard error, and the daily ``noise``."""
     history, symbol = symbol_history(), Window.partitionBy("symbol")
 
     def since_previous(name: str) -> Column:
@@ -83,7 +83,10 @@ def _fitted_closes(prices: DataFrame) -> DataFrame:
     def ordinary_total(product: Column) -> Column:
         return F.sum(F.when(F.col("is_ordinary"), product)).over(symbol)
 
-    beta = F.try_divide(ordinary_total(own * common), ordinary_total(common * common))
+    is_ordinary = F.abs(own) <= _OUTLIER_MEDIANS * F.median(F.abs(own)).over(symbol)
+    market_motion = ordinary_total(common * common)
+    beta = F.try_divide(ordinary_total(own * common), market_motion)
+    beta_error = F.try_divide(F.col("noise"), F.sqrt("market_motion"))
     noise = _MAD_TO_DEVIATION * F.median(F.abs(own - F.col("beta") * common)).over(symbol)
     return (
         join_per_date(daily_closes(prices), _market_levels(prices))
@@ -91,9 +94,10 @@ def _fitted_closes(prices: DataFrame) -> DataFrame:
         .withColumns(
             {"own": since_previous("level") / scale, "common": since_previous("market") / scale}
         )
-        .withColumn("is_ordinary", F.abs(own) <= _OUTLIER_MEDIANS * F.median(F.abs(own)).over(symbol))
-        .withColumn("beta", F.coalesce(beta, F.lit(1.0)))
+        .withColumn("is_ordinary", is_ordinary)
+        .withColumns({"beta": F.coalesce(beta, F.lit(1.0)), "market_motion": market_motion})
         .withColumn("noise", F.greatest(noise, F.lit(_MIN_NOISE)))
+        .withColumn("beta_error", F.coalesce(beta_error, F.lit(1.0)))
     )
 
 
@@ -105,8 +109,11 @@ def _expectations(prices: DataFrame) -> DataFrame:
         def there(name: str) -> Column:
             return F.lead(name, offset).over(history)
 
-        level = there("level") + F.col("beta") * (F.col("market") - there("market"))
-        spread = F.col("noise") * F.sqrt(F.abs(F.col("date_no") - there("date_no")))
+        market_move = F.col("market") - there("market")
+        level = there("level") + F.col("beta") * market_move
+        drift = F.col("noise") * F.sqrt(F.abs(F.col("date_no") - there("date_no")))
+        # Beta is only an estimate, which leaves more room on a day when the market leaps.
+        spread = F.hypot(drift, F.col("beta_error") * market_move)
         return F.struct(level.alias("level"), spread.alias("spread"))
 
     closes = _fitted_closes(prices).withColumn("close_no", F.row_number().over(history))

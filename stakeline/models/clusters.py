@@ -27,10 +27,10 @@ def cluster_by_risk_and_return(
         .where(F.col("returns") >= max(min_returns, 2))
         .drop("returns")
     )
-    spreads = profiles.agg(*[F.stddev_pop(name) for name in _FEATURES]).first()
+    spreads = profiles.agg(*[F.stddev_pop(name).alias(name) for name in _FEATURES]).first()
     if not any(spreads):
         return profiles.withColumn("cluster", F.lit(0))
-    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(_FEATURES, spreads, strict=True)]
+    scaled = [F.col(name) / (spreads[name] or 1.0) for name in _FEATURES]
     points = profiles.withColumn("features", array_to_vector(F.array(scaled)))
     k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=0.001, seed=seed)
     return k_means.fit(points).transform(points).drop("features")

@@ -32,7 +32,9 @@ def forecast_swings(prices: DataFrame, held_out_from: date) -> DataFrame:
     swings = (
         daily_moves(prices)
         .groupBy("symbol", month_start("price_date").alias("month_start"))
-        .agg(F.median(F.abs("change_percentage")).alias("actual_swing"), F.count("*").alias("moves"))
+        .agg(
+            F.median(F.abs("change_percentage")).alias("actual_swing"), F.count("*").alias("moves")
+        )
         .where(F.col("moves") >= 10)
     )
     # Logarithms keep a few wild months from deciding the fit.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stakeline.operators.calendar import distinct_dates
 from stakeline.operators.closes import daily_moves, quoted_rows
 from stakeline.operators.joins import join_lookup, join_salted
+from stakeline.operators.skew import spread
 from stakeline.session import parallelism
 from stakeline.workspace import materialize
 
@@ -69,7 +70,7 @@ def correlated_pairs(
     banding = Banding.choose(series.count(), min_correlation, miss_rate)
     signature = _signer(days, banding, seed)("returns.date_no", "returns.growth")
     shapes = materialize(
-        series.dropDuplicates(["shape"])
+        spread(series.dropDuplicates(["shape"]))
         .select("shape", signature.alias("signature"))
         .select("shape", "signature.*")
     )
@@ -173,12 +174,10 @@ def _name_pairs(matches: DataFrame, series: DataFrame) -> DataFrame:
         return series.select(F.col("shape").alias(side), F.col("symbol").alias(f"symbol_{side}"))
 
     # Each symbol of a much-copied shape yields many pairs, so they are spread out first.
-    halves = matches.join(members("a"), "a").repartition(
-        parallelism(matches.sparkSession), "symbol_a"
-    )
+    halves = spread(join_salted(members("a"), matches, ["a"], deal_by="symbol_a"))
     once = (F.col("a") != F.col("b")) | (F.col("symbol_a") < F.col("symbol_b"))
     return (
-        join_salted(halves, members("b"), ["b"])
+        join_salted(halves, members("b"), ["b"], deal_by="symbol_a")
         .where(once)
         .select(
             F.least("symbol_a", "symbol_b").alias("symbol_a"),

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import date_literal
@@ -37,7 +37,7 @@ def date_span(frame: DataFrame, column: str = "price_date") -> Span:
 
 def distinct_dates(frame: DataFrame, column: str = "price_date") -> list[date]:
     """The dates in ``column``, in order."""
-    return sorted(frame.agg(F.collect_set(column)).first()[0])
+    return sorted(day for (day,) in frame.select(column).dropna().distinct().collect())
 
 
 def join_per_date(
@@ -49,7 +49,8 @@ def join_per_date(
 
 def number_dates(frame: DataFrame, column: str = "price_date") -> DataFrame:
     """Each date in ``column`` with its position ``date_no``, counted from 0."""
-    dates = frame.agg(F.sort_array(F.collect_set(column)).alias("dates"))
+    in_order = F.sort_array(F.collect_list(column)).alias("dates")
+    dates = frame.select(column).distinct().agg(in_order)
     return dates.select(F.posexplode("dates").alias("date_no", column))
 
 
@@ -69,3 +70,27 @@ def on_open_days(
     """Repeat each row for every open day from ``first`` through ``last``."""
     days = frame.withColumn(alias, F.explode(days_between(first, last)))
     return join_per_date(days, open_days(market_days, alias), alias, "left_semi")
+
+
+def place_in_calendar(frame: DataFrame, market_days: DataFrame) -> DataFrame:
+    """For each ``price_date``: the nearest open days on either side, and how many came before.
+
+    ``opens_through`` is ``opens_before`` plus one if the date is itself an open day.
+    """
+    trading = open_days(market_days, "price_date").withColumn("open_day", F.col("price_date"))
+    days = (
+        frame.select("price_date")
+        .unionByName(trading, allowMissingColumns=True)
+        .groupBy("price_date")
+        .agg(F.max("open_day").alias("open_day"))
+    )
+    so_far = Window.orderBy("price_date")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc("price_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "price_date",
+        F.max("open_day").over(earlier).alias("previous_open"),
+        F.min("open_day").over(later).alias("next_open"),
+        F.count("open_day").over(earlier).alias("opens_before"),
+        F.count("open_day").over(so_far).alias("opens_through"),
+    )

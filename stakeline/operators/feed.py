@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import epoch_seconds, month_start
-from stakeline.functions.payloads import HTTP_THROTTLED, number_field
+from stakeline.functions.payloads import HTTP_THROTTLED
+from stakeline.operators.joins import join_lookup
 from stakeline.operators.latest import latest_per_key
-from stakeline.operators.quotes import FETCH_ORDER, REQUEST, is_usable, read_quotes
+from stakeline.operators.quotes import FETCH_ORDER, OUTCOMES, REQUEST, is_usable, read_quotes
+from stakeline.workspace import materialize
 
 # 2^14 registers give a standard error under 1%.
 _SKETCH_BITS = 14
@@ -14,25 +16,27 @@ _SKETCH_BITS = 14
 
 def count_outcomes(responses: DataFrame) -> DataFrame:
     """Per date and outcome: responses, their tickers, and the tickers that never got a close."""
-    outcomes = read_quotes(responses).groupBy(*REQUEST, "outcome")
-    counted = outcomes.agg(F.count_distinct("response_id").alias("responses"))
-    # A request now has one row per kind of outcome.
-    resolved = F.bool_or(F.col("outcome") == "usable").over(Window.partitionBy(*REQUEST))
+    attempts = read_quotes(responses).select(*REQUEST, "response_id", "outcome").distinct()
+    requests = attempts.groupBy(*REQUEST).agg(
+        *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+    )
     return (
-        counted.withColumn("resolved", resolved)
+        requests.withColumn("unresolved", F.col("usable") == 0)
+        .unpivot(["request_date", "unresolved"], list(OUTCOMES), "outcome", "responses")
+        .where(F.col("responses") > 0)
         .groupBy("request_date", "outcome")
         .agg(
             F.sum("responses").alias("responses"),
             F.count("*").alias("tickers"),
-            F.count_if(~F.col("resolved")).alias("unresolved_tickers"),
+            F.count_if("unresolved").alias("unresolved_tickers"),
         )
     )
 
 
 def roll_up_months(responses: DataFrame) -> DataFrame:
     """Open, high, low, close and volume per ticker and month, from each day's latest bar."""
-    fields = [number_field(F.col("bar"), name).alias(name) for name in ("o", "h", "l", "v")]
-    usable = read_quotes(responses).where(is_usable())
+    fields = ("o", "h", "l", "v")
+    usable = read_quotes(responses, fields).where(is_usable())
     bars = usable.select(*REQUEST, *FETCH_ORDER, "close", *fields)
     return (
         latest_per_key(bars, REQUEST, FETCH_ORDER)
@@ -106,10 +110,7 @@ def match_retries(attempts: DataFrame, min_wait: int = 60, max_wait: int = 120)
     def after(seconds: int) -> Column:
         return F.col("fetched_at") + F.expr(f"INTERVAL {seconds:d} SECONDS")
 
-    candidates = attempts.groupBy(*REQUEST, F.col("fetched_at").alias("at")).agg(
-        F.min(F.struct("fetched_at", "response_id", "usable")).alias("retry")
-    )
-    waits = (
+    waits = materialize(
         attempts.where("throttled")
         .select("response_id", *REQUEST, "fetched_at")
         .distinct()
@@ -121,10 +122,15 @@ def match_retries(attempts: DataFrame, min_wait: int = 60, max_wait: int = 120)
             F.explode(F.sequence(slot(after(min_wait)), slot(after(max_wait)))).alias("slot"),
         )
     )
-    timeline = waits.unionByName(
-        candidates.withColumn("slot", slot(F.col("at"))), allowMissingColumns=True
+    place = [*REQUEST, "slot"]
+    slotted = attempts.withColumn("slot", slot(F.col("fetched_at")))
+    candidates = (
+        join_lookup(slotted, waits.select(place), place, "left_semi")
+        .groupBy(*place, F.col("fetched_at").alias("at"))
+        .agg(F.min(F.struct("fetched_at", "response_id", "usable")).alias("retry"))
     )
-    from_then_on = Window.partitionBy(*REQUEST, "slot").orderBy(F.desc("at"))
+    timeline = waits.unionByName(candidates, allowMissingColumns=True)
+    from_then_on = Window.partitionBy(place).orderBy(F.desc("at"))
     in_time = F.when(F.col("retry.fetched_at") <= F.col("deadline"), F.col("retry"))
     matches = (
         timeline.withColumn("retry", F.min("retry").over(from_then_on))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import date_literal, utc_date
 from stakeline.functions.money import to_cents
-from stakeline.functions.payloads import integer_field, is_valid_json, number_field
-from stakeline.operators.quotes import evaluated_once, with_bars
+from stakeline.operators.quotes import with_bars
 from stakeline.operators.tickers import apply_renames
 
 # The start of the period that the full history covers.
@@ -18,36 +17,22 @@ HISTORY_START = date(2019, 1, 1)
 def read_bars(responses: DataFrame) -> DataFrame:
     """One row per bar, and one per response that holds none.
 
-    Good bars have a ``price_date`` and a ``close``. Every other row names its ``fault`` and
-    keeps the offending JSON as ``raw``.
+    Good bars have a ``price_date`` and a ``close``. Every other row names its ``fault``, and
+    has either the bar's ``position`` in its response or the ``body`` that holds no bars.
     """
-    barless = F.col("bars").isNull() | (F.array_size("bars") == 0)
-    bars = (
-        with_bars(responses)
-        .withColumn("body", F.when(barless, F.col("body")))
-        .select(
-            "history_id",
-            "ticker",
-            "fetched_at",
-            "body",
-            F.posexplode_outer("bars").alias("position", "bar"),
-        )
-    )
-    values = F.struct(
-        integer_field(F.col("bar"), "t").alias("t"), number_field(F.col("bar"), "c").alias("c")
-    )
+    has_bars = F.coalesce(F.array_size("bars") > 0, F.lit(False))
+    bars = with_bars(responses, ["t", "c"]).withColumn("body", F.when(~has_bars, F.col("body")))
     fault = (
-        F.when(F.col("position").isNull() & is_valid_json(F.col("body")), "no_results")
-        .when(F.col("position").isNull(), "unreadable")
+        F.when(~F.col("is_json"), "unreadable")
+        .when(F.col("position").isNull(), "no_results")
         .when(F.col("price_date").isNull(), "bad_time")
         .when(F.col("close").isNull(), "bad_close")
     )
-    raw = F.when(~is_good_bar(), F.coalesce("body", F.to_json("bar")))
+    response = ["history_id", "ticker", "fetched_at", "body"]
     return (
-        bars.withColumn("values", evaluated_once(values))
-        .withColumns({"price_date": utc_date(F.col("values.t")), "close": F.col("values.c")})
-        .withColumns({"fault": fault, "raw": raw})
-        .drop("body", "bar", "values")
+        bars.select(*response, "is_json", F.posexplode_outer("bars").alias("position", "bar"))
+        .withColumns({"price_date": utc_date(F.col("bar.t")), "close": F.col("bar.c")})
+        .select(*response, "position", "price_date", "close", fault.alias("fault"))
     )
 
 

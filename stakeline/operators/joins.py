@@ -1,19 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.session import parallelism
+from stakeline.operators.skew import hot_key_shards
 
 BROADCAST_LIMIT_SETTING = "spark.stakeline.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Any key beyond the most frequent ones has under 1% of the rows and is left to adaptive execution.
-_HOT_KEY_CANDIDATES = 100
-
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -35,31 +31,25 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    deal_by: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits each hot key of ``facts`` into shards.
 
-    A sketch over the key columns finds the hot keys. Only their ``lookup`` rows are repeated,
-    once per shard, so a wrong estimate costs balance but never a row. Facts are dealt to the
-    shards by the partition they come from, which also parts identical rows.
+    Only the ``lookup`` rows of hot keys are repeated, once per shard. Facts are dealt to the
+    shards by the column ``deal_by``, which should tell the rows of a key apart. Without one they
+    go by the partition they come from, which parts even identical rows. Either way a task that is
+    run again deals as it did before, which a random salt would not.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    key_hash = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in on])
-    hot_keys = _shards_by_hot_key(facts, key_hash)
-    if not hot_keys:
+    shards = hot_key_shards(facts, on)
+    if shards is None:
         return facts.join(lookup, list(on), how)
-    entries = ", ".join(f"{key}L, {shards}" for key, shards in hot_keys.items())
-    shards = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
-    dealt = facts.withColumn("_shard", F.spark_partition_id() % shards)
+    salt = F.xxhash64(deal_by) if deal_by else F.spark_partition_id()
+    dealt = facts.withColumn("_shard", F.pmod(salt, shards).cast("int"))
     repeated = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(repeated, [*on, "_shard"], how).drop("_shard")
-
-
-def _shards_by_hot_key(facts: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key with more than one task's fair share of rows, the tasks that it needs."""
-    frequent = F.call_function("approx_top_k", key_hash, F.lit(_HOT_KEY_CANDIDATES))
-    total, candidates = facts.agg(F.count("*"), frequent).first()
-    tasks = parallelism(facts.sparkSession)
-    needed = {key: math.ceil(tasks * rows / total) for key, rows in candidates}
-    return {key: shards for key, shards in needed.items() if shards > 1}

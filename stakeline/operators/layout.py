@@ -23,11 +23,12 @@ def pivot_dates(
     Conditional aggregates need one shuffle of one row per key, where ``pivot`` needs two, the
     first with a row for every date of the table.
     """
-    cells = [
-        aggregate(F.when(F.col("price_date") == date_literal(day), value)).alias(f"d_{day:%Y_%m_%d}")
-        for day in dates
-    ]
-    return prices.groupBy(*key).agg(*cells)
+
+    def cell(day: date) -> Column:
+        on_that_day = F.when(F.col("price_date") == date_literal(day), value)
+        return aggregate(on_that_day).alias(f"d_{day:%Y_%m_%d}")
+
+    return prices.groupBy(*key).agg(*map(cell, dates))
 
 
 def first_rows(frame: DataFrame, order: Sequence[str], rows: int = 20) -> DataFrame:

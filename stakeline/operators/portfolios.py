@@ -15,6 +15,7 @@ from stakeline.functions.money import shares_bought
 from stakeline.operators.calendar import Span, distinct_dates
 from stakeline.operators.closes import close_span, month_closes, quoted_rows, symbol_history
 from stakeline.operators.joins import join_salted
+from stakeline.operators.skew import spread
 
 _ORDER = ("symbol", "bought_on")
 
@@ -63,12 +64,13 @@ def _shares() -> Column:
 def bought_lots(holdings: DataFrame, fills: DataFrame) -> DataFrame:
     """The holdings that did buy, with their ``shares`` and the columns of ``fill_orders``."""
     funded = holdings.where((F.col("initial_investment") > 0) & F.col("symbol").isNotNull())
-    return join_salted(funded, fills, _ORDER).withColumn("shares", _shares())
+    return join_salted(funded, fills, _ORDER, deal_by="holding_id").withColumn("shares", _shares())
 
 
 def value_portfolios(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """Each portfolio's stakes and value at the last closes, and how many holdings have none."""
-    lots = join_salted(holdings, fill_orders(holdings, prices), _ORDER, "left")
+    fills = fill_orders(holdings, prices)
+    lots = join_salted(holdings, fills, _ORDER, "left", deal_by="holding_id")
     is_priced = _shares().isNotNull()
 
     def total(amount: Column) -> Column:
@@ -101,7 +103,8 @@ def month_end_prices(prices: DataFrame, last_month: Column) -> DataFrame:
 
 def month_end_statements(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """For each portfolio and month's end, what it holds, what that cost and what it is worth."""
-    month_ends = distinct_dates(quoted_rows(prices).select(F.last_day("price_date").alias("end")), "end")
+    quoted_months = quoted_rows(prices).select(F.last_day("price_date").alias("month_end"))
+    month_ends = distinct_dates(quoted_months, "month_end")
     _, last_month = Span.of(month_ends).literals()
     fills = fill_orders(holdings, prices).join(month_end_prices(prices, last_month), "symbol")
     since_purchase = F.slice(
@@ -143,7 +146,7 @@ def annual_yields(holdings: DataFrame, prices: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("years", "stake"))).alias("flows"),
     )
     factor = _growth_factor(F.col("flows"), F.col("current_total"))
-    return portfolios.select("portfolio_id", "current_total", factor.alias("annual_factor"))
+    return spread(portfolios).select("portfolio_id", "current_total", factor.alias("annual_factor"))
 
 
 def _growth_factor(flows: Column, target: Column) -> Column:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.operators.calendar import join_per_date, on_open_days
-from stakeline.operators.closes import daily_closes, price_moves, symbol_history
+from stakeline.operators.calendar import join_per_date, on_open_days, place_in_calendar
+from stakeline.operators.closes import close_span, daily_closes, quoted_rows, symbol_history
+from stakeline.operators.joins import join_lookup
 from stakeline.operators.quotes import read_quotes, symbol_closes
 from stakeline.operators.tickers import apply_renames
+from stakeline.workspace import materialize
 
 # What has to be unique within a date.
 UNIQUE_KEY = ("company_name",)
@@ -23,14 +25,21 @@ def repeated_keys(prices: DataFrame, key: Sequence[str] = UNIQUE_KEY) -> DataFra
 def describe_duplicates(prices: DataFrame, key: Sequence[str] = UNIQUE_KEY) -> DataFrame:
     """``repeated_keys`` with the number of distinct symbols and prices of each.
 
-    One symbol means a repeated load; several mean instruments that share a name.
+    One symbol means a repeated load; several mean instruments that share a name. Distinct counts
+    multiply the rows that are shuffled, so they are taken only where a key is repeated.
     """
-    groups = prices.groupBy("price_date", *key).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("symbol").alias("symbols"),
-        F.count_distinct("price").alias("prices"),
+    # Structs match on null fields, which plain join keys do not.
+    group = F.struct("price_date", *key).alias("_group")
+    repeated = materialize(repeated_keys(prices, key).select(group))
+    return (
+        join_lookup(prices.select("*", group), repeated, ["_group"], "left_semi")
+        .groupBy("price_date", *key)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("symbol").alias("symbols"),
+            F.count_distinct("price").alias("prices"),
+        )
     )
-    return groups.where(F.col("row_count") > 1)
 
 
 def uniqueness_by_date(prices: DataFrame, key: Sequence[str] = UNIQUE_KEY) -> DataFrame:
@@ -70,19 +79,50 @@ def reconcile(
     return both.withColumn("finding", finding).where(F.col("finding").isNotNull())
 
 
-def find_gaps(prices: DataFrame, market_days: DataFrame) -> DataFrame:
-    """The stretches of open days between two closes of a symbol."""
-    after, before = F.date_add("previous_date", 1), F.date_sub("price_date", 1)
-    missed = on_open_days(price_moves(prices), after, before, market_days, "missed")
-    return (
-        missed.groupBy("symbol", "price_date")
+def check_coverage(listed: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Hold the instrument list against the stored closes, by current symbol.
+
+    ``status`` is 'compared' for a listed symbol with closes on the table's first and last date.
+    Otherwise it tells why the comparison has no result: 'never_priced', 'starts_late' or
+    'ends_early'. A stored symbol that the list lacks is 'unlisted'.
+    """
+    start, end = close_span(prices).literals()
+    stored = (
+        quoted_rows(prices)
+        .groupBy("symbol")
+        .agg(F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
+    )
+    wanted = listed.select("symbol", F.lit(True).alias("is_listed")).dropna()
+    symbols = (
+        apply_renames(stored.unionByName(wanted, allowMissingColumns=True), changes)
+        .groupBy("symbol")
         .agg(
-            F.min("missed").alias("gap_from"),
-            F.max("missed").alias("gap_to"),
-            F.count("*").alias("missing_days"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.max("is_listed").alias("is_listed"),
         )
-        .drop("price_date")
     )
+    status = (
+        F.when(F.col("is_listed").isNull(), "unlisted")
+        .when(F.col("first_date").isNull(), "never_priced")
+        .when(F.col("first_date") > start, "starts_late")
+        .when(F.col("last_date") < end, "ends_early")
+        .otherwise("compared")
+    )
+    return symbols.select("symbol", "first_date", "last_date", status.alias("status"))
+
+
+def find_gaps(prices: DataFrame, market_days: DataFrame) -> DataFrame:
+    """The stretches of open days between two closes of a symbol."""
+    closes = join_per_date(daily_closes(prices), place_in_calendar(prices, market_days))
+    history = symbol_history()
+    stretches = closes.select(
+        "symbol",
+        F.lag("next_open").over(history).alias("gap_from"),
+        F.col("previous_open").alias("gap_to"),
+        (F.col("opens_before") - F.lag("opens_through").over(history)).alias("missing_days"),
+    )
+    return stretches.where(F.col("missing_days") > 0)
 
 
 def fill_forward(prices: DataFrame, market_days: DataFrame) -> DataFrame:
@@ -94,7 +134,8 @@ def fill_forward(prices: DataFrame, market_days: DataFrame) -> DataFrame:
         F.col("price_date").alias("quoted_on"),
         F.coalesce(F.date_sub(next_close, 1), "price_date").alias("stands_until"),
     )
-    days = on_open_days(closes, F.col("quoted_on"), F.col("stands_until"), market_days, "price_date")
+    first, last = F.col("quoted_on"), F.col("stands_until")
+    days = on_open_days(closes, first, last, market_days, "price_date")
     is_filled = F.col("quoted_on") < F.col("price_date")
     return days.select("symbol", "price_date", "price", "quoted_on", is_filled.alias("is_filled"))
 

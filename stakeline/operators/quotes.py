@@ -8,57 +8,45 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import date_literal
 from stakeline.functions.money import to_cents
-from stakeline.functions.payloads import (
-    HTTP_OK,
-    HTTP_THROTTLED,
-    bars_of,
-    is_valid_json,
-    number_field,
-    parse_body,
-)
+from stakeline.functions.payloads import HTTP_OK, HTTP_THROTTLED, parse_body
+from stakeline.operators.joins import join_salted
 from stakeline.operators.latest import latest_per_key
-from stakeline.operators.tickers import apply_renames, period_covers, with_ticker_periods
+from stakeline.operators.tickers import apply_renames, period_covers, ticker_periods
 from stakeline.schemas import PRICES
-from stakeline.sources.tables import spread_small_scan
+from stakeline.workspace import materialize
 
 REQUEST = ("ticker", "request_date")
 FETCH_ORDER = ("fetched_at", "response_id")
+OUTCOMES = ("usable", "throttled", "failed", "malformed", "no_close", "no_results")
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Keep a later filter from being pushed below a costly column and computing it again."""
-    return F.explode(F.array(expression))
+def with_bars(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the columns ``is_json`` and ``bars`` that ``parse_body`` gives for each body."""
+    # Filters are not pushed below a generator, where they would parse every body again.
+    return responses.select("*", F.inline(F.array(parse_body(F.col("body"), fields))))
 
 
-def with_bars(responses: DataFrame) -> DataFrame:
-    """Add ``bars``, the array that each body holds, or null if it holds none."""
-    return (
-        spread_small_scan(responses)
-        .withColumn("bars", evaluated_once(parse_body(F.col("body"))))
-        .withColumn("bars", bars_of(F.col("bars")))
-    )
-
-
-def read_quotes(responses: DataFrame) -> DataFrame:
-    """Add each response's first ``bar``, its ``close`` and the ``outcome`` of the request.
+def read_quotes(responses: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
+    """Add each response's ``close``, any ``more_fields`` of its first bar, and its ``outcome``.
 
     A response is 'usable' if it has a close, whatever its status. The others are 'throttled',
     'failed', 'malformed', or valid JSON with 'no_results' or 'no_close'.
     """
-    quotes = (
-        with_bars(responses)
-        .withColumn("bar", F.get("bars", 0))
-        .withColumn("close", evaluated_once(number_field(F.col("bar"), "c")))
-    )
+    bar = F.get("bars", 0)
     outcome = (
-        F.when(is_usable(), "usable")
+        F.when(bar["c"].isNotNull(), "usable")
         .when(F.col("http_status") == HTTP_THROTTLED, "throttled")
         .when(~F.col("http_status").eqNullSafe(HTTP_OK), "failed")
+        .when(~F.col("is_json"), "malformed")
         .when(F.array_size("bars") > 0, "no_close")
-        .when(is_valid_json(F.col("body")), "no_results")
-        .otherwise("malformed")
+        .otherwise("no_results")
+    )
+    return with_bars(responses, ["c", *more_fields]).select(
+        *responses.columns,
+        bar["c"].alias("close"),
+        *[bar[name].alias(name) for name in more_fields],
+        outcome.alias("outcome"),
     )
-    return quotes.withColumn("outcome", outcome).drop("bars")
 
 
 def is_usable() -> Column:
@@ -68,8 +56,7 @@ def is_usable() -> Column:
 
 def compact_quotes(responses: DataFrame) -> DataFrame:
     """``read_quotes`` in a form worth storing: only unusable responses keep their body."""
-    quotes = read_quotes(responses).drop("bar")
-    return quotes.withColumn("body", F.when(~is_usable(), F.col("body")))
+    return read_quotes(responses).withColumn("body", F.when(~is_usable(), F.col("body")))
 
 
 def latest_closes(quotes: DataFrame, by: str = "ticker") -> DataFrame:
@@ -86,11 +73,17 @@ def symbol_closes(quotes: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_closes(apply_renames(quotes, changes, "ticker", "request_date"), by="symbol")
 
 
+def request_prices(quotes: DataFrame) -> DataFrame:
+    """Every requested ticker and date with its latest ``price``; null if no attempt gave one."""
+    return quotes.groupBy(*REQUEST).agg(_latest_price().alias("price"))
+
+
 def price_instruments(instruments: DataFrame, changes: DataFrame, quotes: DataFrame) -> DataFrame:
     """Price-table rows for every date with a close under the ticker an instrument had then."""
-    periods = with_ticker_periods(instruments.where(F.col("symbol").isNotNull()), changes)
-    priced = periods.join(latest_closes(quotes), "ticker").where(period_covers("price_date"))
-    return priced.select(PRICES.names)
+    periods = ticker_periods(instruments, changes)
+    traded = materialize(join_salted(instruments, periods, ["symbol"], deal_by="company_name"))
+    priced = join_salted(traded, latest_closes(quotes), ["ticker"], deal_by="company_name")
+    return priced.where(period_covers("price_date")).select(PRICES.names)
 
 
 def account_for_requests(
@@ -98,12 +91,19 @@ def account_for_requests(
 ) -> DataFrame:
     """One row per instrument and date, with either its ``price`` or the ``reason`` it has none."""
     days = [date_literal(day) for day in sorted(set(dates))]
-    expected = (
-        with_ticker_periods(instruments, changes)
-        .withColumn("request_date", F.explode(F.array(days).cast("array<date>")))
-        .where(period_covers("request_date"))
-    )
+
+    def on_each_date(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("request_date", F.explode(F.array(days).cast("array<date>")))
+
+    asked = on_each_date(ticker_periods(instruments, changes)).where(period_covers("request_date"))
     answers = _answers(read_quotes(responses.where(F.col("request_date").isin(days))))
+    accounts = join_salted(
+        on_each_date(instruments),
+        asked.join(answers, list(REQUEST), "left"),
+        ["symbol", "request_date"],
+        "left",
+        deal_by="company_name",
+    )
     reason = (
         F.when(F.col("price").isNotNull(), None)
         .when(F.col("symbol").isNull(), "no_symbol")
@@ -111,7 +111,7 @@ def account_for_requests(
         .when(F.col("last_outcome") == "no_results", "no_close")
         .otherwise(F.col("last_outcome"))
     )
-    return expected.join(answers, list(REQUEST), "left").select(
+    return accounts.select(
         *instruments.columns,
         "request_date",
         "ticker",
@@ -123,15 +123,12 @@ def account_for_requests(
 
 def _answers(quotes: DataFrame) -> DataFrame:
     attempts = quotes.select(*REQUEST, *FETCH_ORDER, "close", "outcome").distinct()
-    fetched = F.struct(*FETCH_ORDER)
     return attempts.groupBy(*REQUEST).agg(
         F.count("*").alias("attempts"),
-        to_cents(F.max_by("close", F.when(is_usable(), fetched))).alias("price"),
-        F.max_by("outcome", fetched).alias("last_outcome"),
+        _latest_price().alias("price"),
+        F.max_by("outcome", F.struct(*FETCH_ORDER)).alias("last_outcome"),
     )
 
 
-def request_prices(quotes: DataFrame) -> DataFrame:
-    """Every requested ticker and date with its latest ``price``; null if no attempt gave one."""
-    latest = F.max_by("close", F.when(is_usable(), F.struct(*FETCH_ORDER)))
-    return quotes.groupBy(*REQUEST).agg(to_cents(latest).alias("price"))
+def _latest_price() -> Column:
+    return to_cents(F.max_by("close", F.when(is_usable(), F.struct(*FETCH_ORDER))))

@@ -16,11 +16,9 @@ _RANGES_PER_TASK = 4
 def quantile_cuts(frame: DataFrame, value: Column) -> list[float]:
     """Ascending cuts with about equally many rows between them; a frequent value repeats."""
     ranges = _RANGES_PER_TASK * parallelism(frame.sparkSession)
-    levels = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
-    quantiles = F.percentile_approx(
-        _comparable(value), F.expr(f"array({levels})"), max(1_000, 4 * ranges)
-    )
-    return frame.agg(quantiles).first()[0] or []
+    levels = [step / ranges for step in range(1, ranges)]
+    error = min(0.001, 0.25 / ranges)
+    return frame.select(_comparable(value).alias("value")).approxQuantile("value", levels, error)
 
 
 def range_edges(cuts: Iterable[float]) -> list[float]:

@@ -1,10 +1,14 @@
-"""Exact ranks that never bring a whole group, or all of its ties, into one task."""
+"""Exact ranks that never bring a whole group, or all of its ties, into one task.
+
+Each group is cut into value ranges that are ordered side by side. What lies above a row is then
+what lies above it in its own range, plus all of the ranges above.
+"""
 
 import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakeline.operators.joins import join_lookup
@@ -16,23 +20,50 @@ from stakeline.workspace import materialize
 def rank_descending(frame: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``rank`` by descending ``value`` in each group, and the group's size as ``peers``.
 
-    Ties share a rank and leave a gap; nulls come last and tie. Each group is cut into value
-    ranges that are ranked side by side, and a row's rank is its rank in the range plus the
-    number of rows in the ranges above.
+    Ties share a rank and leave a gap; nulls come last and tie.
     """
+    rank = F.col("_ranges_above") + F.rank().over(_down_the_cell(value))
+    cells = _weighed_cells(frame, value, within, weight=F.lit(1))
+    return cells.select(*frame.columns, rank.alias("rank"), F.col("_group_total").alias("peers"))
+
+
+def total_descending(frame: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``total_above``, the sum of the group's greater values, and its ``total`` of all."""
+    rows_before = _down_the_cell(value).rowsBetween(Window.unboundedPreceding, -1)
+    cells = _weighed_cells(frame, value, within, weight=F.col(value)).withColumns(
+        {
+            "_before": F.coalesce(F.sum(value).over(rows_before), F.lit(0)),
+            "_ties": F.col(value).eqNullSafe(F.lag(value).over(_down_the_cell(value))),
+        }
+    )
+    # Tied rows all take the sum that stood before the first of them.
+    before_ties = F.last(F.when(~F.col("_ties"), F.col("_before")), ignorenulls=True)
+    above = F.col("_ranges_above") + F.coalesce(before_ties.over(_down_the_cell(value)), F.lit(0))
+    return cells.select(
+        *frame.columns, above.alias("total_above"), F.col("_group_total").alias("total")
+    )
+
+
+def _down_the_cell(value: str) -> WindowSpec:
+    return Window.partitionBy("_cell").orderBy(F.desc(value))
+
+
+def _weighed_cells(
+    frame: DataFrame, value: str, within: Sequence[str], weight: Column
+) -> DataFrame:
+    """Add each row's ``_cell``, and the ``weight`` of the ranges above it and of its group."""
     cells = _with_cell(materialize(frame), value, within)
+    # These windows see one row per cell, which is a few per task of the cluster.
     group = Window.partitionBy(*[f"_cell.{name}" for name in within])
     above = group.orderBy(F.desc("_cell._range")).rangeBetween(Window.unboundedPreceding, -1)
-    sizes = cells.groupBy("_cell").count()
-    offsets = sizes.select(
+    weights = cells.groupBy("_cell").agg(F.sum(weight).alias("weight"))
+    offsets = weights.select(
         "_cell",
-        F.coalesce(F.sum("count").over(above), F.lit(0)).alias("_above"),
-        F.sum("count").over(group).alias("peers"),
-    )
-    rank_in_cell = F.rank().over(Window.partitionBy("_cell").orderBy(F.desc(value)))
-    return cells.join(offsets, "_cell").select(
-        *frame.columns, (F.col("_above") + rank_in_cell).alias("rank"), "peers"
+        F.coalesce(F.sum("weight").over(above), F.lit(0)).alias("_ranges_above"),
+        F.sum("weight").over(group).alias("_group_total"),
     )
+    # An inner join would let Spark broadcast the rows to the one task that holds the offsets.
+    return cells.join(offsets, "_cell", "left")
 
 
 def _with_cell(frame: DataFrame, value: str, within: Sequence[str]) -> DataFrame:

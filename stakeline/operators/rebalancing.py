@@ -11,12 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.binding import let
 from stakeline.functions.dates import months_apart
 from stakeline.functions.money import DEFAULT_STAKE
 from stakeline.operators.closes import close_span, closes_on
 from stakeline.operators.joins import join_lookup, join_salted
 from stakeline.operators.portfolios import month_end_prices
-from stakeline.session import parallelism
+from stakeline.operators.skew import spread
 from stakeline.workspace import materialize
 
 # An excess below this is floating-point noise and triggers no reset.
@@ -59,7 +60,7 @@ def rebalance_on_drift(
         )
 
     def positions(of: DataFrame) -> DataFrame:
-        return join_salted(of, paths, ["symbol"])
+        return join_salted(of, paths, ["symbol"], deal_by="portfolio_id")
 
     if large.isEmpty():
         return follow(*_gathered(positions(held)))
@@ -86,11 +87,11 @@ def _gathered(positions: DataFrame) -> tuple[DataFrame, Growth]:
 
 def _tabulated(positions: DataFrame) -> tuple[DataFrame, Growth]:
     """Large portfolios: many tasks aggregate the growth since each month that could be a reset."""
-    spread = positions.repartition(parallelism(positions.sparkSession), "portfolio_id", "symbol")
     later = F.slice("path", F.col("since") + 2, F.array_size("path"))
     ratio = F.col("price") / F.col("reset_price")
     cells = (
-        spread.select("portfolio_id", "path", F.posexplode("path").alias("since", "reset_price"))
+        spread(positions)
+        .select("portfolio_id", "path", F.posexplode("path").alias("since", "reset_price"))
         .select("portfolio_id", "since", "reset_price", F.posexplode(later).alias("lag", "price"))
         .groupBy("portfolio_id", "since", "lag")
         .agg(
@@ -104,7 +105,8 @@ def _tabulated(positions: DataFrame) -> tuple[DataFrame, Growth]:
     )
 
     def growth(since: Column, month: Column) -> Column:
-        return F.element_at("table", F.struct(since.alias("since"), (month - since - 1).alias("lag")))
+        cell = F.struct(since.alias("since"), (month - since - 1).alias("lag"))
+        return F.element_at("table", cell)
 
     return portfolios, growth
 
@@ -125,8 +127,7 @@ def _walk(months: Column, growth: Growth, stake: float, drift_limit: float) -> C
                 state(before["since"], before["level"], before["resets"], mean)
             )
 
-        # Binding the growth to a lambda's argument computes it once, not at each use.
-        return F.transform(F.array(growth(before["since"], month)), settle)[0]
+        return let(growth(before["since"], month), settle)
 
     level = F.lit(float(stake))
     return F.aggregate(months, state(F.lit(0), level, F.lit(0), level), step)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stakeline.functions.dates import date_literal, window_end, window_start
 from stakeline.functions.payloads import request_path
 from stakeline.operators.calendar import Span, join_per_date, on_open_days
-from stakeline.operators.tickers import apply_renames, with_ticker_periods
-from stakeline.session import parallelism
+from stakeline.operators.skew import spread
+from stakeline.operators.tickers import apply_renames, ticker_periods
+from stakeline.workspace import materialize
 
 
 def with_refresh_needs(run_days: DataFrame, stored: Span) -> DataFrame:
@@ -52,11 +53,7 @@ def plan_requests(
     listed: DataFrame, changes: DataFrame, market_days: DataFrame, run_day: date
 ) -> DataFrame:
     """One request per symbol and open day that a run on ``run_day`` can ask for."""
-    symbols = apply_renames(listed.select("symbol").dropna(), changes).distinct()
-    # Each symbol becomes hundreds of rows, so spread them wider than their bytes suggest.
-    periods = with_ticker_periods(symbols, changes).repartition(
-        parallelism(listed.sparkSession), "symbol"
-    )
+    periods = spread(ticker_periods(apply_renames(listed, changes), changes))
     first, last = _clip_to_period(
         window_start(date_literal(run_day)), window_end(date_literal(run_day))
     )
@@ -64,7 +61,19 @@ def plan_requests(
         "symbol",
         "request_date",
         "ticker",
-        request_path("ticker", "request_date").alias("request_path"),
+        request_path("ticker", "request_date", "request_date").alias("request_path"),
+    )
+
+
+def plan_gap_requests(gaps: DataFrame, changes: DataFrame) -> DataFrame:
+    """One range request per gap in a symbol's prices, split wherever its ticker changed."""
+    gaps = materialize(gaps)
+    first, last = _clip_to_period(F.col("gap_from"), F.col("gap_to"))
+    return (
+        gaps.join(ticker_periods(gaps, changes), "symbol")
+        .select("symbol", "ticker", first.alias("from_date"), last.alias("to_date"))
+        .where(F.col("from_date") <= F.col("to_date"))
+        .withColumn("request_path", request_path("ticker", "from_date", "to_date"))
     )
 
 

@@ -1,21 +1,29 @@
 """The versions that a close went through as the quote service revised it."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import epoch_seconds
-from stakeline.operators.quotes import REQUEST, is_usable, read_quotes
+from stakeline.functions.money import percent_change, to_cents
+from stakeline.operators.calendar import Span
+from stakeline.operators.quotes import FETCH_ORDER, REQUEST, is_usable, read_quotes
 from stakeline.operators.ranges import quantile_cuts, range_edges, with_range
+from stakeline.operators.ranking import rank_descending
+from stakeline.operators.skew import hot_key_shards
+from stakeline.operators.tickers import apply_renames
 from stakeline.workspace import materialize
 
-_SLICE = [*REQUEST, "slice"]
+_SLICE = (*REQUEST, "slice")
+_VERSION = (*REQUEST, "version", "price", "valid_from", "valid_to")
 
 
 def close_versions(responses: DataFrame) -> DataFrame:
     """One row per run of equal closes of a ticker and date, with the time it was current.
 
-    A polled ticker can have any number of responses for one date. Runs are therefore found
-    within slices of time, and the slices are stitched together from one summary row each.
+    A polled ticker can have more responses for one date than a task should get. Its runs are
+    found within slices of time, which are then stitched together from one summary row each.
     """
     instants = materialize(
         read_quotes(responses)
@@ -23,22 +31,34 @@ def close_versions(responses: DataFrame) -> DataFrame:
         .groupBy(*REQUEST, F.col("fetched_at").alias("valid_from"))
         .agg(F.max_by("close", "response_id").alias("price"))
     )
+    shards = hot_key_shards(instants, REQUEST)
+    if shards is None:
+        return _whole_versions(instants)
+    polled = _sliced_versions(instants.where(shards > 1))
+    return _whole_versions(instants.where(shards == 1)).unionByName(polled)
+
+
+def _whole_versions(instants: DataFrame) -> DataFrame:
+    return _runs(instants, REQUEST).withColumnRenamed("run_no", "version").select(*_VERSION)
+
+
+def _sliced_versions(instants: DataFrame) -> DataFrame:
     time = epoch_seconds(F.col("valid_from"))
-    runs = _runs(with_range(instants, time, range_edges(quantile_cuts(instants, time)), "slice"))
-    stitched = runs.join(_seams(runs), _SLICE, "left").fillna({"carried": 0, "runs_before": 0})
+    edges = range_edges(quantile_cuts(instants, time))
+    runs = _runs(with_range(instants, time, edges, "slice"), _SLICE)
+    stitched = runs.join(_seams(runs), list(_SLICE), "left")
     version = F.col("runs_before") + F.col("run_no") - F.col("carried")
-    return stitched.where(F.col("run_no") > F.col("carried")).select(
-        *REQUEST,
-        version.cast("int").alias("version"),
-        "price",
-        "valid_from",
-        F.coalesce("valid_to", "next_change").alias("valid_to"),
+    return (
+        stitched.where(F.col("run_no") > F.col("carried"))
+        .withColumn("version", version.cast("int"))
+        .withColumn("valid_to", F.coalesce("valid_to", "next_change"))
+        .select(*_VERSION)
     )
 
 
-def _runs(instants: DataFrame) -> DataFrame:
-    """The runs of each slice, as if nothing came before or after it."""
-    in_order = Window.partitionBy(*_SLICE).orderBy("valid_from")
+def _runs(instants: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The runs of each group, as if nothing came before or after it."""
+    in_order = Window.partitionBy(*group).orderBy("valid_from")
     starts_run = ~F.col("price").eqNullSafe(F.lag("price").over(in_order))
     starts = instants.withColumn("starts_run", starts_run).where("starts_run")
     return starts.withColumns(
@@ -47,7 +67,7 @@ def _runs(instants: DataFrame) -> DataFrame:
 
 
 def _seams(runs: DataFrame) -> DataFrame:
-    """For requests with several slices, what each slice has to know about the others.
+    """What each slice of a request has to know about the others.
 
     ``carried`` is 1 if the slice's first run only continues the last one of the slice before.
     """
@@ -60,18 +80,45 @@ def _seams(runs: DataFrame) -> DataFrame:
     )
     request = Window.partitionBy(*REQUEST)
     continues = F.col("first_price").eqNullSafe(F.lag("last_price").over(request.orderBy("slice")))
-    linked = slices.withColumns(
-        {"carried": continues.cast("int"), "slices": F.count("*").over(request)}
-    ).where(F.col("slices") > 1)
-
     earlier = request.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     later = request.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    first_change = F.when(F.col("carried") == 1, F.col("second_start")).otherwise(
-        F.col("first_start")
-    )
-    return linked.select(
+    carried = F.col("carried")
+    first_change = F.when(carried == 1, F.col("second_start")).otherwise(F.col("first_start"))
+    return slices.withColumn("carried", continues.cast("int")).select(
         *_SLICE,
         "carried",
-        F.sum(F.col("runs") - F.col("carried")).over(earlier).alias("runs_before"),
+        F.coalesce(F.sum(F.col("runs") - carried).over(earlier), F.lit(0)).alias("runs_before"),
         F.min(first_change).over(later).alias("next_change"),
     )
+
+
+def compare_revisions(responses: DataFrame, changes: DataFrame, span: Span) -> DataFrame:
+    """Each symbol's change and rank over ``span``, by the first answers and by the latest.
+
+    The difference tells how far a comparison made as soon as there are closes can be trusted.
+    Only symbols with a close on both dates take part.
+    """
+    start, end = span.literals()
+    quotes = read_quotes(responses.where(F.col("request_date").isin(start, end))).where(is_usable())
+
+    def reading(name: str, pick: Callable[[str, Column], Column]) -> Column:
+        start_price, end_price = (
+            to_cents(pick("close", F.when(F.col("request_date") == day, F.struct(*FETCH_ORDER))))
+            for day in (start, end)
+        )
+        change = percent_change(start_price, end_price)
+        return F.struct(F.lit(name).alias("answers"), change.alias("change"))
+
+    readings = (
+        apply_renames(quotes, changes, "ticker", "request_date")
+        .groupBy("symbol")
+        .agg(F.array(reading("first", F.min_by), reading("latest", F.max_by)).alias("readings"))
+        .select("symbol", F.inline("readings"))
+        .dropna()
+    )
+    return (
+        rank_descending(readings, "change", ["answers"])
+        .groupBy("symbol")
+        .pivot("answers", ["first", "latest"])
+        .agg(F.max("change").alias("change_percentage"), F.max("rank").alias("rank"))
+    )

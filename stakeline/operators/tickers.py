@@ -3,27 +3,12 @@
 Tickers match as whole values, so one that merely contains a renamed ticker is left alone.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.operators.joins import join_lookup
-from stakeline.schemas import TICKER_CHANGES
-from stakeline.sources.tables import from_records
 from stakeline.workspace import materialize
 
-# Renames among the largest US companies, for users who keep no table of ticker changes.
-KNOWN_CHANGES = (
-    {"old_symbol": "FB", "symbol": "META", "changed_on": date(2022, 6, 9)},
-    {"old_symbol": "ANTM", "symbol": "ELV", "changed_on": date(2022, 6, 28)},
-)
-
-
-def known_changes(spark: SparkSession) -> DataFrame:
-    """``KNOWN_CHANGES`` as a table of ticker changes."""
-    return from_records(spark, KNOWN_CHANGES, TICKER_CHANGES)
-
 
 def apply_renames(
     rows: DataFrame, changes: DataFrame, ticker: str = "symbol", as_of: str | None = None
@@ -48,8 +33,8 @@ def apply_renames(
     )
 
 
-def with_ticker_periods(symbols: DataFrame, changes: DataFrame) -> DataFrame:
-    """Repeat each row for every ``ticker`` under which its symbol has traded.
+def ticker_periods(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each distinct ``symbol`` of ``rows``, once for every ``ticker`` that it has traded under.
 
     The periods run from ``valid_from`` up to, but not including, ``valid_until``; null is an
     open end. Together they cover every date exactly once.
@@ -72,13 +57,14 @@ def with_ticker_periods(symbols: DataFrame, changes: DataFrame) -> DataFrame:
     )
     both = F.when(F.col("is_last"), F.array(before_change, ever_since))
     periods = ordered.select("symbol", F.inline(both.otherwise(F.array(before_change))))
+    symbols = rows.select("symbol").dropna().distinct()
     return symbols.join(periods, "symbol", "left").withColumn(
         "ticker", F.coalesce("ticker", "symbol")
     )
 
 
 def period_covers(day: str) -> Column:
-    """Whether the date column ``day`` lies in a row's period from ``with_ticker_periods``."""
+    """Whether the date column ``day`` lies in a row's period from ``ticker_periods``."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col(day))
     return begun & (F.col("valid_until").isNull() | (F.col(day) < F.col("valid_until")))
 
@@ -86,8 +72,8 @@ def period_covers(day: str) -> Column:
 def resolve_chains(changes: DataFrame) -> DataFrame:
     """Follow each old ticker through all later renames to its ``current_symbol``.
 
-    Every pass joins each unfinished path with the path that starts at its end, so the longest
-    chain is done after log2(length) passes. Dates must rise along a path, which ends any cycle.
+    Every pass joins each path with the path that starts at its end, so the longest chain is
+    done after log2(length) passes. Dates must rise along a path, which ends any cycle.
     """
     paths = changes.select(
         "old_symbol",
@@ -98,7 +84,7 @@ def resolve_chains(changes: DataFrame) -> DataFrame:
         F.lit(True).alias("growing"),
     )
     while not paths.where("growing").isEmpty():
-        paths = materialize(_extend_paths(paths).unionByName(paths.where("NOT growing")))
+        paths = materialize(_extend_paths(paths))
     return paths.select("old_symbol", "current_symbol", "renames", "last_changed_on")
 
 
@@ -114,7 +100,7 @@ def _extend_paths(paths: DataFrame) -> DataFrame:
     def reached(name: str, otherwise: Column) -> Column:
         return F.when(continues, F.col("onward")[name]).otherwise(otherwise)
 
-    return join_lookup(paths.where("growing"), onward, ["current_symbol"], "left").select(
+    return join_lookup(paths, onward, ["current_symbol"], "left").select(
         "old_symbol",
         "changed_on",
         reached("current_symbol", F.col("current_symbol")).alias("current_symbol"),

@@ -54,6 +54,19 @@ SELECT start_date, end_date, count(*) AS positions, count(*) - count(current_val
        {cents(f"sum({cents('current_value')})")} AS current_total
 FROM compared GROUP BY start_date, end_date"""
 
+PROFIT_CONTRIBUTIONS = f"""
+WITH {compared("daily_prices")},
+gains AS (
+    SELECT company_name, symbol, initial_investment,
+           {cents(cents("current_value") + " - initial_investment")} AS gross_profit
+    FROM compared WHERE gross_profit > 0
+)
+SELECT *, gross_profit / sum(gross_profit) OVER () AS gain_share,
+       coalesce(sum(gross_profit) OVER (
+           ORDER BY gross_profit DESC RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+       ), 0) / sum(gross_profit) OVER () AS share_above
+FROM gains"""
+
 COMPARISON_COLUMN_TOTALS = f"WITH {compared('daily_prices')}, {_PUBLISHED} " + " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, sum({name})::DOUBLE AS total, count({name}) AS value_count "
     "FROM published"

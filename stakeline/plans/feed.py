@@ -1,25 +1,39 @@
 """Watching the quote service."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.operators import feed
-from stakeline.operators.revisions import close_versions
-from stakeline.sources.tables import read_table
+from stakeline.operators.calendar import Span
+from stakeline.operators.requests import dates_due
+from stakeline.operators.revisions import close_versions, compare_revisions
+from stakeline.plans.inputs import FIRST_RUN_DAY
+from stakeline.sources.tables import read_for_parsing, read_table
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the requests for each date ended, and how many failures were never made good."""
-    return feed.count_outcomes(read_table(spark, data_dir, "bar_responses"))
+    return feed.count_outcomes(read_for_parsing(spark, data_dir, "bar_responses"))
 
 
 def close_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every close, so that the prices of an earlier run can be reproduced."""
-    return close_versions(read_table(spark, data_dir, "bar_responses"))
+    return close_versions(read_for_parsing(spark, data_dir, "bar_responses"))
+
+
+def revision_impact(spark: SparkSession, data_dir: str, run_day: date = FIRST_RUN_DAY) -> DataFrame:
+    """How revised closes moved each symbol's change and rank between a run's two dates."""
+    return compare_revisions(
+        read_table(spark, data_dir, "bar_responses"),
+        read_table(spark, data_dir, "ticker_changes"),
+        Span.of(dates_due(spark, run_day, stored=Span(None, None))),
+    )
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's open, high, low, close and volume per month."""
-    return feed.roll_up_months(read_table(spark, data_dir, "bar_responses"))
+    return feed.roll_up_months(read_for_parsing(spark, data_dir, "bar_responses"))
 
 
 def distinct_tickers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

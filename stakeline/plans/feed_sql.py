@@ -1,6 +1,6 @@
 """The results of ``plans.feed`` in DuckDB's SQL."""
 
-from stakeline.plans.shared_sql import QUOTES, json_number
+from stakeline.plans.shared_sql import QUOTES, cents, json_number, symbol_of
 
 RESPONSE_OUTCOMES = f"""
 WITH {QUOTES},
@@ -34,6 +34,29 @@ SELECT ticker, request_date, CAST(row_number() OVER request AS INTEGER) AS versi
        fetched_at AS valid_from, lead(fetched_at) OVER request AS valid_to
 FROM changes WINDOW request AS (PARTITION BY ticker, request_date ORDER BY fetched_at)"""
 
+REVISION_IMPACT = f"""
+WITH {QUOTES},
+renamed AS (
+    SELECT *, {symbol_of("q.ticker", "q.request_date")} AS symbol, {cents("close")} AS price
+    FROM quotes q WHERE close IS NOT NULL
+),
+answers AS (
+    SELECT symbol, request_date, first(price ORDER BY fetched_at, response_id) AS early,
+           last(price ORDER BY fetched_at, response_id) AS late
+    FROM renamed GROUP BY ALL
+),
+changes AS (
+    SELECT s.symbol, (e.early - s.early) / nullif(s.early, 0) * 100 AS early,
+           (e.late - s.late) / nullif(s.late, 0) * 100 AS late
+    FROM answers s JOIN answers e ON e.symbol = s.symbol
+    WHERE s.request_date = DATE '2023-03-13' AND e.request_date = DATE '2025-03-12'
+)
+SELECT symbol, early AS first_change_percentage,
+       if(early IS NULL, NULL, rank() OVER (ORDER BY early DESC NULLS LAST)) AS first_rank,
+       late AS latest_change_percentage,
+       if(late IS NULL, NULL, rank() OVER (ORDER BY late DESC NULLS LAST)) AS latest_rank
+FROM changes WHERE coalesce(early, late) IS NOT NULL"""
+
 MONTHLY_BARS = f"""
 WITH {QUOTES}
 SELECT ticker, date_trunc('month', request_date)::DATE AS month_start, count(*) AS bars,

@@ -1,8 +1,9 @@
 """The dates that the plans run for by default, and the inputs that several of them share."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.jobs.ingest import QuoteFeed
 from stakeline.sources.csv_files import land_files
@@ -22,12 +23,16 @@ REPORTING_DATES = (
 )
 
 
-def quote_feed(spark: SparkSession, data_dir: str) -> QuoteFeed:
+def quote_feed(
+    spark: SparkSession,
+    data_dir: str,
+    read_responses: Callable[[SparkSession, str, str], DataFrame] = read_table,
+) -> QuoteFeed:
     """The instruments, ticker changes and responses in ``data_dir``."""
     return QuoteFeed(
         read_table(spark, data_dir, "instruments"),
         read_table(spark, data_dir, "ticker_changes"),
-        read_table(spark, data_dir, "bar_responses"),
+        read_responses(spark, data_dir, "bar_responses"),
     )
 
 

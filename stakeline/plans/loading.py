@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.jobs import deliveries, ingest
 from stakeline.operators.calendar import date_span
-from stakeline.operators.requests import plan_refreshes, plan_requests
+from stakeline.operators.quality import find_gaps
+from stakeline.operators.requests import plan_gap_requests, plan_refreshes, plan_requests
 from stakeline.operators.tickers import resolve_chains
 from stakeline.plans.inputs import (
     FIRST_RUN_DAY,
@@ -17,7 +18,7 @@ from stakeline.plans.inputs import (
 )
 from stakeline.schemas import CLOSES
 from stakeline.sources.dated_table import DatedTable
-from stakeline.sources.tables import read_table
+from stakeline.sources.tables import read_for_parsing, read_table
 from stakeline.workspace import new_folder
 
 
@@ -64,11 +65,19 @@ def request_plan(spark: SparkSession, data_dir: str, run_day: date = FIRST_RUN_D
     )
 
 
+def gap_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range requests that would fill the gaps in the stored prices."""
+    prices = read_table(spark, data_dir, "daily_prices")
+    gaps = find_gaps(prices, read_table(spark, data_dir, "market_days"))
+    return plan_gap_requests(gaps, read_table(spark, data_dir, "ticker_changes"))
+
+
 def closing_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the price table from all landed responses, and return it."""
     folder = new_folder(spark, "ingest")
     table = DatedTable(spark, f"{folder}/prices")
-    ingest.load_all(quote_feed(spark, data_dir), table, f"{folder}/rejects")
+    feed = quote_feed(spark, data_dir, read_responses=read_for_parsing)
+    ingest.load_all(feed, table, f"{folder}/rejects")
     return table.read()
 
 
@@ -115,7 +124,7 @@ def missed_dates_catch_up(
 def all_or_nothing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the dates on which no ticker failed, and return the verdict on each date."""
     table = DatedTable(spark, new_folder(spark, "strict-load"), CLOSES)
-    return ingest.load_complete_dates(read_table(spark, data_dir, "bar_responses"), table)
+    return ingest.load_complete_dates(read_for_parsing(spark, data_dir, "bar_responses"), table)
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +132,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "backfill")
     table = DatedTable(spark, f"{folder}/closes", CLOSES)
     ingest.backfill_history(
-        read_table(spark, data_dir, "history_responses"),
+        read_for_parsing(spark, data_dir, "history_responses"),
         read_table(spark, data_dir, "ticker_changes"),
         table,
         f"{folder}/rejects",

@@ -1,5 +1,6 @@
 """The results of ``plans.loading`` in DuckDB's SQL."""
 
+from stakeline.plans.quality_sql import PRICE_GAPS
 from stakeline.plans.shared_sql import (
     FOLLOWED,
     LOADED,
@@ -76,6 +77,24 @@ SELECT *, '/v2/aggs/ticker/' || ticker || '/range/1/day/' || request_date || '/'
        AS request_path
 FROM requests"""
 
+GAP_REQUEST_PLAN = f"""
+WITH missing AS (
+    SELECT symbol, gap_from, gap_from + unnest(range(gap_to - gap_from + 1))::INT AS missed
+    FROM ({PRICE_GAPS})
+),
+named AS (SELECT *, {ticker_on("m.symbol", "m.missed")} AS ticker FROM missing m),
+periods AS (
+    SELECT *, (
+        SELECT min(changed_on) FROM ticker_changes t
+        WHERE t.symbol = n.symbol AND changed_on > missed
+    ) AS next_change
+    FROM named n
+)
+SELECT symbol, ticker, min(missed) AS from_date, max(missed) AS to_date,
+       '/v2/aggs/ticker/' || ticker || '/range/1/day/' || from_date || '/' || to_date
+       AS request_path
+FROM periods GROUP BY symbol, gap_from, next_change, ticker"""
+
 CLOSING_PRICE_INGEST = f"""
 WITH due AS (SELECT DISTINCT request_date AS price_date FROM bar_responses), {LOADED}
 SELECT * FROM loaded"""
@@ -96,7 +115,8 @@ last_attempts AS (
     FROM quotes WINDOW request AS (PARTITION BY ticker, request_date)
     QUALIFY row_number() OVER (request ORDER BY fetched_at DESC, response_id DESC) = 1
 )
-SELECT company_name, symbol, price_date AS request_date, e.ticker, coalesce(attempts, 0) AS attempts,
+SELECT company_name, symbol, price_date AS request_date, e.ticker,
+       coalesce(attempts, 0) AS attempts,
        CASE WHEN symbol IS NULL THEN 'no_symbol'
             WHEN a.ticker IS NULL THEN 'no_response'
             WHEN http_status = 429 THEN 'throttled'
@@ -128,7 +148,8 @@ WITH ranges AS (
     FROM history_responses
 ),
 elements AS (
-    SELECT history_id, ticker, fetched_at, unnest(bars) AS bar, generate_subscripts(bars, 1) AS place
+    SELECT history_id, ticker, fetched_at, unnest(bars) AS bar,
+           generate_subscripts(bars, 1) AS place
     FROM ranges
 ),
 bars AS (
@@ -147,7 +168,8 @@ QUALIFY row_number() OVER (
 
 
 def _plain_number(text: str) -> str:
-    return rf"if(regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?'), TRY_CAST({text} AS DOUBLE), NULL)"
+    is_plain = rf"regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?')"
+    return f"if({is_plain}, TRY_CAST({text} AS DOUBLE), NULL)"
 
 
 TYPED_CSV_LOAD = f"""

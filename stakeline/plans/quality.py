@@ -12,7 +12,7 @@ from stakeline.operators.comparison import POSITION
 from stakeline.operators.layout import first_rows, pivot_dates
 from stakeline.plans.inputs import REPORTING_DATES
 from stakeline.sources.dated_table import DatedTable
-from stakeline.sources.tables import read_table
+from stakeline.sources.tables import read_for_parsing, read_table
 from stakeline.workspace import new_folder
 
 
@@ -44,15 +44,25 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniqueness_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Publish the dates without duplicates, and return the verdict on each date."""
+    prices = read_table(spark, data_dir, "daily_prices")
     published = DatedTable(spark, new_folder(spark, "published"))
-    return publish_unique_dates(read_table(spark, data_dir, "daily_prices"), published, strict=strict)
+    return publish_unique_dates(prices, published, strict=strict)
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored prices and the quote service's latest answers disagree."""
     return quality.reconcile(
         read_table(spark, data_dir, "daily_prices"),
-        read_table(spark, data_dir, "bar_responses"),
+        read_for_parsing(spark, data_dir, "bar_responses"),
+        read_table(spark, data_dir, "ticker_changes"),
+    )
+
+
+def list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed symbols the stored prices can compare, and why not the others."""
+    return quality.check_coverage(
+        read_table(spark, data_dir, "instruments"),
+        read_table(spark, data_dir, "daily_prices"),
         read_table(spark, data_dir, "ticker_changes"),
     )
 

@@ -1,7 +1,14 @@
 """The results of ``plans.quality`` in DuckDB's SQL."""
 
 from stakeline.plans.inputs import REPORTING_DATES
-from stakeline.plans.shared_sql import CLOSES, MOVES, PRICE_COLUMNS, SYMBOL_CLOSES, symbol_of
+from stakeline.plans.shared_sql import (
+    CLOSES,
+    FOLLOWED,
+    MOVES,
+    PRICE_COLUMNS,
+    SYMBOL_CLOSES,
+    symbol_of,
+)
 
 
 def _date_columns(cell: str) -> str:
@@ -55,9 +62,26 @@ SELECT *, CASE WHEN stored_price IS NULL THEN 'missing_in_store'
 FROM kept FULL JOIN answered USING (symbol, price_date)
 WHERE coalesce(abs(stored_price - source_price) > 0.001, true)"""
 
+LIST_COVERAGE = f"""
+WITH {CLOSES}, {FOLLOWED},
+listed AS (SELECT DISTINCT symbol, true AS is_listed FROM followed WHERE symbol IS NOT NULL),
+kept AS (
+    SELECT coalesce(t.symbol, c.symbol) AS symbol, min(price_date) AS first_date,
+           max(price_date) AS last_date
+    FROM closes c LEFT JOIN ticker_changes t ON t.old_symbol = c.symbol GROUP BY 1
+)
+SELECT symbol, first_date, last_date,
+       CASE WHEN is_listed IS NULL THEN 'unlisted'
+            WHEN first_date IS NULL THEN 'never_priced'
+            WHEN first_date > min(first_date) OVER () THEN 'starts_late'
+            WHEN last_date < max(last_date) OVER () THEN 'ends_early'
+            ELSE 'compared' END AS status
+FROM listed FULL JOIN kept USING (symbol)"""
+
 PRICE_GAPS = f"""
 WITH {MOVES}
-SELECT symbol, min(calendar_date) AS gap_from, max(calendar_date) AS gap_to, count(*) AS missing_days
+SELECT symbol, min(calendar_date) AS gap_from, max(calendar_date) AS gap_to,
+       count(*) AS missing_days
 FROM moves JOIN market_days ON calendar_date > previous_date AND calendar_date < price_date
 WHERE is_open GROUP BY symbol, price_date"""
 

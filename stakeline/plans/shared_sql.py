@@ -1,4 +1,4 @@
-"""DuckDB fragments that several statements share. Each constant defines common table expressions."""
+"""DuckDB fragments that several statements share, most of them common table expressions."""
 
 
 def cents(amount: str) -> str:

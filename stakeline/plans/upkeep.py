@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakeline.jobs import csv_store, maintenance
 from stakeline.plans.inputs import stored_prices
 from stakeline.sources.csv_files import write_csv
-from stakeline.sources.tables import read_table
+from stakeline.sources.tables import read_table, spread_small_scan
 from stakeline.workspace import new_folder
 
 
@@ -52,7 +52,7 @@ def redate_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the prices as CSV, add the updates beyond their dates, and export them with an index."""
     folder = new_folder(spark, "csv-store")
-    write_csv(read_table(spark, data_dir, "daily_prices"), f"{folder}/store")
+    write_csv(spread_small_scan(read_table(spark, data_dir, "daily_prices")), f"{folder}/store")
     updates = read_table(spark, data_dir, "price_updates")
     csv_store.refresh_csv_store(f"{folder}/store", updates, f"{folder}/parquet", f"{folder}/export")
     return csv_store.read_export(spark, f"{folder}/export")

@@ -50,7 +50,8 @@ FROM holdings h LEFT JOIN lots l USING (holding_id) GROUP BY h.portfolio_id"""
 PORTFOLIO_MONTH_END_VALUES = f"""
 WITH {LOTS},
 statements AS (
-    SELECT *, unnest((SELECT list(DISTINCT last_day(price_date)) FROM closes)) AS month_end FROM lots
+    SELECT *, unnest((SELECT list(DISTINCT last_day(price_date)) FROM closes)) AS month_end
+    FROM lots
 )
 SELECT portfolio_id, month_end, count(*) AS held, sum(initial_investment) AS invested,
        sum(shares * price) AS total_value

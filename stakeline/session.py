@@ -1,5 +1,6 @@
 """Spark session set-up and scoped session settings."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,10 +13,16 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every batch of a stream needs the same few hundred generated classes, also after a restart.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+_FAST_LOCAL_FILES = {"spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,6 +31,8 @@ def build_session(
     builder = SparkSession.builder.appName("stakeline")
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config(map=_FAST_LOCAL_FILES)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stakeline.functions.text import is_csv_record
+from stakeline.sources.files import listing_in_one_wave
 
 _QUOTING = {"quote": '"', "escape": '"'}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -74,19 +75,20 @@ def read_deliveries(spark: SparkSession, folder: str, schema: StructType) -> Dat
 def _delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     listing = {"recursiveFileLookup": "true", "lineSep": "\n"}
     unsplit = {"header": "true", "sep": _NEVER, "quote": _NEVER, **_UNTRIMMED}
-    records = spark.read.schema("value string").options(**listing, **unsplit).csv(folder)
+    with listing_in_one_wave(spark):
+        records = spark.read.schema("value string").options(**listing, **unsplit).csv(folder)
+        all_lines = spark.read.options(**listing).text(folder)
     # The CSV reader passes over lines of only white space, which belong in the quarantine.
-    blanks = spark.read.options(**listing).text(folder)
-    blanks = blanks.where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+    blanks = all_lines.where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
 
     columns = [_delivered_name(), F.regexp_replace("value", r"\r\z", "").alias("line")]
     return records.select(columns).union(blanks.select(columns)).where(F.col("line") != "")
 
 
-def _delivered_name():
+def _delivered_name() -> Column:
     """A file's own name, or the one that ``land_files`` kept in the name of its folder."""
 
-    def unescape(text):
+    def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = unescape(F.col("_metadata.file_path"))

@@ -1,6 +1,6 @@
 """A Parquet table with one folder per date, changed a whole date at a time."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -17,7 +17,6 @@ from stakeline.sources.tables import conform, empty_table
 
 # A small write is dominated by opening a file per date, so it should still use every core.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -65,10 +64,17 @@ class DatedTable:
         self.recover()
         self._write(rows, "append")
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their dates; other dates are not touched."""
+    def replace_dates(self, rows: DataFrame, or_clear: Collection[date] = ()) -> None:
+        """Make ``rows`` the whole content of their dates.
+
+        A date in ``or_clear`` that ``rows`` lacks loses its stored rows. No other is touched.
+        """
         self.recover()
+        stored = set(or_clear).intersection(self.dates()) if or_clear else set()
         self._write(rows, "overwrite")
+        if stored:
+            for day in stored.difference(distinct_dates(rows, self.date_column)):
+                self._write_no_rows(day)
 
     def rewrite_dates(
         self, dates: Sequence[date], change: Callable[[DataFrame], DataFrame]
@@ -129,9 +135,7 @@ class DatedTable:
         return self._scan([f"{self._staging_root}/{name}"])
 
     def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
-        # By default Spark lists each date in a task of its own.
-        one_wave = {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}
-        with session_settings(self.spark, one_wave):
+        with files.listing_in_one_wave(self.spark):
             return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -1,10 +1,15 @@
 """Listings and small files on whichever Hadoop file system a path names."""
 
 import uuid
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from stakeline.session import session_settings
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """While opening a reader, list many folders with a task per core instead of one per folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {_LISTING_TASKS: tasks})
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -57,8 +68,20 @@ class StagingFolder:
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.name = uuid.uuid4().hex
         self.path = f"{parent}/{self.name}"
-        self._system, self._location = _locate(spark, self.path)
+        self._spark = spark
+
+    def hand_over(self, child: str, target: str) -> bool:
+        """Move a staged folder to the new path ``target``; False if no such folder was staged."""
+        system, staged = _locate(self._spark, f"{self.path}/{child}")
+        if not system.exists(staged):
+            return False
+        _, destination = _locate(self._spark, target)
+        system.mkdirs(destination.getParent())
+        if not system.rename(staged, destination):
+            raise OSError(f"could not move {child} from {self.path} to {target}")
+        return True
 
     def discard(self) -> None:
         """Remove the folder with all that was staged in it."""
-        self._system.delete(self._location, True)
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)

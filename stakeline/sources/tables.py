@@ -1,9 +1,13 @@
 """Plain Parquet tables, and small tables given as Python records."""
 
+import math
 from collections.abc import Iterable, Mapping
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stakeline import schemas
@@ -25,24 +29,49 @@ INPUT_SCHEMAS = {
     "market_days": schemas.MARKET_DAYS,
 }
 
+# Renames among the largest US companies, for users who keep no table of ticker changes.
+KNOWN_CHANGES = (
+    {"old_symbol": "FB", "symbol": "META", "changed_on": date(2022, 6, 9)},
+    {"old_symbol": "ANTM", "symbol": "ELV", "changed_on": date(2022, 6, 28)},
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet`` against its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_records(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+
+
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """Read Parquet or JSON lines against ``schema``; a record that does not fit fails the job."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").format(file_format).load(path)
+
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for a job that goes on to parse the text of every row."""
+    return spread_small_scan(read_table(spark, data_dir, name))
 
-def spread_small_scan(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to give each core a split, ahead of costly row work.
+
+def spread_small_scan(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores without a split, ahead of costly row work.
 
     Any larger input is returned as it is, and so is never shuffled for this.
     """
-    spark = rows.sparkSession
+    spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    uris = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(uris) < min(cores, _FILES_WORTH_SIZING):
-        return rows
-    is_small = sum(files.size(spark, uri) for uri in uris) < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    uris = scan.inputFiles()
+    if not 0 < len(uris) <= _FILES_WORTH_SIZING:
+        return scan
+    splits = sum(math.ceil(files.size(spark, uri) / _SMALLEST_SPLIT_BYTES) for uri in uris)
+    return scan.repartition(cores) if 2 * splits <= cores else scan
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table, or no rows as long as there is none at ``path``."""
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -61,8 +90,13 @@ def from_records(
     spark: SparkSession, records: Iterable[Mapping[str, object]], schema: StructType
 ) -> DataFrame:
     """A small table from dictionaries; a key that a record lacks is null."""
-    rows = [tuple(record.get(name) for name in schema.names) for record in records]
-    return spark.createDataFrame(rows, schema)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def known_changes(spark: SparkSession) -> DataFrame:
+    """``KNOWN_CHANGES`` as a table of ticker changes."""
+    return from_records(spark, KNOWN_CHANGES, schemas.TICKER_CHANGES)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -17,6 +17,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,8 +49,8 @@ class StreamJob(ABC):
 
     def read_inbox(self, inbox: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
         """The Parquet files that arrive anywhere under ``inbox``, in batches of bounded size."""
-        reader = self.spark.readStream.schema(self.input_schema)
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
     def start(
         self, stream: DataFrame, partitions: int | None = None, **trigger: str | bool

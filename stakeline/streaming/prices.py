@@ -14,7 +14,7 @@ from stakeline.operators.portfolios import bought_lots, fill_orders
 from stakeline.operators.updates import UPDATE_ORDER
 from stakeline.schemas import CLOSES, PRICE_UPDATES, PRICES, schema_of
 from stakeline.sources.dated_table import DatedTable
-from stakeline.sources.tables import replace_table
+from stakeline.sources.tables import read_if_written, replace_table
 from stakeline.streaming.job import CarriedTable, StreamJob
 from stakeline.workspace import materialize
 
@@ -27,6 +27,15 @@ ALERTS = schema_of(
     high_price="double",
     last_issued_at="timestamp_ntz",
 )
+COMPARISON = schema_of(
+    symbol="string",
+    start_price="double",
+    end_price="double",
+    current_value="double",
+    change_percentage="double",
+    rank="integer",
+)
+VALUES = schema_of(portfolio_id="long", initial_total="double", current_total="double")
 
 
 class DuplicateAlerts(StreamJob):
@@ -86,7 +95,7 @@ class RunningComparison(StreamJob):
         replace_table(compare_closes(ends, span, self.stake), f"{self.folder}/comparison")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/comparison")
+        return read_if_written(self.spark, f"{self.folder}/comparison", COMPARISON)
 
 
 class PortfolioValues(StreamJob):
@@ -130,4 +139,4 @@ class PortfolioValues(StreamJob):
         replace_table(values, f"{self.folder}/values")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/values")
+        return read_if_written(self.spark, f"{self.folder}/values", VALUES)

@@ -8,7 +8,7 @@ from stakeline.operators.feed import as_attempts, match_retries
 from stakeline.operators.quotes import FETCH_ORDER, compact_quotes, is_usable, symbol_closes
 from stakeline.schemas import BAR_RESPONSES, schema_of
 from stakeline.sources.dated_table import DatedTable
-from stakeline.sources.tables import replace_table
+from stakeline.sources.tables import read_if_written, replace_table
 from stakeline.streaming.job import StreamJob
 from stakeline.workspace import materialize
 
@@ -19,6 +19,7 @@ SOURCED_CLOSES = schema_of(
     response_id="long",
     fetched_at="timestamp_ntz",
 )
+HOURS = schema_of(hour_start="timestamp_ntz", responses="long", throttled="long", usable="long")
 ATTEMPTS = schema_of(
     response_id="long",
     ticker="string",
@@ -83,7 +84,7 @@ class FetchHealth(StreamJob):
         replace_table(batch, f"{self.folder}/hours")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/hours")
+        return read_if_written(self.spark, f"{self.folder}/hours", HOURS)
 
 
 class RetryMatching(StreamJob):

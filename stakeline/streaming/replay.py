@@ -3,19 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.sources import files
+from stakeline.sources.tables import spread_small_scan
 from stakeline.streaming.job import StreamJob
 
+# Small row groups let a batch use every core, however few files its delivery has.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 def replay(rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Deliver all ``rows`` in parts, by ascending number ``arrival``, and return the result.
 
     The job is stopped after each delivery and resumed from its checkpoint for the next.
     """
+    spark = rows.sparkSession
     fractions = [step / deliveries for step in range(1, deliveries + 1)]
     cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
-    inbox = f"{job.folder}/inbox"
+
+    outbox, inbox = files.StagingFolder(spark, job.folder), f"{job.folder}/inbox"
+    writer = spread_small_scan(rows).withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(outbox.path)
     for number in range(deliveries):
-        rows.where(delivery == number).hint("rebalance").write.parquet(f"{inbox}/{number}")
-        job.drain(inbox)
+        if outbox.hand_over(f"delivery={number}", f"{inbox}/{outbox.name}-{number}"):
+            job.drain(inbox)
+    outbox.discard()
     return job.result()
