@@ -1,19 +1,44 @@
 import os
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from stakeline.schemas import PRICES
 from stakeline.session import build_session
+from stakeline.sources.tables import from_records
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+def spark() -> SparkSession:
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the generated tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def frame(spark) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from tuples, by default in the schema of the price table."""
+
+    def build(rows: Iterable[tuple], schema: StructType | str = PRICES) -> DataFrame:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return from_records(spark, records, schema)
+
+    return build
+
+
+@pytest.fixture(scope="session")
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables: generated ones in two sizes, awkward ones and empty ones."""
+    generated = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(generated / "sf0.001"),
+        "medium": str(generated / "sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }

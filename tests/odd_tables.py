@@ -158,7 +158,8 @@ def _bar_responses(chance: random.Random) -> list[tuple]:
     def body() -> str | None:
         close = chance.choice([1.005, 8, 8.0, 12.3456, 40.5])
         bar = {"o": close - 1, "h": close + 2, "l": close - 2, "c": close, "v": 100}
-        return chance.choice(ODD_BODIES) if chance.random() < 0.4 else json.dumps({"results": [bar]})
+        is_odd = chance.random() < 0.4
+        return chance.choice(ODD_BODIES) if is_odd else json.dumps({"results": [bar]})
 
     seconds = [0, 0, 59.999999, 60, 61, 120, 120.000001, 180, 1900, 400_000]
     attempts = [
@@ -212,9 +213,10 @@ def _holdings(chance: random.Random) -> list[tuple]:
 
 def _list_files() -> list[tuple]:
     header = "company_name,symbol"
+    odd_lines = [header, *ODD_LINES, header, "a,b,c", "single", "Renamed,AAA\n"]
     return [
-        ("a.csv", f'﻿{header}\r\n"Comma, ""Quote""",OLD\r\n\r\n Spaced , pad \r\nLast,OLDER'),
-        ("b +%20=é.csv", "\n".join([header, *ODD_LINES, header, "a,b,c", "single", "Renamed,AAA\n"])),
+        ("a.csv", f'\ufeff{header}\r\n"Comma, ""Quote""",OLD\r\n\r\n Spaced , pad \r\nLast,OLDER'),
+        ("b +%20=é.csv", "\n".join(odd_lines)),
         ("_c/d.csv", f"{header}\nback\\slash\\,BRAND\nback\\slash\\,BRAND\n,AAA\nNameless,\n"),
         ("only header.csv", header),
         ("empty.csv", ""),

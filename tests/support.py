@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 import importlib.util
+import json
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -10,10 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakeline.plans.catalog import Plan
 from stakeline.sources.tables import INPUT_SCHEMAS
 
+NOON = datetime(2025, 3, 13, 12)
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -25,6 +30,44 @@ _DUCKDB_TYPES = {
 }
 
 
+def day(number: int) -> date:
+    """A date by its number, counted from 1 on 1 January 2024."""
+    return date(2023, 12, 31) + timedelta(days=number)
+
+
+def price(symbol: str | None, on: date, close: float | None, stake: float = 10000.0) -> tuple:
+    """A row of the price table, for a company named after its symbol."""
+    return (f"{symbol} Inc.", symbol, stake, on, close)
+
+
+def response(
+    number: int, ticker: str, on: date, close: float | None, second: float = 0, status: int = 200
+) -> tuple:
+    """A response fetched so many seconds after noon; without a close it has no results."""
+    body = json.dumps({"results": [] if close is None else [{"c": close}]})
+    return (number, ticker, on, NOON + timedelta(seconds=second), status, body)
+
+
+def files_by_date(table_path: Path | str) -> dict[date, set[str]]:
+    """The names of each date's data files, which change whenever the date is written."""
+    return {
+        date.fromisoformat(folder.name[-10:]): {file.name for file in folder.glob("*.parquet")}
+        for folder in Path(table_path).glob("*=*")
+    }
+
+
+def changed_dates(before: dict[date, set[str]], table_path: Path | str) -> list[date]:
+    """The dates that were written or dropped since ``files_by_date`` gave ``before``."""
+    after = files_by_date(table_path)
+    return sorted(day for day in before.keys() | after.keys() if before.get(day) != after.get(day))
+
+
+def csv_lines(folder: Path | str) -> list[str]:
+    """The header and then the lines of all files of a CSV folder, in the order of their names."""
+    parts = [part.read_text("utf-8").splitlines() for part in sorted(Path(folder).glob("*.csv"))]
+    return [parts[0][0], *[line for part in parts for line in part[1:]]]
+
+
 def statement_of(plan: Plan) -> str | None:
     """The SQL that states a plan's result, if there is any."""
     if importlib.util.find_spec(f"{plan.__module__}_sql") is None:
@@ -33,6 +76,7 @@ def statement_of(plan: Plan) -> str | None:
 
 
 def run_sql(statement: str, data_dir: Path | str) -> duckdb.DuckDBPyRelation:
+    """Run DuckDB over the input tables of a folder."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
@@ -59,8 +103,9 @@ def _same_value(left: object, right: object) -> bool:
 
 
 def assert_same_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+    """Compare rows in any order, allowing for floating-point noise."""
     found, wanted = rows_of(actual), _sorted(expected)
-    for found_row, wanted_row in zip(found, wanted):
+    for found_row, wanted_row in zip(found, wanted, strict=False):
         assert len(found_row) == len(wanted_row)
         assert all(map(_same_value, found_row, wanted_row)), f"{found_row} != {wanted_row}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -91,3 +136,9 @@ def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     if left.type == pa.float64():
         return both_null | np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9)
     return both_null | pc.equal(left, right.cast(left.type)).fill_null(False).to_numpy()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the frame's last stage puts out."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return np.bincount(tasks.to_numpy()).max() / len(tasks)
