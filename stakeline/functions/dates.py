@@ -1,5 +1,6 @@
 """Date and time expressions that do not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day.isoformat() if day else None).cast("date")
 
 
+def is_one_of(column: str, days: Iterable[date | None]) -> Column:
+    """Whether a date column holds one of ``days``, in a form that reaches the scan."""
+    return F.col(column).isin([date_literal(day) for day in days])
+
+
 def window_start(run_day: Column) -> Column:
     """The oldest date that a run asks for; 29 February falls back to the 28th."""
     return F.add_months(run_day, -12 * HISTORY_YEARS)

@@ -158,6 +158,6 @@ def backfill_history(
     since: date = history.HISTORY_START,
 ) -> None:
     """Load the closes of range responses, and set unreadable responses and bad bars aside."""
-    bars = materialize(history.read_bars(responses))
-    replace_table(bars.where(~history.is_good_bar()).drop("price_date", "close"), rejects_path)
-    table.replace_dates(history.history_closes(history.symbol_bars(bars, ticker_changes, since)))
+    ranges = materialize(history.read_ranges(responses, ticker_changes))
+    replace_table(history.faulty_bars(ranges), rejects_path)
+    table.replace_dates(history.history_closes(history.symbol_bars(ranges, since)))

@@ -29,7 +29,7 @@ def report_full_history(
     stake: float = DEFAULT_STAKE,
 ) -> DataFrame:
     """Answer both questions from range responses, write the report, and return its figures."""
-    bars = history.symbol_bars(history.read_bars(responses), ticker_changes, since)
+    bars = history.symbol_bars(history.read_ranges(responses, ticker_changes), since)
     closes = materialize(history.outer_closes(bars))
     # Range responses carry no company names, so the report names the symbol.
     prices = with_stake(closes, stake).withColumn("company_name", F.col("symbol"))

@@ -2,57 +2,58 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import date_literal, utc_date
 from stakeline.functions.money import to_cents
 from stakeline.operators.quotes import with_bars
-from stakeline.operators.tickers import apply_renames
+from stakeline.operators.tickers import renamed_symbol, with_change
 
 # The start of the period that the full history covers.
 HISTORY_START = date(2019, 1, 1)
 
 
-def read_bars(responses: DataFrame) -> DataFrame:
-    """One row per bar, and one per response that holds none.
+def read_ranges(responses: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each response with its ``bars`` and its ticker's rename; one without bars keeps its body.
 
-    Good bars have a ``price_date`` and a ``close``. Every other row names its ``fault``, and
-    has either the bar's ``position`` in its response or the ``body`` that holds no bars.
+    Renames are looked up here, once per response, and not for each of its hundreds of bars.
     """
+    ranges = with_bars(with_change(responses, changes, "ticker"), ["t", "c"])
     has_bars = F.coalesce(F.array_size("bars") > 0, F.lit(False))
-    bars = with_bars(responses, ["t", "c"]).withColumn("body", F.when(~has_bars, F.col("body")))
+    return ranges.withColumn("body", F.when(~has_bars, F.col("body")))
+
+
+def faulty_bars(ranges: DataFrame) -> DataFrame:
+    """What gives no close, with its ``fault``: a bar by ``position``, or else a whole ``body``."""
     fault = (
         F.when(~F.col("is_json"), "unreadable")
         .when(F.col("position").isNull(), "no_results")
         .when(F.col("price_date").isNull(), "bad_time")
         .when(F.col("close").isNull(), "bad_close")
     )
-    response = ["history_id", "ticker", "fetched_at", "body"]
-    return (
-        bars.select(*response, "is_json", F.posexplode_outer("bars").alias("position", "bar"))
-        .withColumns({"price_date": utc_date(F.col("bar.t")), "close": F.col("bar.c")})
-        .select(*response, "position", "price_date", "close", fault.alias("fault"))
-    )
-
+    bars = _each_bar(ranges).withColumn("fault", fault).where(F.col("fault").isNotNull())
+    return bars.select("history_id", "ticker", "fetched_at", "position", "fault", "body")
 
-def is_good_bar() -> Column:
-    """Whether a row of ``read_bars`` has both a date and a close."""
-    return F.col("price_date").isNotNull() & F.col("close").isNotNull()
 
-
-def symbol_bars(bars: DataFrame, changes: DataFrame, since: date = HISTORY_START) -> DataFrame:
+def symbol_bars(ranges: DataFrame, since: date = HISTORY_START) -> DataFrame:
     """The good bars from ``since`` on, each under the symbol that its ticker became."""
-    recent = bars.where(is_good_bar() & (F.col("price_date") >= date_literal(since)))
-    return apply_renames(recent, changes, "ticker", "price_date").select(
-        "symbol",
-        "price_date",
-        "close",
-        # The latest response wins a date, and within it the first bar.
-        F.struct("fetched_at", "history_id", (-F.col("position")).alias("first")).alias("recency"),
+    is_wanted = F.col("close").isNotNull() & (F.col("price_date") >= date_literal(since))
+    # The latest response wins a date, and within it the first bar.
+    recency = F.struct("fetched_at", "history_id", (-F.col("position")).alias("first"))
+    return (
+        _each_bar(ranges)
+        .where(is_wanted)
+        .withColumns({"symbol": renamed_symbol("ticker", as_of="price_date"), "recency": recency})
+        .select("symbol", "price_date", "close", "recency")
     )
 
 
+def _each_bar(ranges: DataFrame) -> DataFrame:
+    bars = ranges.select("*", F.posexplode_outer("bars").alias("position", "bar"))
+    return bars.withColumns({"price_date": utc_date(F.col("bar.t")), "close": F.col("bar.c")})
+
+
 def history_closes(bars: DataFrame) -> DataFrame:
     """One ``price`` per symbol and date from ``symbol_bars``."""
     price = to_cents(F.max_by("close", "recency"))

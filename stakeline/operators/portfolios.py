@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.functions.dates import DAYS_PER_YEAR, date_literal, months_apart
+from stakeline.functions.dates import DAYS_PER_YEAR, is_one_of, months_apart
 from stakeline.functions.money import shares_bought
 from stakeline.operators.calendar import Span, distinct_dates
 from stakeline.operators.closes import close_span, month_closes, quoted_rows, symbol_history
@@ -122,7 +122,7 @@ def month_end_statements(holdings: DataFrame, prices: DataFrame) -> DataFrame:
             F.sum("initial_investment").alias("invested"),
             F.sum(F.col("shares") * F.col("price")).alias("total_value"),
         )
-        .where(F.col("month_end").isin([date_literal(day) for day in month_ends]))
+        .where(is_one_of("month_end", month_ends))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakeline.operators.calendar import join_per_date, on_open_days, place_in_calendar
 from stakeline.operators.closes import close_span, daily_closes, quoted_rows, symbol_history
 from stakeline.operators.joins import join_lookup
-from stakeline.operators.quotes import read_quotes, symbol_closes
+from stakeline.operators.quotes import latest_closes, read_quotes, with_symbol
 from stakeline.operators.tickers import apply_renames
 from stakeline.workspace import materialize
 
@@ -66,8 +66,8 @@ def reconcile(
         .agg(F.max("price").alias("stored_price"))
     )
     stored_dates = prices.select(F.col("price_date").alias("request_date")).distinct()
-    answers = read_quotes(join_per_date(responses, stored_dates, "request_date", "left_semi"))
-    source = symbol_closes(answers, changes).select(
+    relevant = join_per_date(responses, stored_dates, "request_date", "left_semi")
+    source = latest_closes(read_quotes(with_symbol(relevant, changes)), by="symbol").select(
         "symbol", "price_date", F.col("price").alias("source_price")
     )
     finding = (

@@ -68,9 +68,12 @@ def latest_closes(quotes: DataFrame, by: str = "ticker") -> DataFrame:
     return latest.withColumn("price", to_cents("close")).drop("close")
 
 
-def symbol_closes(quotes: DataFrame, changes: DataFrame) -> DataFrame:
-    """``latest_closes`` by symbol, so that a renamed ticker's past joins its new name."""
-    return latest_closes(apply_renames(quotes, changes, "ticker", "request_date"), by="symbol")
+def with_symbol(responses: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the ``symbol`` that a response is about, so a renamed ticker's past joins its new name.
+
+    The lookup may read its input twice, so it belongs before parsing or after materializing.
+    """
+    return apply_renames(responses, changes, "ticker", "request_date")
 
 
 def request_prices(quotes: DataFrame) -> DataFrame:

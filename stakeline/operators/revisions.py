@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from stakeline.functions.dates import epoch_seconds
 from stakeline.functions.money import percent_change, to_cents
 from stakeline.operators.calendar import Span
-from stakeline.operators.quotes import FETCH_ORDER, REQUEST, is_usable, read_quotes
+from stakeline.operators.quotes import FETCH_ORDER, REQUEST, is_usable, read_quotes, with_symbol
 from stakeline.operators.ranges import quantile_cuts, range_edges, with_range
 from stakeline.operators.ranking import rank_descending
 from stakeline.operators.skew import hot_key_shards
-from stakeline.operators.tickers import apply_renames
 from stakeline.workspace import materialize
 
 _SLICE = (*REQUEST, "slice")
@@ -99,7 +98,7 @@ def compare_revisions(responses: DataFrame, changes: DataFrame, span: Span) -> D
     Only symbols with a close on both dates take part.
     """
     start, end = span.literals()
-    quotes = read_quotes(responses.where(F.col("request_date").isin(start, end))).where(is_usable())
+    relevant = with_symbol(responses.where(F.col("request_date").isin(start, end)), changes)
 
     def reading(name: str, pick: Callable[[str, Column], Column]) -> Column:
         start_price, end_price = (
@@ -110,7 +109,8 @@ def compare_revisions(responses: DataFrame, changes: DataFrame, span: Span) -> D
         return F.struct(F.lit(name).alias("answers"), change.alias("change"))
 
     readings = (
-        apply_renames(quotes, changes, "ticker", "request_date")
+        read_quotes(relevant)
+        .where(is_usable())
         .groupBy("symbol")
         .agg(F.array(reading("first", F.min_by), reading("latest", F.max_by)).alias("readings"))
         .select("symbol", F.inline("readings"))

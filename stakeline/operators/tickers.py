@@ -18,21 +18,29 @@ def apply_renames(
     With ``as_of``, only rows dated before the change follow it: from that day on, the old ticker
     may belong to another company.
     """
-    renames = changes.select(
-        F.col("old_symbol").alias(ticker),
-        F.col("symbol").alias("_new_symbol"),
-        F.col("changed_on").alias("_changed_on"),
-    )
-    renamed = F.col("_new_symbol")
-    if as_of:
-        renamed = F.when(F.col(as_of) < F.col("_changed_on"), renamed)
     return (
-        join_lookup(rows, renames, [ticker], "left")
-        .withColumn("symbol", F.coalesce(renamed, ticker))
+        with_change(rows, changes, ticker)
+        .withColumn("symbol", renamed_symbol(ticker, as_of))
         .select(*dict.fromkeys([*rows.columns, "symbol"]))
     )
 
 
+def with_change(rows: DataFrame, changes: DataFrame, ticker: str) -> DataFrame:
+    """Add what the ``ticker`` column was ``renamed_to`` and ``renamed_on`` which day, if ever."""
+    renames = changes.select(
+        F.col("old_symbol").alias(ticker),
+        F.col("symbol").alias("renamed_to"),
+        F.col("changed_on").alias("renamed_on"),
+    )
+    return join_lookup(rows, renames, [ticker], "left")
+
+
+def renamed_symbol(ticker: str, as_of: str | None = None) -> Column:
+    """The symbol that ``apply_renames`` gives to a row of ``with_change``."""
+    applies = F.col(as_of) < F.col("renamed_on") if as_of else F.col("renamed_on").isNotNull()
+    return F.when(applies, F.col("renamed_to")).otherwise(F.col(ticker))
+
+
 def ticker_periods(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Each distinct ``symbol`` of ``rows``, once for every ``ticker`` that it has traded under.
 

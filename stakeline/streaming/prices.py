@@ -15,6 +15,7 @@ from stakeline.operators.updates import UPDATE_ORDER
 from stakeline.schemas import CLOSES, PRICE_UPDATES, PRICES, schema_of
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import read_if_written, replace_table
+from stakeline.streaming.copies import first_deliveries
 from stakeline.streaming.job import CarriedTable, StreamJob
 from stakeline.workspace import materialize
 
@@ -53,7 +54,7 @@ class DuplicateAlerts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropDuplicates(["update_id"])
+            first_deliveries(stream, "update_id")
             .groupBy("batch_no", "price_date", "company_name")
             .agg(
                 F.count("*").alias("updates"),

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.functions.dates import is_one_of, month_start
 from stakeline.operators.calendar import distinct_dates
 from stakeline.operators.feed import as_attempts, match_retries
-from stakeline.operators.quotes import FETCH_ORDER, compact_quotes, is_usable, symbol_closes
+from stakeline.operators.quotes import (
+    FETCH_ORDER,
+    compact_quotes,
+    is_usable,
+    latest_closes,
+    with_symbol,
+)
 from stakeline.schemas import BAR_RESPONSES, schema_of
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import read_if_written, replace_table
+from stakeline.streaming.copies import first_deliveries
 from stakeline.streaming.job import StreamJob
 from stakeline.workspace import materialize
 
@@ -27,6 +35,7 @@ ATTEMPTS = schema_of(
     fetched_at="timestamp_ntz",
     throttled="boolean",
     usable="boolean",
+    month_start="date",
 )
 RETRIES = schema_of(
     response_id="long", ticker="string", request_date="date", retry_id="long", recovered="boolean"
@@ -53,7 +62,7 @@ class CloseIngest(StreamJob):
         quotes = materialize(batch)
         unusable = quotes.where(~is_usable()).drop("close")
         replace_table(unusable, f"{self.folder}/rejects/batch={batch_id}")
-        closes = materialize(symbol_closes(quotes, self.ticker_changes))
+        closes = materialize(latest_closes(with_symbol(quotes, self.ticker_changes), by="symbol"))
         self.table.upsert(closes, ["symbol"], FETCH_ORDER)
 
     def result(self) -> DataFrame:
@@ -68,10 +77,9 @@ class FetchHealth(StreamJob):
     output_mode = "complete"
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        attempts = as_attempts(stream).select("response_id", "fetched_at", "throttled", "usable")
         return (
-            as_attempts(stream)
-            .select("response_id", "fetched_at", "throttled", "usable")
-            .dropDuplicates(["response_id"])
+            first_deliveries(attempts, "response_id")
             .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"))
             .agg(
                 F.count("*").alias("responses"),
@@ -90,26 +98,28 @@ class FetchHealth(StreamJob):
 class RetryMatching(StreamJob):
     """Keeps a table of throttled requests with their retries.
 
-    Either one may arrive first, by any margin. Attempts are therefore logged by requested date,
-    and each batch matches again just the dates that it adds to. Matching ignores repeated
-    attempts, so a batch that is logged twice does no harm.
+    Either one may arrive first, by any margin. Attempts are therefore logged, and each batch
+    matches again just the requested dates that it adds to. Matching ignores repeated attempts, so
+    a batch that is logged twice does no harm. The log has a folder per month, since the few late
+    rows of each batch would otherwise leave a tiny file in many dates.
     """
 
     input_schema = BAR_RESPONSES
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.attempts = DatedTable(spark, f"{folder}/attempts", ATTEMPTS, "request_date")
+        self.attempts = DatedTable(spark, f"{folder}/attempts", ATTEMPTS, "month_start")
         self.retries = DatedTable(spark, f"{folder}/retries", RETRIES, "request_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return as_attempts(stream)
+        return as_attempts(stream).withColumn("month_start", month_start("request_date"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
         self.attempts.append(arrived)
-        touched = self.attempts.read(distinct_dates(arrived, "request_date"))
-        self.retries.replace_dates(match_retries(touched))
+        dates = distinct_dates(arrived, "request_date")
+        logged = self.attempts.read(day.replace(day=1) for day in dates)
+        self.retries.replace_dates(match_retries(logged.where(is_one_of("request_date", dates))))
 
     def result(self) -> DataFrame:
         return self.retries.read()

@@ -15,6 +15,7 @@ from stakeline.operators.revisions import close_versions
 from stakeline.operators.skew import hot_key_shards
 from stakeline.schemas import BAR_RESPONSES, INSTRUMENTS, MARKET_DAYS, TICKER_CHANGES
 from stakeline.session import session_settings
+from stakeline.streaming.copies import drop_nearby_copies
 from tests.support import NOON, assert_same_rows, day, largest_task_share, response
 
 
@@ -75,6 +76,12 @@ def test_the_broadcast_limit_counts_bytes_rather_than_rows(spark, frame):
         assert not fits_broadcast(frame([("long" * 300,)], "name string"))
 
 
+def test_copies_of_one_row_are_thinned_out_before_any_shuffle(facts):
+    thinned = drop_nearby_copies(facts.select("key"), "key")
+    assert thinned.where("key = 7").count() == 16
+    assert_same_rows(thinned.distinct(), facts.select("key").distinct().collect())
+
+
 def test_one_symbol_under_many_names_is_priced_in_many_tasks(as_at_scale, frame):
     names = [(f"Fund {number}", "HOT", 1.0) for number in range(400)]
     instruments = frame(names, "company_name string, symbol string, initial_investment double")
