@@ -11,6 +11,7 @@ from stakeline.session import parallelism
 
 # Ranges reach tasks by hash, so several per task even out the collisions.
 _RANGES_PER_TASK = 4
+_FEWEST_RANGES = 128
 
 # The quantile sketch grows with the number of ranges; this keeps it to about a megabyte.
 _MOST_RANGES = 8_192
@@ -18,7 +19,8 @@ _MOST_RANGES = 8_192
 
 def quantile_cuts(frame: DataFrame, value: Column) -> list[float]:
     """Ascending cuts with about equally many rows between them; a frequent value repeats."""
-    ranges = min(_RANGES_PER_TASK * parallelism(frame.sparkSession), _MOST_RANGES)
+    wanted = _RANGES_PER_TASK * parallelism(frame.sparkSession)
+    ranges = min(max(wanted, _FEWEST_RANGES), _MOST_RANGES)
     levels = [step / ranges for step in range(1, ranges)]
     error = min(0.001, 0.5 / ranges)
     return frame.select(_comparable(value).alias("value")).approxQuantile("value", levels, error)

@@ -16,6 +16,9 @@ from stakeline.operators.ranges import quantile_cuts, range_edges, with_range
 from stakeline.session import parallelism
 from stakeline.workspace import materialize
 
+# A cell is a part of a group that one task can order. The number leads because it sorts fastest.
+_CELL = ("_range", "_shard", "_group")
+
 
 def rank_descending(frame: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``rank`` by descending ``value`` in each group, and the group's size as ``peers``.
@@ -29,45 +32,66 @@ def rank_descending(frame: DataFrame, value: str, within: Sequence[str] = ()) ->
 
 def total_descending(frame: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``total_above``, the sum of the group's greater values, and its ``total`` of all."""
-    rows_before = _down_the_cell(value).rowsBetween(Window.unboundedPreceding, -1)
-    cells = _weighed_cells(frame, value, within, weight=F.col(value)).withColumns(
-        {
-            "_before": F.coalesce(F.sum(value).over(rows_before), F.lit(0)),
-            "_ties": F.col(value).eqNullSafe(F.lag(value).over(_down_the_cell(value))),
-        }
-    )
+    cell = _down_the_cell(value)
+    before = F.sum(value).over(cell.rowsBetween(Window.unboundedPreceding, -1))
     # Tied rows all take the sum that stood before the first of them.
-    before_ties = F.last(F.when(~F.col("_ties"), F.col("_before")), ignorenulls=True)
-    above = F.col("_ranges_above") + F.coalesce(before_ties.over(_down_the_cell(value)), F.lit(0))
-    return cells.select(
+    is_new_value = ~F.col(value).eqNullSafe(F.lag(value).over(cell))
+    before_ties = F.last(F.when(is_new_value, before), ignorenulls=True).over(cell)
+    above = F.col("_ranges_above") + F.coalesce(before_ties, F.lit(0))
+    return _weighed_cells(frame, value, within, weight=F.col(value)).select(
         *frame.columns, above.alias("total_above"), F.col("_group_total").alias("total")
     )
 
 
+def top_ranked(frame: DataFrame, value: str, within: Sequence[str], places: int) -> DataFrame:
+    """The rows whose ``rank`` by descending ``value`` in their group is at most ``places``.
+
+    Only a row that places in its own partition can place overall. The values that win among
+    those contenders are then looked up again, which finds every tied row where it lies.
+    """
+
+    def best_first(*split: str) -> WindowSpec:
+        return Window.partitionBy(*within, *split).orderBy(F.desc(value))
+
+    def placing(rows: DataFrame, place: Column) -> DataFrame:
+        # Spark applies such a limit before the shuffle too.
+        return rows.withColumn("_place", place).where(F.col("_place") <= places)
+
+    by_origin = frame.withColumn("_origin", F.spark_partition_id())
+    contenders = materialize(
+        placing(by_origin, F.rank().over(best_first("_origin"))).select(frame.columns)
+    )
+    # Structs match on null fields, which plain join keys do not.
+    entry = F.struct(*within, value).alias("_entry")
+    winning = placing(contenders, F.row_number().over(best_first())).groupBy(entry)
+    ranks = materialize(winning.agg(F.min("_place").alias("rank")))
+    return join_lookup(contenders.select("*", entry), ranks, ["_entry"]).drop("_entry")
+
+
 def _down_the_cell(value: str) -> WindowSpec:
-    return Window.partitionBy("_cell").orderBy(F.desc(value))
+    return Window.partitionBy(*_CELL).orderBy(F.desc(value))
 
 
 def _weighed_cells(
     frame: DataFrame, value: str, within: Sequence[str], weight: Column
 ) -> DataFrame:
-    """Add each row's ``_cell``, and the ``weight`` of the ranges above it and of its group."""
+    """Add each row's cell, and the ``weight`` of the ranges above it and of its whole group."""
     cells = _with_cell(materialize(frame), value, within)
     # These windows see one row per cell, which is a few per task of the cluster.
-    group = Window.partitionBy(*[f"_cell.{name}" for name in within])
-    above = group.orderBy(F.desc("_cell._range")).rangeBetween(Window.unboundedPreceding, -1)
-    weights = cells.groupBy("_cell").agg(F.sum(weight).alias("weight"))
+    group = Window.partitionBy("_group")
+    above = group.orderBy(F.desc("_range")).rangeBetween(Window.unboundedPreceding, -1)
+    weights = cells.groupBy(*_CELL).agg(F.sum(weight).alias("_weight"))
     offsets = weights.select(
-        "_cell",
-        F.coalesce(F.sum("weight").over(above), F.lit(0)).alias("_ranges_above"),
-        F.sum("weight").over(group).alias("_group_total"),
+        *_CELL,
+        F.coalesce(F.sum("_weight").over(above), F.lit(0)).alias("_ranges_above"),
+        F.sum("_weight").over(group).alias("_group_total"),
     )
     # An inner join would let Spark broadcast the rows to the one task that holds the offsets.
-    return cells.join(offsets, "_cell", "left")
+    return cells.join(offsets, list(_CELL), "left")
 
 
 def _with_cell(frame: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
-    """Add ``_cell``, a share of a group that is small enough for one task.
+    """Add the columns that name each row's cell.
 
     Null and every frequent value get a range to themselves. As all rows of such a range tie, it
     can be split at will, and is split by the fixed partitions of the materialized frame.
@@ -78,20 +102,4 @@ def _with_cell(frame: DataFrame, value: str, within: Sequence[str]) -> DataFrame
     shards = [parallelism(frame.sparkSession), *[frequent.get(edge, 1) for edge in edges]]
     shard = F.spark_partition_id() % F.expr(f"array({', '.join(map(str, shards))})[_range + 1]")
     ranged = with_range(frame, F.col(value), edges, "_range")
-    return ranged.withColumn("_cell", F.struct(*within, "_range", shard.alias("_shard")))
-
-
-def top_ranked(frame: DataFrame, value: str, within: Sequence[str], places: int) -> DataFrame:
-    """The rows whose ``rank`` by descending ``value`` in their group is at most ``places``.
-
-    Each task offers only its best few values per group. The values that win are then looked
-    up again, which finds every tied row where it lies.
-    """
-    rows = materialize(frame)
-    best_first = Window.partitionBy(*within).orderBy(F.desc(value))
-    placed = rows.select(*within, value, F.row_number().over(best_first).alias("_place"))
-    # Structs match on null fields, which plain join keys do not.
-    entry = F.struct(*within, value).alias("_entry")
-    winning = placed.where(F.col("_place") <= places).groupBy(entry)
-    ranks = materialize(winning.agg(F.min("_place").alias("rank")))
-    return join_lookup(rows.select("*", entry), ranks, ["_entry"]).drop("_entry")
+    return ranged.withColumns({"_shard": shard, "_group": F.struct(*within)})

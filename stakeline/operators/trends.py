@@ -1,6 +1,8 @@
 """What one symbol's history shows: its best and worst stretch, its trend and its risk."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakeline.functions.dates import DAYS_PER_YEAR
@@ -61,16 +63,27 @@ def max_drawdowns(prices: DataFrame) -> DataFrame:
 
 
 def average_crossovers(prices: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
-    """The closes at which the ``short`` moving average passes the ``long`` one."""
-    averages = daily_closes(prices).select(
+    """The closes at which the ``short`` moving average passes the ``long`` one.
+
+    Spark adds a sliding window up anew for each row. Both averages are therefore put together
+    from sums over one shorter window, which unlike running totals loses no precision.
+    """
+    history, block = symbol_history(), math.gcd(short, long)
+
+    def average(closes: int) -> Column:
+        blocks = [F.lag("block", back).over(history) for back in range(block, closes, block)]
+        return sum(blocks, F.col("block")) / closes
+
+    summed = daily_closes(prices).withColumn("block", F.sum("price").over(_last(block)))
+    averages = summed.select(
         "symbol",
         "price_date",
-        F.avg("price").over(_last(short)).alias("short_average"),
-        F.avg("price").over(_last(long)).alias("long_average"),
-        F.row_number().over(symbol_history()).alias("close_no"),
+        average(short).alias("short_average"),
+        average(long).alias("long_average"),
+        F.row_number().over(history).alias("close_no"),
     )
     is_above = F.col("short_average") - F.col("long_average") > _LEVEL_TOLERANCE
-    crossed = is_above != F.lag(is_above).over(symbol_history())
+    crossed = is_above != F.lag(is_above).over(history)
     return (
         averages.where(F.col("close_no") >= long)
         .withColumn("direction", F.when(crossed, F.when(is_above, "up").otherwise("down")))

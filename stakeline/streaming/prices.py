@@ -13,8 +13,9 @@ from stakeline.operators.periods import compare_closes
 from stakeline.operators.portfolios import bought_lots, fill_orders
 from stakeline.operators.updates import UPDATE_ORDER
 from stakeline.schemas import CLOSES, PRICE_UPDATES, PRICES, schema_of
+from stakeline.sources import files
 from stakeline.sources.dated_table import DatedTable
-from stakeline.sources.tables import read_if_written, replace_table
+from stakeline.sources.tables import read_if_written, read_records, replace_table
 from stakeline.streaming.copies import first_deliveries
 from stakeline.streaming.job import CarriedTable, StreamJob
 from stakeline.workspace import materialize
@@ -127,9 +128,18 @@ class PortfolioValues(StreamJob):
         newest = self.newest.save(
             latest_per_key(seen, ["symbol"], ["price_date", *UPDATE_ORDER]), batch_id
         )
+        replace_table(self._values_at(newest), f"{self.folder}/values")
+
+    def result(self) -> DataFrame:
+        """The published values, or those at the last closes until the first update arrives."""
+        if not files.exists(self.spark, f"{self.folder}/values"):
+            return self._values_at(self.newest.before(batch_id=0))
+        return read_records(self.spark, f"{self.folder}/values", VALUES)
+
+    def _values_at(self, newest: DataFrame) -> DataFrame:
         is_current = F.col("price_date") >= F.col("last_date")
         price = F.when(is_current, F.col("price")).otherwise(F.col("last_price"))
-        values = (
+        return (
             join_lookup(self.lots, newest.select(CLOSES.names), ["symbol"], "left")
             .groupBy("portfolio_id")
             .agg(
@@ -137,7 +147,3 @@ class PortfolioValues(StreamJob):
                 F.sum(F.col("shares") * price).alias("current_total"),
             )
         )
-        replace_table(values, f"{self.folder}/values")
-
-    def result(self) -> DataFrame:
-        return read_if_written(self.spark, f"{self.folder}/values", VALUES)

@@ -5,11 +5,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stakeline.plans import streams_sql
-from stakeline.schemas import BAR_RESPONSES, TICKER_CHANGES
+from stakeline.schemas import BAR_RESPONSES, HOLDINGS, PRICE_UPDATES, TICKER_CHANGES
 from stakeline.sources.tables import read_table
 from stakeline.streaming.prices import DuplicateAlerts, PortfolioValues, RunningComparison
 from stakeline.streaming.quotes import CloseIngest, FetchHealth, RetryMatching
+from stakeline.streaming.replay import replay
 from tests.support import (
+    NOON,
     assert_matches_sql,
     changed_dates,
     day,
@@ -72,6 +74,16 @@ def test_the_comparison_is_published_after_each_batch_as_both_ends_move(spark, f
         assert rows_of(job.result(), "change_percentage") == [(change,)]
 
 
+def test_portfolios_stand_at_the_last_closes_until_an_update_arrives(spark, frame, tmp_path):
+    holdings = frame([(1, 7, "A", 100.0, day(1))], HOLDINGS)
+    prices = frame([price("A", day(1), 1.0), price("A", day(2), 2.0)])
+    job = PortfolioValues(spark, str(tmp_path / "job"), holdings, prices)
+
+    assert rows_of(replay(frame([], PRICE_UPDATES), F.col("update_id"), job)) == [(7, 100.0, 200.0)]
+    update = frame([(1, 1, NOON, *price("A", day(2), 5.0))], PRICE_UPDATES)
+    assert rows_of(replay(update, F.col("update_id"), job)) == [(7, 100.0, 500.0)]
+
+
 def test_a_late_or_unusable_response_replaces_no_close(spark, frame, tmp_path):
     job = CloseIngest(spark, str(tmp_path / "job"), frame([], TICKER_CHANGES))
     inbox = str(tmp_path / "inbox")
