@@ -1,92 +1,118 @@
-"""Share-price ingestion, upkeep and investment comparison on Apache Spark."""
+"""The command line: the daily job, upkeep of its table, streams and ready-made queries."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+import stakeline
+from stakeline import schemas
 from stakeline.errors import DataQualityError
 from stakeline.functions.money import DEFAULT_STAKE
-from stakeline.jobs.daily_run import REPORT, run_daily
+from stakeline.jobs import daily_run, ingest, maintenance
 from stakeline.plans.catalog import all_plans
-from stakeline.schemas import BAR_RESPONSES, TICKER_CHANGES
 from stakeline.session import build_session
 from stakeline.sources import files
-from stakeline.sources.tables import known_changes, read_records
+from stakeline.sources.csv_files import read_instrument_list
+from stakeline.sources.dated_table import DatedTable
+from stakeline.sources.tables import known_changes, read_records, read_table
+from stakeline.streaming.prices import DuplicateAlerts, PortfolioValues, RunningComparison
+from stakeline.streaming.quotes import CloseIngest, FetchHealth, RetryMatching
 
 logger = logging.getLogger("stakeline")
 
+# Each streaming job with the tables that it needs besides its stream.
+_STREAMS = {
+    "closes": (CloseIngest, ["ticker_changes"]),
+    "health": (FetchHealth, []),
+    "retries": (RetryMatching, []),
+    "alerts": (DuplicateAlerts, []),
+    "comparison": (RunningComparison, []),
+    "portfolios": (PortfolioValues, ["holdings", "daily_prices"]),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command; the exit status is 1 if the data broke a rule that was to be enforced."""
+    """Run one command; the exit status is 1 if an input is missing or breaks an enforced rule."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         options.command(options)
-    except DataQualityError as error:
+    except (DataQualityError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stakeline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    run = commands.add_parser("run", help="update the price table, then compare and report")
-    run.set_defaults(command=_run)
-    run.add_argument("--instruments", required=True, help="CSV of company_name and symbol")
-    run.add_argument("--responses", required=True, help="the quote service's landed responses")
-    run.add_argument("--ticker-changes", help="renamed tickers; default: two well-known renames")
-    run.add_argument(
-        "--format",
-        choices=("parquet", "json"),
-        default="parquet",
-        help="of the responses and ticker changes; default: %(default)s",
-    )
-    run.add_argument("--output", required=True, help="the job's folder, the same on every run")
-    run.add_argument("--run-day", type=date.fromisoformat, help="yyyy-mm-dd; default: today")
-    run.add_argument(
-        "--stake", type=float, default=DEFAULT_STAKE, help="per instrument; default: %(default)s"
-    )
-    run.add_argument("--strict", action="store_true", help="fail on a missing close or a duplicate")
-    run.add_argument(
-        "--quick-check", action="store_true", help="check only the compared dates for duplicates"
-    )
-
-    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=all_plans(), metavar="NAME", help="one that 'list' shows")
-    query.add_argument("--data", required=True, help="the folder with the input tables")
-    query.add_argument("--output", help="a new folder for the result; default: show its first rows")
-
-    commands.add_parser("list", help="show the ready-made queries").set_defaults(command=_list)
-    return parser
-
-
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session()
-    if options.ticker_changes:
-        changes = read_records(spark, options.ticker_changes, TICKER_CHANGES, options.format)
-    else:
-        changes = known_changes(spark)
-    result = run_daily(
+    """Bring the price table up to date, then check, compare and report."""
+    result = daily_run.run_daily(
         options.instruments,
-        changes,
-        read_records(spark, options.responses, BAR_RESPONSES, options.format),
-        options.run_day or date.today(),
+        _ticker_changes(options),
+        _read(options, options.responses, schemas.BAR_RESPONSES),
+        options.run_day,
         options.output,
         stake=options.stake,
         strict=options.strict,
         check_all_dates=not options.quick_check,
     )
     result.comparison.orderBy("rank", "symbol").show()
-    print(files.read_text(spark, f"{options.output}/{REPORT}"), end="")
+    print(files.read_text(build_session(), f"{options.output}/{daily_run.REPORT}"), end="")
+
+
+def _catch_up(options: argparse.Namespace) -> None:
+    """Load every trading day that the price table has missed."""
+    table = _price_table(options)
+    feed = ingest.QuoteFeed(
+        read_instrument_list(table.spark, options.instruments),
+        _ticker_changes(options),
+        _read(options, options.responses, schemas.BAR_RESPONSES),
+        options.stake,
+    )
+    market_days = _read(options, options.market_days, schemas.MARKET_DAYS)
+    yesterday = options.run_day - timedelta(days=1)
+    quarantine = f"{options.output}/{daily_run.QUARANTINE}"
+    tried = ingest.catch_up(feed, market_days, yesterday, table, quarantine)
+    logger.info("dates missed: %d", len(tried))
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Apply batches of new and corrected prices to the price table."""
+    table, updates = _price_table(options), _read(options, options.updates, schemas.PRICE_UPDATES)
+    if options.replace_dates:
+        maintenance.replace_by_batches(table, updates)
+    else:
+        maintenance.merge_updates(table, updates, f"{options.output}/rejected_updates")
+
+
+def _dedup(options: argparse.Namespace) -> None:
+    """Undo doubled loads in the price table."""
+    maintenance.remove_duplicates(_price_table(options))
+
+
+def _restate(options: argparse.Namespace) -> None:
+    """Move the price table's rows from an old ticker to its new symbol."""
+    maintenance.restate_symbols(_price_table(options), _ticker_changes(options))
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job on the Parquet files that arrive in a folder."""
+    spark = build_session()
+    job_type, tables = _STREAMS[options.job]
+    job = job_type(spark, options.output, *[read_table(spark, options.data, t) for t in tables])
+    if options.every:
+        job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
+    else:
+        job.drain(options.inbox)
 
 
 def _query(options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables."""
     result = all_plans()[options.name](build_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -95,5 +121,77 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
+    """Show the ready-made queries."""
     for name, plan in all_plans().items():
         print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _read(options: argparse.Namespace, path: str, schema: StructType) -> DataFrame:
+    return read_records(build_session(), path, schema, options.format)
+
+
+def _ticker_changes(options: argparse.Namespace) -> DataFrame:
+    if options.ticker_changes:
+        return _read(options, options.ticker_changes, schemas.TICKER_CHANGES)
+    return known_changes(build_session())
+
+
+def _price_table(options: argparse.Namespace) -> DatedTable:
+    table = DatedTable(build_session(), f"{options.output}/{daily_run.PRICE_TABLE}")
+    if not table.exists():
+        raise FileNotFoundError(f"there is no price table at {table.path}; 'run' creates one")
+    return table
+
+
+def _parser() -> argparse.ArgumentParser:
+    folder, formats, renames, feed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    folder.add_argument("--output", required=True, help="the job's folder, the same on every run")
+    formats.add_argument(
+        "--format", choices=("parquet", "json"), default="parquet", help="of all inputs but CSV"
+    )
+    renames.add_argument("--ticker-changes", help="renamed tickers; default: two well-known ones")
+    feed.add_argument("--instruments", required=True, help="CSV of company_name and symbol")
+    feed.add_argument("--responses", required=True, help="the quote service's landed responses")
+    feed.add_argument("--run-day", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd")
+    feed.add_argument("--stake", type=float, default=DEFAULT_STAKE, help="default: %(default)s")
+
+    parser = argparse.ArgumentParser(prog="stakeline", description=stakeline.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(
+        name: str, action: Callable[[argparse.Namespace], None], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(action)
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+        added.set_defaults(command=action)
+        return added
+
+    run = command("run", _run, feed, renames, formats, folder)
+    run.add_argument("--strict", action="store_true", help="fail on a missing close or a duplicate")
+    run.add_argument("--quick-check", action="store_true", help="check only the compared dates")
+
+    catch_up = command("catch-up", _catch_up, feed, renames, formats, folder)
+    catch_up.add_argument("--market-days", required=True, help="the exchange's calendar")
+
+    update = command("update", _update, formats, folder)
+    update.add_argument("--updates", required=True, help="the batches")
+    update.add_argument(
+        "--replace-dates", action="store_true", help="replace whole dates instead of merging"
+    )
+
+    command("dedup", _dedup, folder)
+    command("restate", _restate, renames, formats, folder)
+
+    stream = command("stream", _stream, folder)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder that files arrive in")
+    stream.add_argument("--data", default=".", help="the folder with any further input tables")
+    stream.add_argument("--every", help="such as '5 minutes'; default: stop once caught up")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=all_plans(), metavar="NAME", help="one that 'list' shows")
+    query.add_argument("--data", required=True, help="the folder with the input tables")
+    query.add_argument("--output", help="a new folder for the result; default: show its first rows")
+
+    command("list", _list)
+    return parser

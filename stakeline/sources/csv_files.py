@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stakeline.functions.text import is_csv_record
+from stakeline.schemas import INSTRUMENTS
 from stakeline.sources.files import listing_in_one_wave
 
 _QUOTING = {"quote": '"', "escape": '"'}
@@ -26,15 +27,19 @@ def _table_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_TABLE_DIALECT, multiLine="true")
 
 
-def read_csv_text(
-    spark: SparkSession, path: str, columns: Sequence[str], keep_empty_text: bool = False
-) -> DataFrame:
-    """Read a CSV file or folder with a header, every value as untrimmed text.
+def read_instrument_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a list with a header, values unchanged: a quoted empty field is text and not null.
 
-    Empty fields are null, unless they are quoted and ``keep_empty_text`` is set.
+    A header that names other columns, or these in another order, fails the job.
     """
-    reader = _table_reader(spark).schema(StructType([_text_field(name) for name in columns]))
-    return reader.option("nullValue", _NEVER if keep_empty_text else "").csv(path)
+    reader = _table_reader(spark).schema(INSTRUMENTS)
+    return reader.options(nullValue=_NEVER, enforceSchema=False).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read CSV with a header, every value as untrimmed text and empty fields as null."""
+    schema = StructType([_text_field(name) for name in columns])
+    return _table_reader(spark).schema(schema).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str]) -> DataFrame:

@@ -6,41 +6,79 @@ from pyspark.errors import AnalysisException
 
 from stakeline.cli import main
 from stakeline.plans.catalog import all_plans
-from stakeline.schemas import BAR_RESPONSES
-from tests.support import response
+from stakeline.schemas import BAR_RESPONSES, MARKET_DAYS, PRICE_UPDATES
+from stakeline.sources.dated_table import DatedTable
+from tests.support import NOON, day, price, response, rows_of
+
+START, END = date(2022, 2, 8), date(2024, 2, 7)
+
+
+def write_json_lines(path, rows, schema):
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    lines = [json.dumps(record, default=lambda value: value.isoformat()) for record in records]
+    path.write_text("\n".join(lines))
+    return path
 
 
 @pytest.fixture
-def run_arguments(spark, tmp_path):
+def feed_options(spark, tmp_path):
     # Names and closes are made up for the test.
     (tmp_path / "list.csv").write_text("company_name,symbol\nSocial Co.,FB\nUnquoted,NONE\n")
-    responses = [response(1, "FB", date(2022, 2, 8), 4), response(2, "META", date(2024, 2, 7), 6)]
-    records = [dict(zip(BAR_RESPONSES.names, row, strict=True)) for row in responses]
-    lines = [json.dumps(record, default=lambda value: value.isoformat()) for record in records]
-    (tmp_path / "responses.json").write_text("\n".join(lines))
+    responses = [response(1, "FB", START, 4), response(2, "META", END, 6)]
     return [
-        "run",
         f"--instruments={tmp_path}/list.csv",
-        f"--responses={tmp_path}/responses.json",
+        f"--responses={write_json_lines(tmp_path / 'responses.json', responses, BAR_RESPONSES)}",
         "--format=json",
         f"--output={tmp_path}/output",
         "--run-day=2024-02-08",
     ]
 
 
-def test_a_run_shows_the_comparison_and_the_report(run_arguments, capsys):
-    assert main([*run_arguments, "--stake=100"]) == 0
+def test_a_run_shows_the_comparison_and_the_report(feed_options, capsys):
+    assert main(["run", *feed_options, "--stake=100"]) == 0
     shown = capsys.readouterr().out
     assert "change_percentage" in shown
     assert "Greatest relative increase:  Social Co. (META)" in shown
     assert "Current total investment (growth):  150.0" in shown
 
 
-def test_a_broken_rule_gives_a_message_and_a_failing_status(run_arguments, caplog):
-    assert main([*run_arguments, "--strict"]) == 1
+def test_a_broken_rule_gives_a_message_and_a_failing_status(feed_options, caplog):
+    assert main(["run", *feed_options, "--strict"]) == 1
     assert "2 closes are missing" in caplog.text
 
 
+def test_upkeep_commands_change_the_jobs_own_table(spark, frame, feed_options, tmp_path):
+    output = f"--output={tmp_path}/output"
+    table = DatedTable(spark, f"{tmp_path}/output/prices")
+    table.append(frame([price("FB", START, 4.0)] * 2))
+    calendar = write_json_lines(tmp_path / "days.json", [(END, True)], MARKET_DAYS)
+    batch = [(1, 1, NOON, *price("NEW", END, 9.0))]
+    updates = write_json_lines(tmp_path / "updates.json", batch, PRICE_UPDATES)
+    update = ["update", output, f"--updates={updates}", "--format=json"]
+
+    assert main(["dedup", output]) == 0
+    assert main(["restate", output]) == 0
+    assert main(["catch-up", *feed_options, f"--market-days={calendar}"]) == 0
+    assert main(update) == 0
+    assert rows_of(table.read(), "symbol", "price") == [("META", 4), ("META", 6), ("NEW", 9)]
+
+    assert main([*update, "--replace-dates"]) == 0
+    assert rows_of(table.read(), "symbol", "price") == [("META", 4), ("NEW", 9)]
+
+
+def test_upkeep_of_a_mistyped_folder_fails(spark, tmp_path, caplog):
+    assert main(["dedup", f"--output={tmp_path}"]) == 1
+    assert "no price table" in caplog.text
+
+
+def test_a_stream_processes_its_inbox_and_stops(spark, frame, tmp_path):
+    frame([price("A", day(1), 2.0), price("A", day(2), 3.0)]).write.parquet(f"{tmp_path}/inbox/1")
+    folders = [f"--inbox={tmp_path}/inbox", f"--output={tmp_path}/job"]
+    assert main(["stream", "comparison", *folders]) == 0
+    published = spark.read.parquet(f"{tmp_path}/job/comparison")
+    assert rows_of(published, "symbol", "change_percentage") == [("A", 50.0)]
+
+
 def test_a_query_writes_to_a_new_folder_only(spark, data_dirs, tmp_path):
     arguments = ["query", "table_preview", "--data", data_dirs["odd"], f"--output={tmp_path}/out"]
     assert main(arguments) == 0

@@ -1,10 +1,11 @@
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from stakeline.jobs import csv_store, deliveries
 from stakeline.plans.upkeep import csv_store_refresh
 from stakeline.plans.upkeep_sql import CSV_STORE_ROWS
 from stakeline.schemas import INSTRUMENTS, PRICE_UPDATES, TICKER_CHANGES
-from stakeline.sources.csv_files import read_csv_text, write_csv
+from stakeline.sources.csv_files import read_instrument_list, write_csv
 from stakeline.sources.dated_table import DatedTable
 from tests.odd_tables import COMPANIES
 from tests.support import assert_matches_sql, assert_same_rows, day, rows_of
@@ -20,8 +21,15 @@ def deliver(folder, **contents):
 def test_an_instrument_list_comes_back_from_csv_unchanged(spark, frame, tmp_path):
     folder = str(tmp_path / "list")
     write_csv(frame(COMPANIES, INSTRUMENTS), folder)
-    read_back = read_csv_text(spark, folder, INSTRUMENTS.names, keep_empty_text=True)
-    assert_same_rows(read_back, COMPANIES)
+    assert_same_rows(read_instrument_list(spark, folder), COMPANIES)
+
+
+def test_a_list_with_swapped_columns_is_refused_but_a_byte_order_mark_is_not(spark, tmp_path):
+    marked = deliver(tmp_path / "marked", list="\ufeffcompany_name,symbol\r\nA Inc.,A")
+    assert rows_of(read_instrument_list(spark, marked)) == [("A Inc.", "A")]
+    swapped = deliver(tmp_path / "swapped", list="symbol,company_name\nA,A Inc.")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_instrument_list(spark, swapped).collect()
 
 
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
