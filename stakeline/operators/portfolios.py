@@ -38,22 +38,18 @@ def fill_orders(holdings: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("symbol", "price_date")
         .agg(F.max("price").alias("price"), F.max("ordered").alias("ordered"))
     )
-    backwards = Window.partitionBy("symbol").orderBy(F.desc("price_date"))
-    close = F.when(F.col("price").isNotNull(), F.struct("price_date", "price"))
-    matched = timeline.withColumns(
-        {
-            "next": F.last(close, ignorenulls=True).over(backwards),
-            "last": F.first(close, ignorenulls=True).over(backwards),
-        }
-    )
-    return matched.where(F.col("ordered") & F.col("next").isNotNull()).select(
+    from_then_on = Window.partitionBy("symbol").orderBy(F.desc("price_date"))
+    close_date = F.when(F.col("price").isNotNull(), F.col("price_date"))
+    matched = timeline.select(
         "symbol",
         F.col("price_date").alias("bought_on"),
-        F.col("next.price_date").alias("purchase_date"),
-        F.col("next.price").alias("purchase_price"),
-        F.col("last.price_date").alias("last_date"),
-        F.col("last.price").alias("last_price"),
+        F.min(close_date).over(from_then_on).alias("purchase_date"),
+        F.last("price", ignorenulls=True).over(from_then_on).alias("purchase_price"),
+        F.max(close_date).over(from_then_on).alias("last_date"),
+        F.first("price", ignorenulls=True).over(from_then_on).alias("last_price"),
+        "ordered",
     )
+    return matched.where(F.col("ordered") & F.col("purchase_date").isNotNull()).drop("ordered")
 
 
 def _shares() -> Column:

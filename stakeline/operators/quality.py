@@ -26,19 +26,19 @@ def describe_duplicates(prices: DataFrame, key: Sequence[str] = UNIQUE_KEY) -> D
     """``repeated_keys`` with the number of distinct symbols and prices of each.
 
     One symbol means a repeated load; several mean instruments that share a name. Distinct counts
-    multiply the rows that are shuffled, so they are taken only where a key is repeated.
+    multiply the rows that are shuffled, so they are taken only where a key's hash is repeated.
     """
-    # Structs match on null fields, which plain join keys do not.
-    group = F.struct("price_date", *key).alias("_group")
-    repeated = materialize(repeated_keys(prices, key).select(group))
+    hashed = prices.withColumn("_hash", F.xxhash64("price_date", *key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
     return (
-        join_lookup(prices.select("*", group), repeated, ["_group"], "left_semi")
+        join_lookup(hashed, materialize(repeated), ["_hash"], "left_semi")
         .groupBy("price_date", *key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("symbol").alias("symbols"),
             F.count_distinct("price").alias("prices"),
         )
+        .where(F.col("row_count") > 1)
     )
 
 

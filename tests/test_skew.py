@@ -13,10 +13,11 @@ from stakeline.operators.quotes import account_for_requests, price_instruments,
 from stakeline.operators.requests import plan_requests
 from stakeline.operators.revisions import close_versions
 from stakeline.operators.skew import hot_key_shards
-from stakeline.schemas import BAR_RESPONSES, INSTRUMENTS, MARKET_DAYS, TICKER_CHANGES
+from stakeline.schemas import BAR_RESPONSES, CLOSES, INSTRUMENTS, MARKET_DAYS, TICKER_CHANGES
 from stakeline.session import session_settings
+from stakeline.sources.dated_table import DatedTable
 from stakeline.streaming.copies import drop_nearby_copies
-from tests.support import NOON, assert_same_rows, day, largest_task_share, response
+from tests.support import NOON, assert_same_rows, day, files_by_date, largest_task_share, response
 
 
 @pytest.fixture
@@ -95,6 +96,19 @@ def test_one_symbol_under_many_names_is_priced_in_many_tasks(as_at_scale, frame)
         assert largest_task_share(priced) < 0.4
 
 
+def test_a_crowded_date_is_written_by_several_tasks_and_a_sparse_one_by_one(spark, tmp_path):
+    on = F.when(F.col("id") % 500 == 0, day(2)).otherwise(day(1))
+    closes = spark.range(0, 40_000, numPartitions=16).select(
+        F.hex("id").alias("symbol"), on.alias("price_date"), F.sin("id").alias("price")
+    )
+    table = DatedTable(spark, str(tmp_path / "closes"), CLOSES)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.append(closes)
+    written = files_by_date(table.path)
+    assert len(written[day(1)]) >= 4
+    assert len(written[day(2)]) == 1
+
+
 def test_a_short_list_fans_out_into_requests_in_many_tasks(frame):
     listed = frame([(None, f"S{number}") for number in range(200)], INSTRUMENTS)
     calendar = frame([(day(number), True) for number in range(5)], MARKET_DAYS)
