@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.dates import epoch_seconds, month_start
 from stakeline.functions.payloads import HTTP_THROTTLED
-from stakeline.operators.joins import join_lookup
+from stakeline.operators.joins import join_lookup, join_salted
 from stakeline.operators.latest import latest_per_key
 from stakeline.operators.quotes import FETCH_ORDER, OUTCOMES, REQUEST, is_usable, read_quotes
 from stakeline.workspace import materialize
@@ -99,29 +99,38 @@ def as_attempts(responses: DataFrame) -> DataFrame:
 def match_retries(attempts: DataFrame, min_wait: int = 60, max_wait: int = 120) -> DataFrame:
     """For each throttled attempt, the first attempt at the same request after the wait.
 
-    A retry comes ``min_wait`` to ``max_wait`` seconds later. Time is cut into slots, and each
-    throttled attempt is sorted in among the attempts of the slots that its wait ends in. That is
-    linear in the attempts, and splits a ticker that is polled all day.
+    A retry comes ``min_wait`` to ``max_wait`` seconds later. All attempts that were throttled at
+    one instant have the same retry, so it is searched for only once.
+    """
+    instant = [*REQUEST, "fetched_at"]
+    throttled = materialize(attempts.where("throttled").select("response_id", *instant).distinct())
+    retries = _first_after_wait(throttled.select(instant).distinct(), attempts, min_wait, max_wait)
+    return join_salted(throttled, retries, instant, "left", deal_by="response_id").select(
+        "response_id",
+        *REQUEST,
+        F.col("retry.response_id").alias("retry_id"),
+        F.coalesce("retry.usable", F.lit(False)).alias("recovered"),
+    )
+
+
+def _first_after_wait(
+    instants: DataFrame, attempts: DataFrame, min_wait: int, max_wait: int
+) -> DataFrame:
+    """Add to each of ``instants`` the ``retry`` that follows it in time, if there is one.
+
+    Time is cut into slots, and each wait is sorted in among the attempts of the slots that it
+    ends in. That is linear in the attempts, and splits a ticker that is polled all day.
     """
 
     def slot(instant: Column) -> Column:
         return F.floor(epoch_seconds(instant) / max(max_wait, 1))
 
-    def after(seconds: int) -> Column:
-        return F.col("fetched_at") + F.expr(f"INTERVAL {seconds:d} SECONDS")
-
-    waits = materialize(
-        attempts.where("throttled")
-        .select("response_id", *REQUEST, "fetched_at")
-        .distinct()
-        .select(
-            "response_id",
-            *REQUEST,
-            after(min_wait).alias("at"),
-            after(max_wait).alias("deadline"),
-            F.explode(F.sequence(slot(after(min_wait)), slot(after(max_wait)))).alias("slot"),
-        )
+    earliest, deadline = (
+        F.col("fetched_at") + F.expr(f"INTERVAL {wait:d} SECONDS") for wait in (min_wait, max_wait)
     )
+    slots = F.explode(F.sequence(slot(earliest), slot(deadline)))
+    waits = instants.select("*", earliest.alias("at"), slots.alias("slot"))
+
     place = [*REQUEST, "slot"]
     slotted = attempts.withColumn("slot", slot(F.col("fetched_at")))
     candidates = (
@@ -129,18 +138,11 @@ def match_retries(attempts: DataFrame, min_wait: int = 60, max_wait: int = 120)
         .groupBy(*place, F.col("fetched_at").alias("at"))
         .agg(F.min(F.struct("fetched_at", "response_id", "usable")).alias("retry"))
     )
-    timeline = waits.unionByName(candidates, allowMissingColumns=True)
     from_then_on = Window.partitionBy(place).orderBy(F.desc("at"))
-    in_time = F.when(F.col("retry.fetched_at") <= F.col("deadline"), F.col("retry"))
-    matches = (
-        timeline.withColumn("retry", F.min("retry").over(from_then_on))
-        .where(F.col("deadline").isNotNull())
-        .groupBy("response_id", *REQUEST)
-        .agg(F.min(in_time).alias("retry"))
-    )
-    return matches.select(
-        "response_id",
-        *REQUEST,
-        F.col("retry.response_id").alias("retry_id"),
-        F.coalesce("retry.usable", F.lit(False)).alias("recovered"),
+    return (
+        waits.unionByName(candidates, allowMissingColumns=True)
+        .withColumn("retry", F.min("retry").over(from_then_on))
+        .where(F.col("retry.fetched_at") <= deadline)
+        .groupBy(instants.columns)
+        .agg(F.min("retry").alias("retry"))
     )

@@ -164,3 +164,11 @@ def test_retries_of_a_polled_ticker_equal_a_search_of_all_pairs(polled, polls):
         if status == 429:
             expected.append((number, ticker, day(1), *min(later, default=(0, None, False))[1:]))
     assert_same_rows(match_retries(as_attempts(polled)), expected)
+
+
+def test_a_burst_of_throttling_at_one_instant_is_matched_in_many_tasks(as_at_scale, frame):
+    burst = [response(number, "HOT", day(1), None, status=429) for number in range(400)]
+    responses = frame([*burst, response(999, "HOT", day(1), 5, second=90)], BAR_RESPONSES)
+    matched = match_retries(as_attempts(responses))
+    assert_same_rows(matched, [(number, "HOT", day(1), 999, True) for number in range(400)])
+    assert largest_task_share(matched) < 0.4
