@@ -82,7 +82,7 @@ def _gathered(positions: DataFrame) -> tuple[DataFrame, Growth]:
     portfolios = positions.groupBy("portfolio_id").agg(
         F.count("*").alias("positions"), F.collect_list("path").alias("paths")
     )
-    return portfolios, growth
+    return spread(portfolios), growth
 
 
 def _tabulated(positions: DataFrame) -> tuple[DataFrame, Growth]:
