@@ -36,6 +36,7 @@ def join_salted(
     on: Sequence[str],
     how: str = "inner",
     deal_by: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits each hot key of ``facts`` into shards.
 
@@ -43,10 +44,13 @@ def join_salted(
     shards by the column ``deal_by``, which should tell the rows of a key apart. Without one they
     go by the partition they come from, which parts even identical rows. Either way a task that is
     run again deals as it did before, which a random salt would not.
+
+    Finding the hot keys reads ``facts`` once more, or ``keys_from`` if that has the same keys and
+    is cheaper to read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    shards = hot_key_shards(facts, on)
+    shards = hot_key_shards(facts if keys_from is None else keys_from, on)
     if shards is None:
         return facts.join(lookup, list(on), how)
     salt = F.xxhash64(deal_by) if deal_by else F.spark_partition_id()

@@ -54,10 +54,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file in place of any earlier one, creating its folders."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place of any earlier one, creating its folders."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 

@@ -1,10 +1,25 @@
 """Intermediate results in the folder that all executors share."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakeline.sources import files
+
+# Computes a frame once and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
+
+# Writers and readers hold a whole row group in memory, however long its rows are.
+_ROW_GROUP_BYTES = 16 * 2**20
+
+_ARCHIVE = "stakeline-tasks.zip"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -31,3 +46,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later passes read only the columns that they need.
+
+    The rows may come back in other partitions.
+    """
+    return _write_and_read(frame, new_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` whose tables are removed when the block ends."""
+    folder = files.StagingFolder(spark, shared_root(spark))
+    try:
+        yield lambda frame: _write_and_read(frame, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.discard()
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package, unless it already came to them as an archive."""
+    package = Path(__file__).parent
+    if not package.is_dir() or any(uri.endswith(_ARCHIVE) for uri in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{new_folder(spark, 'library')}/{_ARCHIVE}"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
