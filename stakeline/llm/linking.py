@@ -1,14 +1,17 @@
 """The components that comparing all pairs of every bucket would give, without forming those pairs.
 
 First each bucket's members are compared with its most central one, which joins up a group of near
-copies in linear time. What remains are buckets that span several components. There, an exact bound
-rules out the members that cannot link to another component, and the others serve as pivots in
-growing numbers until each has been compared or has joined the bucket's main component.
+copies in linear time. What remains are buckets that span several components. Those with the same
+main component form its neighbourhood, whose outsiders are searched for among all its members, in
+tiles of bounded size that put out only the links that join two components. Where outsiders are
+many, an exact bound thins them first.
 """
 
 from fractions import Fraction
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ from stakeline.operators.components import connected_components, with_component
 from stakeline.operators.joins import join_salted
 from stakeline.workspace import Store
 
-# A bucket has about so many pivots in the first pass, and so many times more in each further one.
-_PIVOT_GROWTH = 32
+# A tile has two blocks of about so many shingles, in which each set counts for a few more.
+_BLOCK_SHINGLES = 2**17
+_SHINGLES_PER_SET = 100
 
 
 def link_similar(
@@ -29,73 +33,82 @@ def link_similar(
     ``mates`` in all buckets. ``sets`` has each node's ``shingles``.
     """
     threshold = threshold.limit_denominator(10**6)
-    links = stored(_confirm(stored(_pairs_with_centre(members)), sets, threshold))
-    components = connected_components(links, stored)
-    for number in count(1):
-        members = with_component(members.select("bucket", "node", "size"), components)
-        members = stored(_within_reach(_in_split_buckets(members, stored), sets, threshold, stored))
-        is_outside = F.col("component") != F.col("main")
-        # The same nodes are drawn in all their buckets, so that most of their pairs coincide.
-        luck = F.pmod(F.xxhash64("node"), 2**40) / 2**40
-        is_pivot = is_outside & (luck * F.col("outside") < _PIVOT_GROWTH**number)
-
-        pairs = stored(_pairs_with_pivots(members, members.where(is_pivot), threshold))
-        found = pairs if pairs.isEmpty() else stored(_confirm(pairs, sets, threshold))
-        if not found.isEmpty():
-            components = connected_components(components.union(found), stored)
-        members = members.where(~is_pivot)
-        if members.where(is_outside).isEmpty():
-            return components
-
-
-def _reaches(threshold: Fraction, common: Column, one_size: Column, other_size: Column) -> Column:
+    members = stored(_around_centres(members))
+    components = connected_components(stored(_links_to_centres(members, sets, threshold)), stored)
+
+    unsettled = _with_blocks(stored(_neighbourhoods(members, components)))
+    is_crowded = F.col("outside_blocks") > 1
+    if unsettled.where(is_crowded).count():
+        thinned = stored(_within_reach(unsettled.where(is_crowded), sets, threshold, stored))
+        unsettled = unsettled.where(~is_crowded).unionByName(_with_blocks(thinned))
+
+    tiles = _tiled(unsettled.join(sets, "node")).groupBy("main", "tile")
+    found = tiles.applyInArrow(lambda tile: _join_up(tile, threshold), "one long, other long")
+    return connected_components(stored(components.union(found).distinct()), stored)
+
+
+def _reaches[N: (Column, np.ndarray)](threshold: Fraction, common: N, both_sizes: N) -> N:
     """Whether two sets with so many ``common`` elements are similar enough, in whole numbers."""
     needed, out_of = threshold.as_integer_ratio()
-    return (out_of + needed) * common.cast("long") >= needed * (one_size.cast("long") + other_size)
+    return (out_of + needed) * common >= needed * both_sizes
 
 
-def _pairs_with_centre(members: DataFrame) -> DataFrame:
-    centre = F.max(F.struct("mates", "node"))["node"]
-    centres = members.groupBy("bucket").agg(centre.alias("pivot"))
-    pairs = join_salted(members, centres, ["bucket"], deal_by="node").select("node", "pivot")
-    return pairs.where(F.col("node") != F.col("pivot")).distinct()
+def _around_centres(members: DataFrame) -> DataFrame:
+    """All members but each bucket's ``centre``, which is the one with the most mates."""
+    centres = members.groupBy("bucket").agg(F.max(F.struct("mates", "node")).node.alias("centre"))
+    around = join_salted(members, centres, ["bucket"], deal_by="node")
+    return around.where(F.col("node") != F.col("centre")).drop("mates")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose full sets are similar. A pivot's set is sent once per task, not per pair."""
-    pivot_sets = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("others"))
-    one_side = join_salted(pairs, sets, ["node"], deal_by="pivot")
-    both = join_salted(one_side, pivot_sets, ["pivot"], deal_by="node", keys_from=pairs)
-    common = F.array_size(F.array_intersect("shingles", "others"))
-    is_similar = _reaches(threshold, common, F.array_size("shingles"), F.array_size("others"))
-    return both.where(is_similar).select("node", "pivot")
+def _links_to_centres(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    def size(shingles: Column | str) -> Column:
+        return F.array_size(shingles).cast("long")
 
+    # A node has at most one centre per band, but a centre may have any number of nodes.
+    pairs = members.select("node", "centre").distinct().join(sets, "node")
+    centre_sets = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("others"))
+    both = join_salted(pairs, centre_sets, ["centre"], deal_by="node", keys_from=members)
+    common = size(F.array_intersect("shingles", "others"))
+    is_similar = _reaches(threshold, common, size("shingles") + size("others"))
+    return both.where(is_similar).select("node", "centre")
 
-def _in_split_buckets(members: DataFrame, stored: Store) -> DataFrame:
-    """The members of buckets with several components.
 
-    Added are the bucket's ``main`` component, how many members are ``outside`` it, and the size of
-    its ``smallest`` set.
-    """
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("smallest")
-    )
+def _neighbourhoods(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets with several components, once for each ``main`` component of those."""
+    placed = with_component(members, components)
+    parts = placed.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("members", "component"))["component"].alias("main"),
-        (F.sum("members") - F.max("members")).alias("outside"),
-        F.min("smallest").alias("smallest"),
+        F.max(F.struct("count", "component")).component.alias("main"), F.count("*").alias("parts")
     )
-    split = buckets.where(F.col("outside") > 0)
-    return stored(join_salted(members, split, ["bucket"], deal_by="node"))
+    split = buckets.where(F.col("parts") > 1)
+    neighbours = join_salted(placed, split, ["bucket"], deal_by="node", keys_from=members)
+    return neighbours.select("main", "node", "size", "component").distinct()
+
+
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Add a neighbourhood's ``main_blocks``, its ``outside_blocks`` and its ``smallest`` size."""
+
+    def blocks(chosen: Column) -> Column:
+        load = F.sum(F.when(chosen, F.col("size") + _SHINGLES_PER_SET))
+        return F.ceil(load / _BLOCK_SHINGLES)
+
+    is_main = F.col("component") == F.col("main")
+    neighbourhoods = members.groupBy("main").agg(
+        F.coalesce(blocks(is_main), F.lit(1)).alias("main_blocks"),
+        blocks(~is_main).alias("outside_blocks"),
+        F.min("size").alias("smallest"),
+    )
+    bare = members.select("main", "node", "size", "component")
+    return join_salted(bare, neighbourhoods.dropna(), ["main"], deal_by="node")
 
 
 def _within_reach(
     members: DataFrame, sets: DataFrame, threshold: Fraction, stored: Store
 ) -> DataFrame:
-    """The members that might still link to another component, each with its ``reach``.
+    """The members that might still link to another component.
 
-    That is the number of its shingles that occur in any other component, which no overlap with a
-    single set there can exceed. Documents that only share boilerplate end here.
+    No overlap with a set there can exceed a member's reach: the number of its shingles that occur
+    in any other component. Documents that only share boilerplate end here.
     """
     nodes = members.select("node", "component").distinct().join(sets, "node")
     shingles = stored(nodes).select("node", "component", F.explode("shingles").alias("shingle"))
@@ -103,19 +116,40 @@ def _within_reach(
     widespread = shingles.groupBy("shingle").agg(is_widespread).where("widespread")
     reaching = join_salted(shingles, widespread, ["shingle"], "left_semi", deal_by="node")
     reach = reaching.groupBy("node").agg(F.count("*").alias("reach"))
-    partner_size = F.greatest("smallest", "reach")
-    return members.join(reach, "node").where(
-        _reaches(threshold, F.col("reach"), F.col("size"), partner_size)
+    both_sizes = F.col("size") + F.greatest("smallest", "reach")
+    return members.join(reach, "node").where(_reaches(threshold, F.col("reach"), both_sizes))
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Each member in every ``tile`` in which its block meets another, unless both are main ones."""
+    is_outside = F.col("component") != F.col("main")
+    outside, main, draw = F.col("outside_blocks"), F.col("main_blocks"), F.xxhash64("node")
+    block = F.when(is_outside, F.pmod(draw, outside)).otherwise(outside + F.pmod(draw, main))
+    partners = F.sequence(F.lit(0), F.when(is_outside, outside + main).otherwise(outside) - 1)
+    return members.withColumn("partner", F.explode(F.array_remove(partners, block))).select(
+        "main",
+        (F.greatest(block, "partner") * outside + F.least(block, "partner")).alias("tile"),
+        is_outside.alias("is_outside"),
+        "component",
+        "shingles",
     )
 
 
-def _pairs_with_pivots(members: DataFrame, pivots: DataFrame, threshold: Fraction) -> DataFrame:
-    pivots = pivots.select("bucket", F.struct("node", "component", "size", "reach").alias("pivot"))
-    most_common = F.least("reach", "pivot.reach")
-    return (
-        join_salted(members, pivots, ["bucket"], deal_by="node")
-        .where(F.col("component") != F.col("pivot.component"))
-        .where(_reaches(threshold, most_common, F.col("size"), F.col("pivot.size")))
-        .select("node", F.col("pivot.node").alias("pivot"))
-        .distinct()
-    )
+def _join_up(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The fewest links between a tile's components that connect all its similar sets."""
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    distinct, shingles = np.unique(pc.list_flatten(tile["shingles"]), return_inverse=True)
+    components = tile["component"].to_numpy().copy()
+    links = []
+    for row in np.flatnonzero(tile["is_outside"]):
+        is_apart = components != components[row]
+        if not is_apart.any():
+            break
+        held = np.zeros(len(distinct), np.int64)
+        held[shingles[starts[row] : starts[row] + sizes[row]]] = 1
+        common = np.add.reduceat(held.take(shingles), starts)
+        reached = np.unique(components[is_apart & _reaches(threshold, common, sizes + sizes[row])])
+        links += [(components[row], other) for other in reached]
+        components[np.isin(components, reached)] = components[row]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])

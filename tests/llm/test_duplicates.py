@@ -69,20 +69,20 @@ def test_crowds_chains_and_boilerplate_need_few_comparisons(frame, monkeypatch):
     dice.shuffle(texts)
     rows = [document(number, words) for number, words in enumerate(texts)]
 
-    compared, confirm = [], linking._confirm
+    compared, tile = [], linking._tiled
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return confirm(pairs, *rest)
+    def counting(members):
+        compared.append(tile(members).count())
+        return tile(members)
 
-    monkeypatch.setattr(linking, "_confirm", counting)
+    monkeypatch.setattr(linking, "_tiled", counting)
     expected = brute_force({row[0]: row[1] for row in rows}, 5, 80)
     assert_same_rows(group_near_duplicates(frame(rows, DOCUMENTS)), expected)
     assert sum(compared) < 10 * len(rows)
 
 
 def test_no_link_is_lost_in_a_crowded_bucket_whose_centre_links_to_few(frame, monkeypatch):
-    monkeypatch.setattr(linking, "_PIVOT_GROWTH", 8)
+    monkeypatch.setattr(linking, "_BLOCK_SHINGLES", 1_000)
     dice = random.Random(1)
     originals = [dice.sample(range(40), 20) for _ in range(30)]
     sets = [(node, [*originals[node // 2], 100 + node]) for node in range(60)]
