@@ -47,7 +47,7 @@ def forecast_swings(prices: DataFrame, held_out_from: date) -> DataFrame:
         )
     )
     is_held_out = F.col("month_start") >= month_start(date_literal(held_out_from))
-    predicted = fit_linear(examples.where(~is_held_out), list(features), "level", fallback="usual")
+    predicted = fit_linear(examples.where(~is_held_out), list(features), "level", baseline="usual")
     return examples.where(is_held_out).select(
         "symbol",
         "month_start",
@@ -83,7 +83,7 @@ def forecast_ranks(prices: DataFrame, held_out_months: int = 3) -> DataFrame:
     )
 
     def fitted_on(rows: DataFrame) -> Column:
-        return fit_linear(rows, list(features), "outcome", fallback="usual")
+        return fit_linear(rows, list(features), "outcome", baseline="usual")
 
     _, target_month = date_span(examples, "month_start").literals()
     is_held_out = F.col("month_start") >= F.add_months(target_month, -held_out_months)

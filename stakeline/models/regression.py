@@ -1,5 +1,6 @@
 """Linear models as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -7,21 +8,26 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EXAMPLES_PER_FEATURE = 5
+logger = logging.getLogger(__name__)
 
-# Just enough of a ridge penalty to keep overlapping features solvable.
-_RIDGE = 0.001
+# The penalty on the sum of all errors. It restrains a fit to a few examples and fades with many.
+_RIDGE = 1.0
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str, fallback: str) -> Column:
-    """Fit ``label`` to ``features`` and return the prediction, for any frame that has them.
+def fit_linear(examples: DataFrame, features: Sequence[str], label: str, baseline: str) -> Column:
+    """Predict ``label`` as the column ``baseline`` plus a ridge regression of the difference.
 
-    With too few examples to learn from, the prediction is the ``fallback`` column.
+    Returns the prediction, for any frame that has the ``features``. Any number of examples is
+    fitted in the same way; with none at all there is no difference to add, which is logged.
     """
-    complete = examples.select(*features, label).dropna()
-    if complete.count() < _EXAMPLES_PER_FEATURE * len(features):
-        return F.col(fallback)
+    difference = (F.col(label) - F.col(baseline)).alias("label")
+    complete = examples.select(*features, difference).dropna()
+    count = complete.count()
+    if not count:
+        logger.warning("no example to learn %s from; predicting %s unchanged", label, baseline)
+        return F.col(baseline)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(complete)
-    model = LinearRegression(labelCol=label, regParam=_RIDGE, solver="normal").fit(vectors)
+    model = LinearRegression(regParam=_RIDGE / count, solver="normal").fit(vectors)
     weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    terms = (F.col(name) * weight for name, weight in weights)
+    return sum(terms, F.col(baseline) + model.intercept)

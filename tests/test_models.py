@@ -12,6 +12,7 @@ from stakeline.models.anomalies import score_prices
 from stakeline.models.clusters import cluster_by_risk_and_return
 from stakeline.models.factors import principal_factors
 from stakeline.models.forecasts import forecast_ranks, forecast_swings
+from stakeline.models.regression import fit_linear
 from stakeline.models.similarity import Banding, correlated_pairs
 from stakeline.plans.inputs import HELD_OUT_FROM
 from stakeline.plans.shared_sql import DAILY_MOVES
@@ -20,6 +21,7 @@ from tests.support import assert_matches_sql, assert_same_rows, day, price, rows
 
 MONTHS = [date(2020 + number // 12, number % 12 + 1, 28) for number in range(16)]
 DAYS = [day(number) for number in range(120)]
+EXAMPLES = "usual double, square double, rest double, outcome double"
 
 
 def price_rows(log_returns: np.ndarray, dates: list[date]) -> list[tuple]:
@@ -168,3 +170,17 @@ def test_planted_faults_are_suspect_but_crashes_and_lasting_jumps_are_not(frame)
     ]
     assert len(suspects[3:]) >= 5
     assert set(suspects[3:]) <= {("S007", "frozen", on) for on in DAYS[71:81]}
+
+
+@pytest.mark.parametrize("count", [1, 3, 14, 15])
+def test_any_number_of_examples_is_learned_from(frame, count):
+    examples = frame([(n, n * n, n % 3, n + 2) for n in range(count)], EXAMPLES)
+    predicted = fit_linear(examples, ["usual", "square", "rest"], "outcome", baseline="usual")
+    assert_same_rows(examples.select(predicted.alias("outcome")), rows_of(examples, "outcome"))
+
+
+def test_without_any_example_the_baseline_stands_with_a_warning(frame, caplog):
+    unlabelled = frame([(7, 0, 0, None)], EXAMPLES)
+    predicted = fit_linear(unlabelled, ["usual"], "outcome", baseline="usual")
+    assert rows_of(unlabelled.select(predicted)) == [(7.0,)]
+    assert "no example to learn outcome from" in caplog.text
