@@ -39,34 +39,47 @@ def parse_body(body: Column, fields: Sequence[str]) -> Column:
     ``bars`` is null unless the whole body is valid JSON with an array of results. A field of the
     wrong JSON type, such as digits in quotes, is null and harms no other field or bar.
 
-    Nearly all bodies fit the declared schema and are parsed once. Only the others take the slower
-    way through a variant, which tells a misfit from broken JSON.
+    Nearly all bodies fit the declared schema and are parsed once. Only the others are taken apart
+    as text, a level at a time, which tells a misfit from broken JSON.
     """
-    # Spark's JSON readers overlook text after the first value, so a marker has to follow it.
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    bar = ", ".join(f"{name}: {BAR_FIELDS[name]}" for name in fields)
-    schema = f"body struct<results: array<struct<{bar}>>>, whole boolean, corrupt string"
+    # Spark's JSON reader overlooks text after the first value, so the body is put between two
+    # seals. They hold its own hash, which its text therefore cannot supply.
+    digest = F.xxhash64(body)
+    seal = F.concat(F.lit('{"seal":'), digest.cast("string"), F.lit("}"))
+
+    def between_seals(text: Column, part_type: str) -> Column:
+        parts = F.concat_ws(",", seal, text, seal)
+        envelope = F.concat(F.lit('{"parts":['), parts, F.lit("]}"))
+        return F.from_json(envelope, f"parts array<{part_type}>, corrupt string", _STRICT_JSON)
+
+    def is_whole(parsed: Column, seals: Column, expected: Column) -> Column:
+        intact = (F.get(seals, 0) == expected) & (F.get(seals, 2) == expected)
+        whole = parsed["corrupt"].isNull() & (F.array_size(seals) == 3) & intact
+        return F.coalesce(whole, F.lit(False))
 
     def payload(is_json: Column, bars: Column) -> Column:
         return F.struct(is_json.alias("is_json"), bars.alias("bars"))
 
-    def from_variant(document: Column) -> Column:
-        is_whole = F.try_variant_get(document, "$.whole", "boolean").isNotNull()
-        results = F.try_variant_get(document, "$.body.results", "array<variant>")
-        bars = F.transform(results, lambda item: F.struct([_field(item, name) for name in fields]))
-        return payload(is_whole, F.when(is_whole, bars))
+    def from_text(parsed: Column) -> Column:
+        is_json = is_whole(parsed, parsed["parts"], seal)
+        bars = F.transform(
+            _member(F.get(parsed["parts"], 1), "results", "array<string>"),
+            lambda item: F.struct([_member(item, name, BAR_FIELDS[name]) for name in fields]),
+        )
+        return payload(is_json, F.when(is_json, bars))
 
     def from_schema(parsed: Column) -> Column:
-        fits = parsed["whole"] & parsed["corrupt"].isNull()
-        misfit = let(F.try_parse_json(envelope), from_variant)
-        return F.when(fits, payload(F.lit(True), parsed["body"]["results"])).otherwise(misfit)
+        fits = is_whole(parsed, parsed["parts"]["seal"], digest)
+        # Once no string holds a quote, none can pass for an object when it is read as text.
+        unquoted = F.regexp_replace(body, r'\\(\\|"|u0022)', r"\\/")
+        misfit = let(between_seals(unquoted, "string"), from_text)
+        results = F.get(parsed["parts"], 1)["results"]
+        return F.when(fits, payload(F.lit(True), results)).otherwise(misfit)
 
-    return let(F.from_json(envelope, schema, _STRICT_JSON), from_schema)
+    bar = ", ".join(f"{name}: {BAR_FIELDS[name]}" for name in fields)
+    declared = f"struct<seal: bigint, results: array<struct<{bar}>>>"
+    return let(between_seals(body, declared), from_schema)
 
 
-def _field(bar: Column, name: str) -> Column:
-    value = F.try_variant_get(bar, f"$.{name}", "variant")
-    json_type = F.schema_of_variant(value)
-    wants_integer = BAR_FIELDS[name] == "bigint"
-    fits = json_type == "BIGINT" if wants_integer else ~json_type.isin("STRING", "BOOLEAN")
-    return F.when(fits, value.try_cast(BAR_FIELDS[name])).alias(name)
+def _member(document: Column, name: str, type_name: str) -> Column:
+    return F.from_json(document, f"{name} {type_name}", _STRICT_JSON)[name].alias(name)

@@ -87,6 +87,15 @@ ODD_BODIES = [
     '{"results":[{"c":2.675,"o":"1","h":null,"v":1e3},"junk"]}',
     '\n {"results" : [ {"c" : 0} ] }\n',
     '{"results":[{"c":-1.005,"t":"soon"}],"resultsCount":"one"}',
+    '{"results":[{"c":1.5}]},"x":1',
+    '{"results":[{"c":1.5}]},"whole":true} <html>',
+    '{"a":1,"a":2,"results":[{"c":1.5},{"c":"x"}]}',
+    '{"results":[{"c":1.5}]},{"seal":0}]} <html>',
+    '1],"parts":[{},{"results":[{"c":1.5}]}',
+    '{"results":[{"c":1.5}]},{}',
+    '{"seal":"own","corrupt":1,"results":[{"c":1.5}]}',
+    r'{"results":["{\"c\":4}"],"path":"c:\\"}',
+    r'"{\"results\":[{\"c\":4}]}"',
 ]
 
 ODD_LINES = ['"Open quote,A', '"Closed"early,A', 'Inner"quote,A', "  ", "\t", ",", '"",""', "#a,B"]

@@ -35,7 +35,7 @@ def test_a_pivot_takes_one_shuffle(explain):
 @pytest.mark.parametrize("plan", [feed.monthly_bars, feed.response_outcomes])
 def test_a_body_is_parsed_once_and_inside_the_jvm(explain, plan):
     text = explain(plan)
-    assert text.count("from_json") == 1
+    assert text.count("from_json(StructField(parts,ArrayType(StructType") == 1
     assert "Python" not in text
 
 
