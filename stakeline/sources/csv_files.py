@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stakeline.functions.text import is_csv_record
+from stakeline.operators.joins import join_lookup
+from stakeline.operators.skew import spread
 from stakeline.schemas import INSTRUMENTS
-from stakeline.sources.files import listing_in_one_wave
+from stakeline.sources.files import exists, listing_in_one_wave
+from stakeline.workspace import materialize
 
 _QUOTING = {"quote": '"', "escape": '"'}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -17,6 +20,9 @@ _TABLE_DIALECT = {"header": "true", "encoding": "UTF-8", **_QUOTING, **_UNTRIMME
 # A Unicode non-character, for options that should never match any text.
 _NEVER = "\ufdd0"
 
+_LANDED_NAMES = "_landed/names"
+_PART_FILE = r"\Apart-([0-9]+)-.*-c([0-9]+)\."
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` by UTF-8 CSV files with a header; sorted rows keep their order."""
@@ -57,11 +63,15 @@ def _text_field(name: str) -> StructField:
 
 
 def land_files(raw_files: DataFrame, folder: str) -> None:
-    """Write each (file_name, content) row as a file of its own, from the executors."""
-    tasks = raw_files.sparkSession.sparkContext.defaultParallelism
-    by_file = raw_files.select("file_name", "content").repartition(tasks, "file_name")
-    writer = by_file.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file_name").text(folder)
+    """Write each (file_name, content) row as a file of its own into the new ``folder``.
+
+    Tasks write and commit the files. Spark numbers them, so a table beside them keeps their names.
+    """
+    dealt = spread(raw_files.select("file_name", "content"))
+    numbered = materialize(dealt.withColumn("file_number", F.monotonically_increasing_id()))
+    writer = numbered.select("content").write.option("maxRecordsPerFile", 1)
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).text(folder)
+    numbered.drop("content").write.parquet(f"{folder}/{_LANDED_NAMES}")
 
 
 def read_deliveries(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -78,24 +88,20 @@ def read_deliveries(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 
 def _delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    listing = {"recursiveFileLookup": "true", "lineSep": "\n"}
-    unsplit = {"header": "true", "sep": _NEVER, "quote": _NEVER, **_UNTRIMMED}
+    # Only when it streams a whole file does the CSV reader keep the lines of mere white space.
+    unsplit = {"sep": _NEVER, "quote": _NEVER, "lineSep": "\n", "multiLine": "true", **_UNTRIMMED}
+    reader = spark.read.schema("value string").options(header=True, recursiveFileLookup=True)
     with listing_in_one_wave(spark):
-        records = spark.read.schema("value string").options(**listing, **unsplit).csv(folder)
-        all_lines = spark.read.options(**listing).text(folder)
-    # The CSV reader passes over lines of only white space, which belong in the quarantine.
-    blanks = all_lines.where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
-
-    columns = [_delivered_name(), F.regexp_replace("value", r"\r\z", "").alias("line")]
-    return records.select(columns).union(blanks.select(columns)).where(F.col("line") != "")
-
-
-def _delivered_name() -> Column:
-    """A file's own name, or the one that ``land_files`` kept in the name of its folder."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    path = unescape(F.col("_metadata.file_path"))
-    landed = F.nullif(F.regexp_extract(path, r"/file_name=([^/]*)/[^/]*\z", 1), F.lit(""))
-    return F.coalesce(unescape(landed), F.substring_index(path, "/", -1)).alias("file_name")
+        records = reader.options(**unsplit).csv(folder)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    line = F.regexp_replace("value", r"\r\z", "")
+    lines = records.select(name.alias("file_name"), line.alias("line")).where(F.col("line") != "")
+    names_path = f"{folder}/{_LANDED_NAMES}"
+    if not exists(spark, names_path):
+        return lines
+
+    # A row's id is its task in the upper bits and its place in the lower 33, as in its file's name.
+    task, place = (F.regexp_extract("file_name", _PART_FILE, part).cast("long") for part in (1, 2))
+    numbered = lines.select((F.shiftleft(task, 33) + place).alias("file_number"), "line")
+    names = spark.read.schema("file_name string, file_number long").parquet(names_path)
+    return join_lookup(numbered, names, ["file_number"], "left").select("file_name", "line")

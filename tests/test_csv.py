@@ -4,8 +4,8 @@ from py4j.protocol import Py4JJavaError
 from stakeline.jobs import csv_store, deliveries
 from stakeline.plans.upkeep import csv_store_refresh
 from stakeline.plans.upkeep_sql import CSV_STORE_ROWS
-from stakeline.schemas import INSTRUMENTS, PRICE_UPDATES, TICKER_CHANGES
-from stakeline.sources.csv_files import read_instrument_list, write_csv
+from stakeline.schemas import INSTRUMENTS, PRICE_UPDATES, RAW_FILES, TICKER_CHANGES
+from stakeline.sources.csv_files import land_files, read_deliveries, read_instrument_list, write_csv
 from stakeline.sources.dated_table import DatedTable
 from tests.odd_tables import COMPANIES
 from tests.support import assert_matches_sql, assert_same_rows, day, rows_of
@@ -87,3 +87,16 @@ def test_price_lines_go_to_the_table_or_with_their_text_to_the_quarantine(spark,
 
     assert_same_rows(table.read(), [(None, "A", 5.0, day(1), 1.234)])
     assert dict(rows_of(spark.read.parquet(quarantine), "line", "status")) == faulty
+
+
+def test_landed_files_share_a_folder_keep_their_names_and_are_scanned_once(spark, frame, tmp_path):
+    contents = [(f"list {n}.csv", f"company_name,symbol\nName,S{n}\n \t\n") for n in range(40)]
+    land_files(frame([*contents, ("empty.csv", "")], RAW_FILES), f"{tmp_path}/landed")
+    assert len(list(tmp_path.glob("landed/part-*"))) == 41
+
+    lines = read_deliveries(spark, f"{tmp_path}/landed", INSTRUMENTS)
+    assert_same_rows(
+        lines.select("file_name", "line", "well_formed"),
+        [(f"list {n}.csv", line, "," in line) for n in range(40) for line in (f"Name,S{n}", " \t")],
+    )
+    assert lines._jdf.queryExecution().sparkPlan().toString().count("FileScan csv") == 1
