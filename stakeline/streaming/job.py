@@ -57,8 +57,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start on ``stream``, or resume from the checkpoint; ``trigger`` is passed to Spark.
 
-        The first start fixes the number of ``partitions`` for good. Each holds a state store that
-        every batch commits, so the default is one per core.
+        The first start fixes the number of state ``partitions`` for good. The default is the
+        session's number of shuffle partitions.
         """
         writer = (
             self.transform(stream)
@@ -66,14 +66,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.handle_batch)
         )
-        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        partitions = partitions or self.spark.conf.get("spark.sql.shuffle.partitions")
         settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
         with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def drain(self, inbox: str) -> None:
+    def drain(self, inbox: str, partitions: int | None = None) -> None:
         """Process the files of ``inbox`` that no earlier run has, then stop."""
-        self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
+        self.start(self.read_inbox(inbox), partitions, availableNow=True).awaitTermination()
 
 
 @dataclass(frozen=True)

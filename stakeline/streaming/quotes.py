@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from stakeline.functions.dates import is_one_of, month_start
 from stakeline.operators.calendar import distinct_dates
 from stakeline.operators.feed import as_attempts, match_retries
+from stakeline.operators.joins import join_lookup
 from stakeline.operators.quotes import (
     FETCH_ORDER,
+    REQUEST,
     compact_quotes,
     is_usable,
     latest_closes,
@@ -99,9 +101,10 @@ class RetryMatching(StreamJob):
     """Keeps a table of throttled requests with their retries.
 
     Either one may arrive first, by any margin. Attempts are therefore logged, and each batch
-    matches again just the requested dates that it adds to. Matching ignores repeated attempts, so
-    a batch that is logged twice does no harm. The log has a folder per month, since the few late
-    rows of each batch would otherwise leave a tiny file in many dates.
+    matches again just the requests that it adds to, and rewrites only the dates on which a match
+    changed. Matching ignores repeated attempts, so a batch that is logged twice does no harm. The
+    log has a folder per month, since the few late rows of each batch would otherwise leave a tiny
+    file in many dates.
     """
 
     input_schema = BAR_RESPONSES
@@ -118,8 +121,17 @@ class RetryMatching(StreamJob):
         arrived = materialize(batch)
         self.attempts.append(arrived)
         dates = distinct_dates(arrived, "request_date")
-        logged = self.attempts.read(day.replace(day=1) for day in dates)
-        self.retries.replace_dates(match_retries(logged.where(is_one_of("request_date", dates))))
+        months = self.attempts.read(day.replace(day=1) for day in dates)
+        logged = months.where(is_one_of("request_date", dates))
+        touched = join_lookup(logged, arrived.select(*REQUEST).distinct(), REQUEST, "left_semi")
+
+        self.retries.recover()
+        matches = match_retries(materialize(touched))
+        changed = materialize(matches.subtract(self.retries.read(dates)))
+        self.retries.rewrite_dates(
+            distinct_dates(changed, "request_date"),
+            lambda stored: stored.join(changed, "response_id", "left_anti").unionByName(changed),
+        )
 
     def result(self) -> DataFrame:
         return self.retries.read()

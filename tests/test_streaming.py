@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from stakeline.operators.feed import match_retries
 from stakeline.plans import streams_sql
 from stakeline.schemas import BAR_RESPONSES, HOLDINGS, PRICE_UPDATES, TICKER_CHANGES
+from stakeline.session import session_settings
 from stakeline.sources.tables import read_table
 from stakeline.streaming.prices import DuplicateAlerts, PortfolioValues, RunningComparison
 from stakeline.streaming.quotes import CloseIngest, FetchHealth, RetryMatching
@@ -99,3 +101,32 @@ def test_a_late_or_unusable_response_replaces_no_close(spark, frame, tmp_path):
     assert rows_of(job.result(), "response_id", "price") == [(1, 5.0), (2, 6.0)]
     assert day(2) not in changed_dates(before, job.table.path)
     assert rows_of(spark.read.parquet(f"{job.folder}/rejects"), "response_id") == [(4,)]
+
+
+@pytest.mark.parametrize(("option", "stores"), [(None, 3), (5, 5)])
+def test_state_is_split_as_the_session_or_the_caller_says(spark, frame, tmp_path, option, stores):
+    frame([response(1, "A", day(1), 5)], BAR_RESPONSES).write.parquet(f"{tmp_path}/inbox/1")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        FetchHealth(spark, f"{tmp_path}/job").drain(f"{tmp_path}/inbox", option)
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == stores
+
+
+def test_only_touched_requests_are_matched_again(spark, frame, tmp_path, monkeypatch):
+    job, matched = RetryMatching(spark, str(tmp_path / "job")), []
+
+    def noting(attempts):
+        matched.append({number for (number,) in rows_of(attempts, "response_id")})
+        return match_retries(attempts)
+
+    def deliver(*responses):
+        job.handle_batch(job.transform(frame(responses, BAR_RESPONSES)), len(matched))
+
+    monkeypatch.setattr("stakeline.streaming.quotes.match_retries", noting)
+    requests = {1: ("A", day(1)), 2: ("B", day(1)), 3: ("A", day(2))}
+    deliver(*[response(number, *request, None, status=429) for number, request in requests.items()])
+    before = files_by_date(job.retries.path)
+    deliver(response(4, "A", day(1), 5, second=60), response(5, "A", day(2), 5, second=121))
+
+    assert matched == [{1, 2, 3}, {1, 3, 4, 5}]
+    assert changed_dates(before, job.retries.path) == [day(1)]
+    assert rows_of(job.result(), "response_id", "retry_id") == [(1, 4), (2, None), (3, None)]
