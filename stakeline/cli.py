@@ -13,7 +13,9 @@ import stakeline
 from stakeline import schemas
 from stakeline.errors import DataQualityError
 from stakeline.functions.money import DEFAULT_STAKE
-from stakeline.jobs import daily_run, ingest, maintenance
+from stakeline.jobs import backfill, compaction, daily_run, ingest, maintenance
+from stakeline.operators.history import HISTORY_START
+from stakeline.operators.layout import preview_prices
 from stakeline.plans.catalog import all_plans
 from stakeline.session import build_session
 from stakeline.sources import files
@@ -65,6 +67,22 @@ def _run(options: argparse.Namespace) -> None:
     print(files.read_text(build_session(), f"{options.output}/{daily_run.REPORT}"), end="")
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Add the closes since 2019 to the price table, then check, compare and report."""
+    spark = build_session()
+    result = backfill.run_backfill(
+        read_instrument_list(spark, options.instruments),
+        _ticker_changes(options),
+        _read(options, options.responses, schemas.HISTORY_RESPONSES),
+        DatedTable(spark, f"{options.output}/{daily_run.PRICE_TABLE}"),
+        options.output,
+        options.stake,
+        options.since,
+    )
+    result.preview.show()
+    print(files.read_text(spark, result.report_path), end="")
+
+
 def _catch_up(options: argparse.Namespace) -> None:
     """Load every trading day that the price table has missed."""
     table = _price_table(options)
@@ -100,15 +118,27 @@ def _restate(options: argparse.Namespace) -> None:
     maintenance.restate_symbols(_price_table(options), _ticker_changes(options))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of the price table."""
+    dates = compaction.compact(_price_table(options), options.file_megabytes * 2**20)
+    logger.info("dates compacted: %d", len(dates))
+
+
+def _preview(options: argparse.Namespace) -> None:
+    """Show the first rows of the price table in company order."""
+    preview_prices(_price_table(options).read(), options.rows).show(options.rows)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in a folder."""
     spark = build_session()
     job_type, tables = _STREAMS[options.job]
     job = job_type(spark, options.output, *[read_table(spark, options.data, t) for t in tables])
     if options.every:
-        job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
+        stream = job.read_inbox(options.inbox)
+        job.start(stream, options.partitions, processingTime=options.every).awaitTermination()
     else:
-        job.drain(options.inbox)
+        job.drain(options.inbox, options.partitions)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -116,6 +146,7 @@ def _query(options: argparse.Namespace) -> None:
     result = all_plans()[options.name](build_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
+        logger.info("wrote the result to %s", options.output)
     else:
         result.show(truncate=60)
 
@@ -123,7 +154,7 @@ def _query(options: argparse.Namespace) -> None:
 def _list(options: argparse.Namespace) -> None:
     """Show the ready-made queries."""
     for name, plan in all_plans().items():
-        print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
+        print(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}")
 
 
 def _read(options: argparse.Namespace, path: str, schema: StructType) -> DataFrame:
@@ -144,7 +175,8 @@ def _price_table(options: argparse.Namespace) -> DatedTable:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folder, formats, renames, feed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    folder, formats, renames, feed, day = groups
     folder.add_argument("--output", required=True, help="the job's folder, the same on every run")
     formats.add_argument(
         "--format", choices=("parquet", "json"), default="parquet", help="of all inputs but CSV"
@@ -152,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     renames.add_argument("--ticker-changes", help="renamed tickers; default: two well-known ones")
     feed.add_argument("--instruments", required=True, help="CSV of company_name and symbol")
     feed.add_argument("--responses", required=True, help="the quote service's landed responses")
-    feed.add_argument("--run-day", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd")
+    day.add_argument("--run-day", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd")
     feed.add_argument("--stake", type=float, default=DEFAULT_STAKE, help="default: %(default)s")
 
     parser = argparse.ArgumentParser(prog="stakeline", description=stakeline.__doc__)
@@ -166,11 +198,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    run = command("run", _run, feed, renames, formats, folder)
+    run = command("run", _run, feed, day, renames, formats, folder)
     run.add_argument("--strict", action="store_true", help="fail on a missing close or a duplicate")
     run.add_argument("--quick-check", action="store_true", help="check only the compared dates")
 
-    catch_up = command("catch-up", _catch_up, feed, renames, formats, folder)
+    history = command("backfill", _backfill, feed, renames, formats, folder)
+    history.add_argument(
+        "--since", type=date.fromisoformat, default=HISTORY_START, help="default: %(default)s"
+    )
+
+    catch_up = command("catch-up", _catch_up, feed, day, renames, formats, folder)
     catch_up.add_argument("--market-days", required=True, help="the exchange's calendar")
 
     update = command("update", _update, formats, folder)
@@ -182,11 +219,18 @@ def _parser() -> argparse.ArgumentParser:
     command("dedup", _dedup, folder)
     command("restate", _restate, renames, formats, folder)
 
+    compact = command("compact", _compact, folder)
+    compact.add_argument("--file-megabytes", type=int, default=128, help="default: %(default)s")
+
+    preview = command("preview", _preview, folder)
+    preview.add_argument("--rows", type=int, default=20, help="default: %(default)s")
+
     stream = command("stream", _stream, folder)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder that files arrive in")
     stream.add_argument("--data", default=".", help="the folder with any further input tables")
     stream.add_argument("--every", help="such as '5 minutes'; default: stop once caught up")
+    stream.add_argument("--partitions", type=int, help="of the state; the first start fixes them")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_plans(), metavar="NAME", help="one that 'list' shows")

@@ -18,7 +18,7 @@ from stakeline.operators.requests import dates_due
 from stakeline.schemas import schema_of
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import replace_table
-from stakeline.workspace import materialize
+from stakeline.workspace import materialize, store
 
 QUARANTINE = schema_of(
     company_name="string",
@@ -47,7 +47,7 @@ class QuoteFeed:
 
 def load_all(feed: QuoteFeed, table: DatedTable, rejects_path: str) -> None:
     """Replace every date that has a usable response, and set the unusable responses aside."""
-    parsed = materialize(quotes.compact_quotes(feed.responses))
+    parsed = store(quotes.compact_quotes(feed.responses))
     replace_table(parsed.where(~quotes.is_usable()).drop("close"), rejects_path)
     table.replace_dates(quotes.price_instruments(feed.instruments, feed.ticker_changes, parsed))
 
@@ -119,10 +119,12 @@ def catch_up(
     """Load the missed dates, oldest first, and return those that this run tried.
 
     The table is its own record of progress, as a date's folder appears complete or not at all.
-    A run that fails, or ends early after ``stop_after`` dates, is simply started again.
+    A run that fails, or ends early after ``stop_after`` dates, is simply started again. Dates that
+    were tried in vain come last, so that they cannot hold up the others.
     """
     table.recover()
-    pending = missed_dates(table, market_days, through)[:stop_after]
+    tried = set(_quarantine(table.spark, quarantine_dir).dates())
+    pending = sorted(missed_dates(table, market_days, through), key=tried.__contains__)[:stop_after]
     for dates in batched(pending, dates_per_load):
         load_dates(feed, dates, table, quarantine_dir)
     return pending
@@ -131,7 +133,8 @@ def catch_up(
 def load_complete_dates(responses: DataFrame, table: DatedTable) -> DataFrame:
     """Write the closes of only those dates on which every requested ticker got one.
 
-    Returns a verdict for each date, with the number of rows that the table then holds for it.
+    A date that an earlier load wrote and that now fails is cleared. Returns a verdict for each
+    date, with the number of rows that the table then holds for it.
     """
     requests = materialize(quotes.request_prices(quotes.read_quotes(responses)))
     failed = F.col("price").isNull()
@@ -145,7 +148,8 @@ def load_complete_dates(responses: DataFrame, table: DatedTable) -> DataFrame:
     )
     complete = join_per_date(requests, verdicts.where("written"), "request_date", "left_semi")
     table.replace_dates(
-        complete.withColumnsRenamed({"ticker": "symbol", "request_date": table.date_column})
+        complete.withColumnsRenamed({"ticker": "symbol", "request_date": table.date_column}),
+        or_clear=distinct_dates(verdicts.where("NOT written"), "request_date"),
     )
     return table.with_row_counts(verdicts, "request_date", "stored_rows")
 
@@ -158,6 +162,13 @@ def backfill_history(
     since: date = history.HISTORY_START,
 ) -> None:
     """Load the closes of range responses, and set unreadable responses and bad bars aside."""
+    table.replace_dates(read_history(responses, ticker_changes, rejects_path, since))
+
+
+def read_history(
+    responses: DataFrame, ticker_changes: DataFrame, rejects_path: str, since: date
+) -> DataFrame:
+    """The closes in range responses; what gives none is written to ``rejects_path``."""
     ranges = materialize(history.read_ranges(responses, ticker_changes))
     replace_table(history.faulty_bars(ranges), rejects_path)
-    table.replace_dates(history.history_closes(history.symbol_bars(ranges, since)))
+    return history.history_closes(history.symbol_bars(ranges, since))

@@ -12,18 +12,23 @@ from stakeline.operators.calendar import distinct_dates, join_per_date
 from stakeline.operators.comparison import POSITION
 from stakeline.operators.joins import join_lookup
 from stakeline.operators.quality import UNIQUE_KEY, repeated_keys, uniqueness_by_date
-from stakeline.operators.tickers import apply_renames
+from stakeline.operators.tickers import apply_renames, direct_changes
 from stakeline.operators.updates import UPDATE_KEY, is_complete_update, winning_updates
+from stakeline.sources import files
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import replace_table
-from stakeline.workspace import materialize
+from stakeline.workspace import materialize, shared_root
 
 
 def replace_by_batches(table: DatedTable, updates: DataFrame) -> None:
     """Apply update batches in order; each becomes the whole content of the dates it has."""
-    delivered = materialize(updates.distinct())
-    for batch_no in sorted(delivered.agg(F.collect_set("batch_no")).first()[0]):
-        table.replace_dates(delivered.where(F.col("batch_no") == batch_no))
+    spark = table.spark
+    staging = files.StagingFolder(spark, shared_root(spark))
+    updates.distinct().write.partitionBy("batch_no").parquet(staging.path)
+    batches = [name for name in files.list_names(spark, staging.path) if "=" in name]
+    for batch in sorted(batches, key=lambda name: int(name.partition("=")[2])):
+        table.replace_dates(spark.read.schema(table.schema).parquet(f"{staging.path}/{batch}"))
+    staging.discard()
 
 
 def merge_updates(table: DatedTable, updates: DataFrame, rejects_path: str) -> None:
@@ -48,8 +53,9 @@ def remove_duplicates(table: DatedTable) -> None:
 
 
 def restate_symbols(table: DatedTable, ticker_changes: DataFrame) -> None:
-    """Move rows from before a rename to the new symbol; each run follows one rename."""
+    """Move rows from before a rename to the symbol at the end of its chain of later renames."""
     table.recover()
+    ticker_changes = direct_changes(ticker_changes)
     keys = table.read().select(F.col("symbol").alias("ticker"), "price_date")
     renamed = apply_renames(keys, ticker_changes, "ticker", "price_date")
     table.rewrite_dates(
@@ -70,10 +76,13 @@ def publish_unique_dates(
 ) -> DataFrame:
     """Publish the dates on which ``key`` is unique, and return a verdict for every date.
 
-    With ``strict``, a duplicate on any date fails the job and nothing is published.
+    A date that was published earlier and now fails is withdrawn. With ``strict``, a duplicate on
+    any date fails the job and the table stays as it was.
     """
     verdicts = materialize(uniqueness_by_date(prices, key))
-    if strict and (failed := distinct_dates(verdicts.where("NOT passed"))):
+    failed = distinct_dates(verdicts.where("NOT passed"))
+    if strict and failed:
         raise DuplicateRowsError(f"{len(failed)} dates hold duplicates, the first is {failed[0]}")
-    table.replace_dates(join_per_date(prices, verdicts.where("passed"), how="left_semi"))
+    passed = join_per_date(prices, verdicts.where("passed"), how="left_semi")
+    table.replace_dates(passed, or_clear=failed)
     return table.with_row_counts(verdicts, "price_date", "published_rows")

@@ -37,6 +37,12 @@ def first_rows(frame: DataFrame, order: Sequence[str], rows: int = 20) -> DataFr
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def preview_prices(prices: DataFrame, rows: int = 20) -> DataFrame:
+    """The first ``rows`` rows of a price table in company order."""
+    order = ("company_name", "price_date", "symbol", "initial_investment", "price")
+    return first_rows(prices, order, rows)
+
+
 def with_row_index(parquet_scan: DataFrame) -> DataFrame:
     """Number the rows of Parquet files from 0 without gaps, in a leading ``row_index``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.calendar import join_per_date, on_open_days, place_in_calendar
-from stakeline.operators.closes import close_span, daily_closes, quoted_rows, symbol_history
+from stakeline.operators.closes import daily_closes, symbol_history
 from stakeline.operators.joins import join_lookup
 from stakeline.operators.quotes import latest_closes, read_quotes, with_symbol
 from stakeline.operators.tickers import apply_renames
@@ -79,39 +79,6 @@ def reconcile(
     return both.withColumn("finding", finding).where(F.col("finding").isNotNull())
 
 
-def check_coverage(listed: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
-    """Hold the instrument list against the stored closes, by current symbol.
-
-    ``status`` is 'compared' for a listed symbol with closes on the table's first and last date.
-    Otherwise it tells why the comparison has no result: 'never_priced', 'starts_late' or
-    'ends_early'. A stored symbol that the list lacks is 'unlisted'.
-    """
-    start, end = close_span(prices).literals()
-    stored = (
-        quoted_rows(prices)
-        .groupBy("symbol")
-        .agg(F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
-    )
-    wanted = listed.select("symbol", F.lit(True).alias("is_listed")).dropna()
-    symbols = (
-        apply_renames(stored.unionByName(wanted, allowMissingColumns=True), changes)
-        .groupBy("symbol")
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.max("is_listed").alias("is_listed"),
-        )
-    )
-    status = (
-        F.when(F.col("is_listed").isNull(), "unlisted")
-        .when(F.col("first_date").isNull(), "never_priced")
-        .when(F.col("first_date") > start, "starts_late")
-        .when(F.col("last_date") < end, "ends_early")
-        .otherwise("compared")
-    )
-    return symbols.select("symbol", "first_date", "last_date", status.alias("status"))
-
-
 def find_gaps(prices: DataFrame, market_days: DataFrame) -> DataFrame:
     """The stretches of open days between two closes of a symbol."""
     closes = join_per_date(daily_closes(prices), place_in_calendar(prices, market_days))

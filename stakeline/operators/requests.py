@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stakeline.functions.dates import date_literal, window_end, window_start
 from stakeline.functions.payloads import request_path
 from stakeline.operators.calendar import Span, join_per_date, on_open_days
+from stakeline.operators.quality import find_gaps
 from stakeline.operators.skew import spread
-from stakeline.operators.tickers import apply_renames, ticker_periods
+from stakeline.operators.tickers import apply_renames, direct_changes, ticker_periods
 from stakeline.workspace import materialize
 
 
@@ -65,9 +66,13 @@ def plan_requests(
     )
 
 
-def plan_gap_requests(gaps: DataFrame, changes: DataFrame) -> DataFrame:
-    """One range request per gap in a symbol's prices, split wherever its ticker changed."""
-    gaps = materialize(gaps)
+def plan_gap_requests(prices: DataFrame, market_days: DataFrame, changes: DataFrame) -> DataFrame:
+    """One range request per gap in a company's prices, split wherever its ticker changed.
+
+    Rows from before a rename count under today's symbol, so that a gap may span any number of them.
+    """
+    changes = direct_changes(changes)
+    gaps = materialize(find_gaps(apply_renames(prices, changes, as_of="price_date"), market_days))
     first, last = _clip_to_period(F.col("gap_from"), F.col("gap_to"))
     return (
         gaps.join(ticker_periods(gaps, changes), "symbol")

@@ -1,6 +1,6 @@
 """The versions that a close went through as the quote service revised it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from stakeline.functions.dates import epoch_seconds
 from stakeline.functions.money import percent_change, to_cents
 from stakeline.operators.calendar import Span
-from stakeline.operators.quotes import FETCH_ORDER, REQUEST, is_usable, read_quotes, with_symbol
+from stakeline.operators.joins import join_salted
+from stakeline.operators.quotes import FETCH_ORDER, REQUEST, is_usable, read_quotes
 from stakeline.operators.ranges import quantile_cuts, range_edges, with_range
 from stakeline.operators.ranking import rank_descending
 from stakeline.operators.skew import hot_key_shards
+from stakeline.operators.tickers import period_covers, ticker_periods
 from stakeline.workspace import materialize
 
 _SLICE = (*REQUEST, "slice")
@@ -91,34 +93,40 @@ def _seams(runs: DataFrame) -> DataFrame:
     )
 
 
-def compare_revisions(responses: DataFrame, changes: DataFrame, span: Span) -> DataFrame:
-    """Each symbol's change and rank over ``span``, by the first answers and by the latest.
+def compare_revisions(
+    instruments: DataFrame, changes: DataFrame, responses: DataFrame, span: Span
+) -> DataFrame:
+    """Each instrument's change and rank over ``span``, by the first answers and by the latest.
 
     The difference tells how far a comparison made as soon as there are closes can be trusted.
-    Only symbols with a close on both dates take part.
+    Only instruments with a close on both dates take part; the latest ranks are the daily job's.
     """
     start, end = span.literals()
-    relevant = with_symbol(responses.where(F.col("request_date").isin(start, end)), changes)
+    quotes = read_quotes(responses.where(F.col("request_date").isin(start, end))).where(is_usable())
+    closes = quotes.groupBy(*REQUEST).agg(
+        to_cents(F.min_by("close", F.struct(*FETCH_ORDER))).alias("first"),
+        to_cents(F.max_by("close", F.struct(*FETCH_ORDER))).alias("latest"),
+    )
 
-    def reading(name: str, pick: Callable[[str, Column], Column]) -> Column:
+    def reading(answers: str) -> Column:
         start_price, end_price = (
-            to_cents(pick("close", F.when(F.col("request_date") == day, F.struct(*FETCH_ORDER))))
-            for day in (start, end)
+            F.max(F.when(F.col("request_date") == day, F.col(answers))) for day in (start, end)
         )
         change = percent_change(start_price, end_price)
-        return F.struct(F.lit(name).alias("answers"), change.alias("change"))
+        return F.struct(F.lit(answers).alias("answers"), change.alias("change"))
 
     readings = (
-        read_quotes(relevant)
-        .where(is_usable())
+        closes.join(ticker_periods(instruments, changes), "ticker")
+        .where(period_covers("request_date"))
         .groupBy("symbol")
-        .agg(F.array(reading("first", F.min_by), reading("latest", F.max_by)).alias("readings"))
+        .agg(F.array(reading("first"), reading("latest")).alias("readings"))
         .select("symbol", F.inline("readings"))
         .dropna()
     )
+    followed = join_salted(instruments, readings, ["symbol"], deal_by="company_name")
     return (
-        rank_descending(readings, "change", ["answers"])
-        .groupBy("symbol")
+        rank_descending(followed, "change", ["answers"])
+        .groupBy("company_name", "symbol")
         .pivot("answers", ["first", "latest"])
         .agg(F.max("change").alias("change_percentage"), F.max("rank").alias("rank"))
     )

@@ -78,7 +78,18 @@ def period_covers(day: str) -> Column:
 
 
 def resolve_chains(changes: DataFrame) -> DataFrame:
-    """Follow each old ticker through all later renames to its ``current_symbol``.
+    """Follow each old ticker through all later renames to its ``current_symbol``."""
+    return _chains(changes).select("old_symbol", "current_symbol", "renames", "last_changed_on")
+
+
+def direct_changes(changes: DataFrame) -> DataFrame:
+    """Ticker changes that lead from each old ticker straight to the end of its chain."""
+    ends = _chains(changes).withColumnRenamed("current_symbol", "symbol")
+    return ends.select("old_symbol", "symbol", "changed_on")
+
+
+def _chains(changes: DataFrame) -> DataFrame:
+    """The whole path from each old ticker.
 
     Every pass joins each path with the path that starts at its end, so the longest chain is
     done after log2(length) passes. Dates must rise along a path, which ends any cycle.
@@ -93,7 +104,7 @@ def resolve_chains(changes: DataFrame) -> DataFrame:
     )
     while not paths.where("growing").isEmpty():
         paths = materialize(_extend_paths(paths))
-    return paths.select("old_symbol", "current_symbol", "renames", "last_changed_on")
+    return paths
 
 
 def _extend_paths(paths: DataFrame) -> DataFrame:

@@ -1,7 +1,14 @@
 """The results of ``plans.comparison`` in DuckDB's SQL."""
 
 from stakeline.plans.loading_sql import HISTORY_BACKFILL
-from stakeline.plans.shared_sql import LOADED, PRICE_COLUMNS, RANKED_POSITIONS, cents, compared
+from stakeline.plans.shared_sql import (
+    FOLLOWED,
+    LOADED,
+    PRICE_COLUMNS,
+    RANKED_POSITIONS,
+    cents,
+    compared,
+)
 
 _AMOUNTS = (
     "initial_investment",
@@ -127,3 +134,20 @@ WHERE price_date = (SELECT min(price_date) FROM daily_prices)
 UNION ALL
 SELECT 'end', {PRICE_COLUMNS} FROM daily_prices
 WHERE price_date = (SELECT max(price_date) FROM daily_prices)"""
+
+BACKFILLED_COMPARISON = f"""
+WITH {FOLLOWED},
+missing AS (FROM ({HISTORY_BACKFILL}) h ANTI JOIN daily_prices USING (symbol, price_date)),
+filled AS (
+    SELECT {PRICE_COLUMNS} FROM daily_prices
+    UNION ALL
+    SELECT company_name, symbol, 10000, price_date, price FROM followed JOIN missing USING (symbol)
+),
+counted AS (
+    SELECT company_name, symbol, initial_investment, count(*) AS table_rows FROM filled GROUP BY ALL
+),
+{compared("filled")}, {_PUBLISHED}
+SELECT c.*, start_price, end_price, current_value, change_percentage, rank
+FROM published p JOIN counted c
+  ON c.company_name IS NOT DISTINCT FROM p.company_name AND c.symbol IS NOT DISTINCT FROM p.symbol
+ AND c.initial_investment = p.initial_investment"""

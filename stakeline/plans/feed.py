@@ -8,7 +8,7 @@ from stakeline.operators import feed
 from stakeline.operators.calendar import Span
 from stakeline.operators.requests import dates_due
 from stakeline.operators.revisions import close_versions, compare_revisions
-from stakeline.plans.inputs import FIRST_RUN_DAY
+from stakeline.plans.inputs import FIRST_RUN_DAY, quote_feed
 from stakeline.sources.tables import read_for_parsing, read_table
 
 
@@ -23,12 +23,10 @@ def close_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_impact(spark: SparkSession, data_dir: str, run_day: date = FIRST_RUN_DAY) -> DataFrame:
-    """How revised closes moved each symbol's change and rank between a run's two dates."""
-    return compare_revisions(
-        read_table(spark, data_dir, "bar_responses"),
-        read_table(spark, data_dir, "ticker_changes"),
-        Span.of(dates_due(spark, run_day, stored=Span(None, None))),
-    )
+    """How revised closes moved each instrument's change and rank between a run's two dates."""
+    given = quote_feed(spark, data_dir)
+    span = Span.of(dates_due(spark, run_day, stored=Span(None, None)))
+    return compare_revisions(given.instruments, given.ticker_changes, given.responses, span)
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``plans.feed`` in DuckDB's SQL."""
 
-from stakeline.plans.shared_sql import QUOTES, cents, json_number, symbol_of
+from stakeline.plans.shared_sql import FOLLOWED, QUOTES, cents, json_number, ticker_on
 
 RESPONSE_OUTCOMES = f"""
 WITH {QUOTES},
@@ -35,23 +35,24 @@ SELECT ticker, request_date, CAST(row_number() OVER request AS INTEGER) AS versi
 FROM changes WINDOW request AS (PARTITION BY ticker, request_date ORDER BY fetched_at)"""
 
 REVISION_IMPACT = f"""
-WITH {QUOTES},
-renamed AS (
-    SELECT *, {symbol_of("q.ticker", "q.request_date")} AS symbol, {cents("close")} AS price
-    FROM quotes q WHERE close IS NOT NULL
-),
+WITH {QUOTES}, {FOLLOWED},
 answers AS (
-    SELECT symbol, request_date, first(price ORDER BY fetched_at, response_id) AS early,
-           last(price ORDER BY fetched_at, response_id) AS late
-    FROM renamed GROUP BY ALL
+    SELECT ticker, request_date, first({cents("close")} ORDER BY fetched_at, response_id) AS early,
+           last({cents("close")} ORDER BY fetched_at, response_id) AS late
+    FROM quotes WHERE close IS NOT NULL GROUP BY ALL
+),
+asked AS (
+    SELECT *, {ticker_on("f.symbol", "DATE '2023-03-13'")} AS start_ticker,
+           {ticker_on("f.symbol", "DATE '2025-03-12'")} AS end_ticker
+    FROM followed f
 ),
 changes AS (
-    SELECT s.symbol, (e.early - s.early) / nullif(s.early, 0) * 100 AS early,
+    SELECT company_name, symbol, (e.early - s.early) / nullif(s.early, 0) * 100 AS early,
            (e.late - s.late) / nullif(s.late, 0) * 100 AS late
-    FROM answers s JOIN answers e ON e.symbol = s.symbol
+    FROM asked JOIN answers s ON s.ticker = start_ticker JOIN answers e ON e.ticker = end_ticker
     WHERE s.request_date = DATE '2023-03-13' AND e.request_date = DATE '2025-03-12'
 )
-SELECT symbol, early AS first_change_percentage,
+SELECT company_name, symbol, early AS first_change_percentage,
        if(early IS NULL, NULL, rank() OVER (ORDER BY early DESC NULLS LAST)) AS first_rank,
        late AS latest_change_percentage,
        if(late IS NULL, NULL, rank() OVER (ORDER BY late DESC NULLS LAST)) AS latest_rank

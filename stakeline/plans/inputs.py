@@ -4,11 +4,13 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakeline.jobs.ingest import QuoteFeed
 from stakeline.sources.csv_files import land_files
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import read_table
+from stakeline.workspace import materialize
 
 FIRST_RUN_DAY = date(2025, 3, 13)
 LATER_RUN_DAY = date(2025, 3, 21)
@@ -43,6 +45,17 @@ def stored_prices(spark: SparkSession, data_dir: str, path: str) -> DatedTable:
     return table
 
 
+def stored_in_two_loads(spark: SparkSession, data_dir: str, path: str) -> DatedTable:
+    """Like ``stored_prices``, but with each date's rows alternating between two files."""
+    table = DatedTable(spark, path)
+    by_date = read_table(spark, data_dir, "daily_prices").hint("rebalance", "price_date")
+    load = F.monotonically_increasing_id() % 2
+    rows = materialize(by_date.sortWithinPartitions("price_date").withColumn("load", load))
+    for number in range(2):
+        table.append(rows.where(F.col("load") == number))
+    return table
+
+
 def landed_files(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
     """Write the raw files of table ``name`` into ``folder``, and return where they are."""
     land_files(read_table(spark, data_dir, name), f"{folder}/{name}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.jobs import deliveries, ingest
 from stakeline.operators.calendar import date_span
-from stakeline.operators.quality import find_gaps
+from stakeline.operators.companies import resolve_companies
 from stakeline.operators.requests import plan_gap_requests, plan_refreshes, plan_requests
 from stakeline.operators.tickers import resolve_chains
 from stakeline.plans.inputs import (
@@ -49,6 +49,12 @@ def rename_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_chains(read_table(spark, data_dir, "ticker_changes"))
 
 
+def company_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the instrument list that are one company, despite old tickers and spelling."""
+    listed = read_table(spark, data_dir, "instruments")
+    return resolve_companies(listed, read_table(spark, data_dir, "ticker_changes"))
+
+
 def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh of the stored prices would ask for, on each day of the calendar."""
     stored = date_span(read_table(spark, data_dir, "daily_prices"))
@@ -67,9 +73,11 @@ def request_plan(spark: SparkSession, data_dir: str, run_day: date = FIRST_RUN_D
 
 def gap_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range requests that would fill the gaps in the stored prices."""
-    prices = read_table(spark, data_dir, "daily_prices")
-    gaps = find_gaps(prices, read_table(spark, data_dir, "market_days"))
-    return plan_gap_requests(gaps, read_table(spark, data_dir, "ticker_changes"))
+    return plan_gap_requests(
+        read_table(spark, data_dir, "daily_prices"),
+        read_table(spark, data_dir, "market_days"),
+        read_table(spark, data_dir, "ticker_changes"),
+    )
 
 
 def closing_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

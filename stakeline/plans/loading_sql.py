@@ -1,11 +1,15 @@
 """The results of ``plans.loading`` in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from stakeline.plans.quality_sql import PRICE_GAPS
 from stakeline.plans.shared_sql import (
+    DIRECT_CHANGES,
     FOLLOWED,
     LOADED,
     PRICE_COLUMNS,
     QUOTES,
+    RESTATED,
     cents,
     csv_lines,
     json_number,
@@ -78,14 +82,15 @@ SELECT *, '/v2/aggs/ticker/' || ticker || '/range/1/day/' || request_date || '/'
 FROM requests"""
 
 GAP_REQUEST_PLAN = f"""
-WITH missing AS (
+WITH {RESTATED},
+missing AS (
     SELECT symbol, gap_from, gap_from + unnest(range(gap_to - gap_from + 1))::INT AS missed
-    FROM ({PRICE_GAPS})
+    FROM ({PRICE_GAPS.replace("daily_prices", "restated")})
 ),
-named AS (SELECT *, {ticker_on("m.symbol", "m.missed")} AS ticker FROM missing m),
+named AS (SELECT *, {ticker_on("m.symbol", "m.missed", "direct")} AS ticker FROM missing m),
 periods AS (
     SELECT *, (
-        SELECT min(changed_on) FROM ticker_changes t
+        SELECT min(changed_on) FROM direct t
         WHERE t.symbol = n.symbol AND changed_on > missed
     ) AS next_change
     FROM named n
@@ -189,3 +194,29 @@ SELECT * EXCLUDE (well_formed),
             WHEN price IS NULL THEN 'bad_price'
             ELSE 'ok' END AS status
 FROM typed"""
+
+
+def _tidy(text: str) -> str:
+    return f"nullif(translate(trim({text}, ' '), '{ascii_lowercase}', '{ascii_uppercase}'), '')"
+
+
+COMPANY_IDENTITY_RESOLUTION = f"""
+WITH RECURSIVE entries AS MATERIALIZED (
+    SELECT row_number() OVER () AS entry, i.*, {_tidy("company_name")} AS tidy_name,
+           coalesce(d.symbol, {_tidy("i.symbol")}) AS current_symbol
+    FROM (SELECT company_name, symbol, count(*) AS listed_rows FROM instruments GROUP BY ALL) i
+    LEFT JOIN {DIRECT_CHANGES} d ON d.old_symbol = {_tidy("i.symbol")}
+),
+links AS (
+    SELECT a.entry, b.entry AS other FROM entries a JOIN entries b USING (current_symbol)
+    UNION
+    SELECT a.entry, b.entry FROM entries a JOIN entries b USING (tidy_name)
+),
+reached AS (
+    SELECT entry, entry AS other FROM entries
+    UNION
+    SELECT r.entry, l.other FROM reached r JOIN links l ON l.entry = r.other
+)
+SELECT e.company_name, e.symbol, e.listed_rows, e.current_symbol,
+       min(o.current_symbol) AS company_symbol, count(*) AS company_entries
+FROM entries e JOIN reached r USING (entry) JOIN entries o ON o.entry = r.other GROUP BY ALL"""

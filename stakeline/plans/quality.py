@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stakeline.jobs.maintenance import publish_unique_dates
 from stakeline.operators import quality
 from stakeline.operators.comparison import POSITION
-from stakeline.operators.layout import first_rows, pivot_dates
+from stakeline.operators.coverage import check_coverage
+from stakeline.operators.layout import pivot_dates, preview_prices
 from stakeline.plans.inputs import REPORTING_DATES
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import read_for_parsing, read_table
@@ -18,8 +19,7 @@ from stakeline.workspace import new_folder
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows in company order."""
-    order = ("company_name", "price_date", "symbol", "initial_investment", "price")
-    return first_rows(read_table(spark, data_dir, "daily_prices"), order)
+    return preview_prices(read_table(spark, data_dir, "daily_prices"))
 
 
 def price_pivot_by_date(
@@ -59,8 +59,8 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which listed symbols the stored prices can compare, and why not the others."""
-    return quality.check_coverage(
+    """Which listed or stored symbols have a result in the comparison, and why not the others."""
+    return check_coverage(
         read_table(spark, data_dir, "instruments"),
         read_table(spark, data_dir, "daily_prices"),
         read_table(spark, data_dir, "ticker_changes"),

@@ -3,10 +3,12 @@
 from stakeline.plans.inputs import REPORTING_DATES
 from stakeline.plans.shared_sql import (
     CLOSES,
+    DIRECT_CHANGES,
     FOLLOWED,
     MOVES,
     PRICE_COLUMNS,
     SYMBOL_CLOSES,
+    compared,
     symbol_of,
 )
 
@@ -63,20 +65,36 @@ FROM kept FULL JOIN answered USING (symbol, price_date)
 WHERE coalesce(abs(stored_price - source_price) > 0.001, true)"""
 
 LIST_COVERAGE = f"""
-WITH {CLOSES}, {FOLLOWED},
-listed AS (SELECT DISTINCT symbol, true AS is_listed FROM followed WHERE symbol IS NOT NULL),
+WITH {FOLLOWED}, {compared("daily_prices")},
+listed AS (SELECT DISTINCT symbol, true AS is_listed FROM followed),
 kept AS (
-    SELECT coalesce(t.symbol, c.symbol) AS symbol, min(price_date) AS first_date,
-           max(price_date) AS last_date
-    FROM closes c LEFT JOIN ticker_changes t ON t.old_symbol = c.symbol GROUP BY 1
+    SELECT symbol, min(price_date) AS first_date, max(price_date) AS last_date
+    FROM daily_prices GROUP BY symbol
+),
+outcomes AS (
+    SELECT symbol,
+           CASE WHEN count(change_percentage) > 0 THEN 'compared'
+                WHEN count(start_price + end_price) > 0 THEN 'zero_price'
+                WHEN count(DISTINCT initial_investment) > 1 THEN 'split_by_stake'
+                ELSE 'split_by_name' END AS outcome
+    FROM compared WHERE coalesce(start_price, end_price) IS NOT NULL
+    GROUP BY symbol HAVING count(start_price) > 0 AND count(end_price) > 0
+),
+tickers AS (
+    SELECT s.*, coalesce(d.symbol, s.symbol) AS company,
+           (SELECT start_date FROM ends) AS start_date, (SELECT end_date FROM ends) AS end_date
+    FROM (FROM listed FULL JOIN kept USING (symbol) LEFT JOIN outcomes USING (symbol)) s
+    LEFT JOIN {DIRECT_CHANGES} d ON d.old_symbol = s.symbol
+    WHERE s.symbol IS NOT NULL
 )
-SELECT symbol, first_date, last_date,
-       CASE WHEN is_listed IS NULL THEN 'unlisted'
-            WHEN first_date IS NULL THEN 'never_priced'
-            WHEN first_date > min(first_date) OVER () THEN 'starts_late'
-            WHEN last_date < max(last_date) OVER () THEN 'ends_early'
-            ELSE 'compared' END AS status
-FROM listed FULL JOIN kept USING (symbol)"""
+SELECT symbol, first_date, last_date, is_listed IS NOT NULL AS is_listed,
+       CASE WHEN outcome IS NOT NULL THEN outcome
+            WHEN first_date = start_date AND last_date = end_date THEN 'null_price'
+            WHEN count(first_date) OVER family = 0 THEN 'never_priced'
+            WHEN min(first_date) OVER family > start_date THEN 'starts_late'
+            WHEN max(last_date) OVER family < end_date THEN 'ends_early'
+            ELSE 'split_by_ticker' END AS status
+FROM tickers WINDOW family AS (PARTITION BY company)"""
 
 PRICE_GAPS = f"""
 WITH {MOVES}

@@ -14,18 +14,18 @@ def json_number(document: str, path: str) -> str:
     )
 
 
-def ticker_on(symbol: str, day: str) -> str:
+def ticker_on(symbol: str, day: str, changes: str = "ticker_changes") -> str:
     """SQL for the ticker that ``symbol`` had on ``day``."""
     return f"""coalesce((
-        SELECT min({{'on': t.changed_on, 'ticker': t.old_symbol}}).ticker FROM ticker_changes t
+        SELECT min({{'on': t.changed_on, 'ticker': t.old_symbol}}).ticker FROM {changes} t
         WHERE t.symbol = {symbol} AND t.changed_on > {day}
     ), {symbol})"""
 
 
-def symbol_of(ticker: str, day: str) -> str:
+def symbol_of(ticker: str, day: str, changes: str = "ticker_changes") -> str:
     """SQL for the symbol that ``ticker``, as used on ``day``, later became."""
     return f"""coalesce((
-        SELECT t.symbol FROM ticker_changes t WHERE t.old_symbol = {ticker} AND t.changed_on > {day}
+        SELECT t.symbol FROM {changes} t WHERE t.old_symbol = {ticker} AND t.changed_on > {day}
     ), {ticker})"""
 
 
@@ -104,6 +104,25 @@ symbol_closes AS (
     ) = 1
 )"""
 
+# A subquery in the shape of ``ticker_changes``, from each old ticker to the end of its chain.
+DIRECT_CHANGES = """(
+    WITH RECURSIVE walked AS (
+        SELECT old_symbol, symbol, changed_on, changed_on AS reached_on FROM ticker_changes
+        UNION ALL
+        SELECT w.old_symbol, c.symbol, w.changed_on, c.changed_on
+        FROM walked w JOIN ticker_changes c ON c.old_symbol = w.symbol AND c.changed_on > reached_on
+    )
+    SELECT old_symbol, arg_max(symbol, reached_on) AS symbol, changed_on FROM walked GROUP BY ALL
+)"""
+
+RESTATED = f"""
+direct AS MATERIALIZED {DIRECT_CHANGES},
+restated AS (
+    SELECT company_name, {symbol_of("p.symbol", "p.price_date", "direct")} AS symbol,
+           initial_investment, price_date, price
+    FROM daily_prices p
+)"""
+
 FOLLOWED = """
 followed AS (
     SELECT DISTINCT company_name, coalesce(c.symbol, i.symbol) AS symbol

@@ -4,11 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.jobs import csv_store, maintenance
-from stakeline.plans.inputs import stored_prices
+from stakeline.jobs import compaction, csv_store, maintenance
+from stakeline.operators.calendar import join_per_date
+from stakeline.plans.inputs import stored_in_two_loads, stored_prices
 from stakeline.sources.csv_files import write_csv
 from stakeline.sources.tables import read_table, spread_small_scan
-from stakeline.workspace import new_folder
+from stakeline.workspace import materialize, new_folder
 
 
 def date_batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,19 @@ def price_table_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def price_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each date's small files, and return all rows with their date's numbers of files."""
+    table = stored_in_two_loads(spark, data_dir, new_folder(spark, "compaction"))
+
+    def file_counts(alias: str) -> DataFrame:
+        return materialize(table.file_sizes().selectExpr("price_date", f"files AS {alias}"))
+
+    before = file_counts("files_before")
+    compaction.compact(table)
+    counted = join_per_date(join_per_date(table.read(), before), file_counts("files_after"))
+    return counted.select(*table.schema.names, "files_before", "files_after")
+
+
 def restate_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a renamed company one unbroken history under its new symbol."""
     table = stored_prices(spark, data_dir, new_folder(spark, "restate"))

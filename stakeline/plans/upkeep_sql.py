@@ -1,6 +1,6 @@
 """The results of ``plans.upkeep`` in DuckDB's SQL."""
 
-from stakeline.plans.shared_sql import PRICE_COLUMNS, symbol_of
+from stakeline.plans.shared_sql import PRICE_COLUMNS, RESTATED
 
 _IS_LAST_UPDATE = """row_number() OVER (
     PARTITION BY symbol, price_date ORDER BY batch_no DESC, issued_at DESC, update_id DESC
@@ -25,10 +25,7 @@ PRICE_TABLE_DEDUP = """
 SELECT company_name, symbol, initial_investment, price_date, max(price) AS price
 FROM daily_prices GROUP BY ALL"""
 
-RESTATE_RENAMED_SYMBOLS = f"""
-SELECT company_name, {symbol_of("p.symbol", "p.price_date")} AS symbol, initial_investment,
-       price_date, price
-FROM daily_prices p"""
+RESTATE_RENAMED_SYMBOLS = f"WITH {RESTATED} SELECT * FROM restated"
 
 REDATE_LATEST_DAY = """
 SELECT company_name, symbol, initial_investment,

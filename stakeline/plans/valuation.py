@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.operators import curves, portfolios
 from stakeline.operators.rebalancing import rebalance_on_drift
+from stakeline.operators.risk import value_at_risk
 from stakeline.sources.tables import read_table
 
 
@@ -40,6 +41,12 @@ def portfolio_annual_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.annual_yields(holdings, read_table(spark, data_dir, "daily_prices"))
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each portfolio would lose on the worst of a hundred days, going by the stored ones."""
+    holdings = read_table(spark, data_dir, "holdings")
+    return value_at_risk(holdings, read_table(spark, data_dir, "daily_prices"))
+
+
 def drift_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal stakes in each portfolio's symbols, evened out whenever one is a quarter ahead."""
     holdings = read_table(spark, data_dir, "holdings")

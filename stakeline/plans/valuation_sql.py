@@ -83,3 +83,24 @@ bisection AS (
 )
 SELECT t.portfolio_id, t.current_total, low AS annual_factor
 FROM totals t LEFT JOIN bisection b ON b.portfolio_id = t.portfolio_id AND step = 60"""
+
+PORTFOLIO_VALUE_AT_RISK = f"""
+WITH {LOTS},
+days AS (
+    SELECT DISTINCT price_date FROM closes WHERE price_date > (SELECT min(price_date) FROM closes)
+),
+gains AS (
+    SELECT *, price / lag(price) OVER (PARTITION BY symbol ORDER BY price_date) - 1 AS gain
+    FROM closes
+),
+replayed AS (SELECT *, unnest((SELECT list(price_date) FROM days)) AS price_date FROM lots),
+worst AS (
+    SELECT portfolio_id, -sum(shares * last_price * coalesce(gain, 0)) AS loss
+    FROM replayed LEFT JOIN gains USING (symbol, price_date) GROUP BY portfolio_id, price_date
+    QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY loss DESC)
+            <= ceil(count(*) OVER (PARTITION BY portfolio_id) / 100)
+),
+totals AS (SELECT portfolio_id, sum(shares * last_price) AS current_total FROM lots GROUP BY ALL)
+SELECT portfolio_id, current_total, (SELECT count(*) FROM days) AS scenarios,
+       min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+FROM totals LEFT JOIN worst USING (portfolio_id) GROUP BY portfolio_id, current_total"""

@@ -1,7 +1,7 @@
 """A Parquet table with one folder per date, changed a whole date at a time."""
 
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ class DatedTable:
             folders = [self.path] if self.exists() else []
         else:
             stored = sorted(set(dates).intersection(self.dates()))
-            folders = [f"{self.path}/{self.date_column}={day}" for day in stored]
+            folders = [self._folder(day) for day in stored]
         if not folders:
             return empty_table(self.spark, self.schema)
         return self._scan(folders, basePath=self.path).select(self.schema.names)
@@ -59,10 +59,18 @@ class DatedTable:
         counts = stored.agg(F.count("*").alias(alias))
         return join_per_date(per_date, counts, date_column, "left").fillna({alias: 0})
 
+    def file_sizes(self) -> DataFrame:
+        """For each date, the number of ``files`` that hold its rows, and their ``bytes``."""
+        columns = [self.date_column, "_metadata.file_path", "_metadata.file_size"]
+        each_file = self._scan([self.path]).select(columns).distinct()
+        return each_file.groupBy(self.date_column).agg(
+            F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        )
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to whatever their dates already hold."""
         self.recover()
-        self._write(rows, "append")
+        self._write(self._balanced(rows), "append")
 
     def replace_dates(self, rows: DataFrame, or_clear: Collection[date] = ()) -> None:
         """Make ``rows`` the whole content of their dates.
@@ -71,7 +79,7 @@ class DatedTable:
         """
         self.recover()
         stored = set(or_clear).intersection(self.dates()) if or_clear else set()
-        self._write(rows, "overwrite")
+        self._write(self._balanced(rows), "overwrite")
         if stored:
             for day in stored.difference(distinct_dates(rows, self.date_column)):
                 self._write_no_rows(day)
@@ -79,21 +87,35 @@ class DatedTable:
     def rewrite_dates(
         self, dates: Sequence[date], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the stored rows of ``dates`` by ``change(stored rows)``.
+        """Replace the stored rows of ``dates`` by ``change(stored rows)``."""
+        self.recover()
+        if dates:
+            self.swap_in(dates, self._balanced(change(self.read(dates))))
+
+    def swap_in(
+        self,
+        dates: Sequence[date],
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make ``rows``, which may be read from ``dates``, the whole content of those dates.
 
-        Spark drops a date's old files just before it moves the new ones in. The new rows are
-        therefore staged and noted first, so that ``recover`` can finish an interrupted rewrite.
+        They are written once, as they are partitioned, to a staging folder, where ``check`` may
+        refuse them by raising. A note is left and the folders are renamed into place, so that
+        ``recover`` can finish an interrupted swap. The old folders are kept under ``_replaced``.
         """
-        self.recover()
-        if not dates:
-            return
         staging = files.StagingFolder(self.spark, self._staging_root)
-        conform(change(self.read(dates)), self.schema).write.parquet(staging.path)
-        filled = set(distinct_dates(self._staged(staging.name), self.date_column))
-        if strays := sorted(filled.difference(dates)):
+        staged = replace(self, path=staging.path)
+        try:
+            staged._write(rows, "append")
+            if strays := sorted(set(staged.dates()).difference(dates)):
+                raise ValueError(f"there are rows for {strays[0]}, which is not to be replaced")
+            if check:
+                check(staged.read())
+        except Exception:
             staging.discard()
-            raise ValueError(f"the change produced rows for {strays[0]}, which it was not given")
-        emptied = [str(day) for day in dates if day not in filled]
+            raise
+        emptied = sorted(map(str, set(dates).difference(staged.dates())))
         files.write_text(self.spark, self._note, " ".join([staging.name, *emptied]) + "\n")
         self.recover()
         staging.discard()
@@ -118,9 +140,11 @@ class DatedTable:
         # A note without its line end was cut off before the table was touched.
         if note.endswith("\n"):
             name, *emptied = note.split()
-            self._write(self._staged(name), "overwrite")
-            for day in emptied:
-                self._write_no_rows(date.fromisoformat(day))
+            staged = replace(self, path=f"{self._staging_root}/{name}")
+            replaced = replace(self, path=f"{self.path}/_replaced/{name}")
+            for day in [*staged.dates(), *map(date.fromisoformat, emptied)]:
+                files.move(self.spark, self._folder(day), replaced._folder(day))
+                files.move(self.spark, staged._folder(day), self._folder(day))
             files.write_text(self.spark, self._note, "")
 
     @property
@@ -131,17 +155,20 @@ class DatedTable:
     def _note(self) -> str:
         return f"{self._staging_root}/pending"
 
-    def _staged(self, name: str) -> DataFrame:
-        return self._scan([f"{self._staging_root}/{name}"])
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.date_column}={day}"
 
     def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
         with files.listing_in_one_wave(self.spark):
             return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small date one file and splits a large one over many tasks.
-        balanced = conform(rows, self.schema).hint("rebalance", self.date_column)
-        writer = balanced.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        return conform(rows, self.schema).hint("rebalance", self.date_column)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = conform(rows, self.schema).write.mode(mode)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         with session_settings(self.spark, _WRITE_SETTINGS):
             writer.partitionBy(self.date_column).parquet(self.path)
 

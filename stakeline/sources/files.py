@@ -11,8 +11,13 @@ from stakeline.session import session_settings
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def _path(spark: SparkSession, path: str):
+    # Asking for the class by its whole name takes one call to the JVM instead of five.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -67,6 +72,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to the new path ``target``; False if there is no ``source``."""
+    system, origin = _locate(spark, source)
+    if not system.exists(origin):
+        return False
+    destination = _path(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+    return True
+
+
 class StagingFolder:
     """A uniquely named folder of this run's own making: the only kind that is ever removed."""
 
@@ -77,14 +94,7 @@ class StagingFolder:
 
     def hand_over(self, child: str, target: str) -> bool:
         """Move a staged folder to the new path ``target``; False if no such folder was staged."""
-        system, staged = _locate(self._spark, f"{self.path}/{child}")
-        if not system.exists(staged):
-            return False
-        _, destination = _locate(self._spark, target)
-        system.mkdirs(destination.getParent())
-        if not system.rename(staged, destination):
-            raise OSError(f"could not move {child} from {self.path} to {target}")
-        return True
+        return move(self._spark, f"{self.path}/{child}", target)
 
     def discard(self) -> None:
         """Remove the folder with all that was staged in it."""

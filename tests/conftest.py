@@ -35,6 +35,8 @@ def frame(spark) -> Callable[..., DataFrame]:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: generated ones in two sizes, awkward ones and empty ones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     generated = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(generated / "sf0.001"),

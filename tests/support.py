@@ -40,6 +40,12 @@ def price(symbol: str | None, on: date, close: float | None, stake: float = 1000
     return (f"{symbol} Inc.", symbol, stake, on, close)
 
 
+def series(symbol: str, *closes: float | None) -> list[tuple]:
+    """Rows of the price table from day 1 on; a day without a close gets no row."""
+    days = enumerate(closes, start=1)
+    return [price(symbol, day(number), float(close)) for number, close in days if close is not None]
+
+
 def response(
     number: int, ticker: str, on: date, close: float | None, second: float = 0, status: int = 200
 ) -> tuple:

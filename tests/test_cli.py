@@ -6,9 +6,10 @@ from pyspark.errors import AnalysisException
 
 from stakeline.cli import main
 from stakeline.plans.catalog import all_plans
-from stakeline.schemas import BAR_RESPONSES, MARKET_DAYS, PRICE_UPDATES
+from stakeline.schemas import BAR_RESPONSES, HISTORY_RESPONSES, MARKET_DAYS, PRICE_UPDATES
+from stakeline.sources import files
 from stakeline.sources.dated_table import DatedTable
-from tests.support import NOON, day, price, response, rows_of
+from tests.support import NOON, day, files_by_date, price, response, rows_of
 
 START, END = date(2022, 2, 8), date(2024, 2, 7)
 
@@ -66,6 +67,32 @@ def test_upkeep_commands_change_the_jobs_own_table(spark, frame, feed_options, t
     assert rows_of(table.read(), "symbol", "price") == [("META", 4), ("NEW", 9)]
 
 
+def test_a_backfill_fills_the_table_that_a_run_compares(spark, feed_options, tmp_path, capsys):
+    # Made up for the test: closes on 2 and 3 January 2019.
+    bars = [{"t": 1_546_387_200_000, "c": 2}, {"t": 1_546_473_600_000, "c": 3}]
+    ranges = [(1, "FB", date(2019, 1, 1), END, NOON, 200, json.dumps({"results": bars}))]
+    history = write_json_lines(tmp_path / "history.json", ranges, HISTORY_RESPONSES)
+    backfill = ["backfill", *feed_options[:-1], f"--responses={history}"]
+
+    assert main(backfill) == 0
+    assert "Growth %:  50.0" in capsys.readouterr().out
+    filled = files_by_date(tmp_path / "output/prices")
+    assert main(backfill) == 0
+    assert files_by_date(tmp_path / "output/prices") == filled
+
+    assert main(["run", *feed_options]) == 0
+    assert "Growth %:  200.0" in capsys.readouterr().out
+    assert main(["compact", f"--output={tmp_path}/output"]) == 0
+    assert main(["preview", f"--output={tmp_path}/output"]) == 0
+    assert capsys.readouterr().out.count("Social Co.") == 3
+
+
+def test_a_query_tells_where_it_wrote_its_report(spark, data_dirs, caplog):
+    assert main(["query", "results_report", "--data", data_dirs["odd"]]) == 0
+    path = caplog.messages[-1].removeprefix("wrote the report to ")
+    assert files.read_text(spark, path).startswith("Stock price comparison")
+
+
 def test_upkeep_of_a_mistyped_folder_fails(spark, tmp_path, caplog):
     assert main(["dedup", f"--output={tmp_path}"]) == 1
     assert "no price table" in caplog.text

@@ -89,6 +89,24 @@ def test_one_failed_ticker_keeps_its_whole_date_out(spark, feed, tmp_path):
     assert table.dates() == [day(1), day(3), day(4), day(5), day(6)]
 
 
+def test_a_date_that_was_complete_and_fails_later_is_cleared(spark, feed, tmp_path):
+    table = DatedTable(spark, str(tmp_path / "closes"), CLOSES)
+    ingest.load_complete_dates(feed.responses.where("ticker = 'A'"), table)
+    assert day(2) in table.dates()
+    verdicts = ingest.load_complete_dates(feed.responses, table)
+    assert rows_of(verdicts.where("NOT written")) == [(day(2), 2, 1, "B", False, 0)]
+    assert day(2) not in table.dates()
+
+
+def test_a_stepped_catch_up_gets_past_a_date_without_closes(spark, frame, feed, tmp_path):
+    table = DatedTable(spark, str(tmp_path / "prices"))
+    table.append(frame([price("A", day(-1), 99.0)]))
+    calendar = frame([(day(0), True), (day(1), True)], MARKET_DAYS)
+    arguments = (feed, calendar, day(1), table, str(tmp_path / "quarantine"))
+    assert [ingest.catch_up(*arguments, stop_after=1) for _ in range(2)] == [[day(0)], [day(1)]]
+    assert table.dates() == [day(-1), day(1)]
+
+
 def test_a_backfill_sets_bad_bars_aside_and_can_be_repeated(spark, frame, tmp_path):
     # Made up for the test: a range with two faulty bars, and a body that is cut off.
     first_day = 1_704_067_200_000

@@ -1,7 +1,8 @@
 """Changes to a stored table touch only their dates, and survive being stopped or repeated."""
 
-import shutil
+from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from stakeline.errors import DuplicateRowsError
 from stakeline.jobs import maintenance
 from stakeline.schemas import PRICE_UPDATES, PRICES, TICKER_CHANGES
+from stakeline.sources import files
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import replace_table
 from tests.support import NOON, assert_same_rows, changed_dates, day, files_by_date, price, rows_of
@@ -108,18 +110,64 @@ def test_a_change_may_not_overwrite_a_date_that_it_was_not_given(table, before):
     assert changed_dates(before, table.path) == []
 
 
-def test_a_stop_between_dropping_old_files_and_moving_new_ones_loses_nothing(table, monkeypatch):
-    def stop_at_the_worst_moment(self, rows, mode):
-        shutil.rmtree(f"{self.path}/price_date={day(1)}")
-        raise InterruptedError
+@pytest.mark.parametrize("moves_done", range(6))
+def test_a_stop_between_any_two_renames_loses_nothing(table, monkeypatch, moves_done):
+    move, attempts = files.move, count()
+
+    def stopping(*arguments):
+        if next(attempts) == moves_done:
+            raise InterruptedError
+        return move(*arguments)
+
+    def change(rows):
+        return rows.where(F.col("price") < 5).withColumn("price", F.col("price") * 10)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DatedTable, "_write", stop_at_the_worst_moment)
-        table.rewrite_dates([day(1)], lambda rows: rows.withColumn("price", F.col("price") * 10))
+        patch.setattr(files, "move", stopping)
+        table.rewrite_dates([day(1), day(2), day(3)], change)
 
     table.recover()
-    rewritten = [price("A", day(1), 10.0), price("B", day(1), 20.0)]
-    assert_same_rows(table.read(), rewritten + STORED[2:])
+    assert_same_rows(table.read(), [(*row[:-1], row[-1] * 10) for row in STORED[:4]])
+
+
+def test_a_rewrite_writes_once_and_keeps_the_old_files_aside(table, before, monkeypatch):
+    writes = Mock(side_effect=DatedTable._write)
+    monkeypatch.setattr(DatedTable, "_write", lambda *arguments: writes(*arguments))
+    table.rewrite_dates([day(1)], lambda rows: rows)
+    assert writes.call_count == 1
+    (replaced,) = Path(table.path, "_replaced").iterdir()
+    assert files_by_date(replaced) == {day(1): before[day(1)]}
+
+
+def test_each_batch_reads_only_its_own_files_in_numeric_order(frame, table, monkeypatch):
+    folders = []
+
+    def note_files(_, rows):
+        folders.append({Path(file).parent.name for file in rows.inputFiles()})
+
+    monkeypatch.setattr(DatedTable, "replace_dates", note_files)
+    updates = frame([(n, n, NOON, *STORED[0]) for n in (10, 9)], PRICE_UPDATES)
+    maintenance.replace_by_batches(table, updates)
+    assert folders == [{"batch_no=9"}, {"batch_no=10"}]
+
+
+def test_restating_follows_whole_chains_and_then_changes_nothing_more(frame, table, before):
+    chains = [("B", "C", day(2)), ("C", "D", day(3)), ("A", "Z", day(5)), ("Z", "A", day(6))]
+    for _ in range(2):
+        maintenance.restate_symbols(table, frame(chains, TICKER_CHANGES))
+        assert [symbol for _, symbol in rows_of(table.read(), "price_date", "symbol")] == [*"ADAAB"]
+    assert changed_dates(before, table.path) == [day(1)]
+
+
+def test_a_date_that_passed_the_gate_and_fails_later_is_withdrawn(spark, frame, tmp_path):
+    published = DatedTable(spark, str(tmp_path / "published"))
+    maintenance.publish_unique_dates(frame(STORED[:3]), published)
+    verdicts = maintenance.publish_unique_dates(frame(STORED[:4]), published)
+    assert rows_of(verdicts, "price_date", "passed", "published_rows") == [
+        (day(1), True, 2),
+        (day(2), False, 0),
+    ]
+    assert published.dates() == [day(1)]
 
 
 def test_the_gate_publishes_clean_dates_or_in_strict_mode_nothing(spark, frame, tmp_path):

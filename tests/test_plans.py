@@ -28,6 +28,7 @@ WITHOUT_SQL = {
     "distinct_tickers_approx",
     "drift_rebalancing",
     "next_month_rank_forecast",
+    "price_table_compaction",
     "return_factors",
     "risk_return_clusters",
     "similar_instruments_approx",

@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from stakeline.operators.requests import plan_gap_requests
 from stakeline.operators.tickers import apply_renames, period_covers, resolve_chains, ticker_periods
-from stakeline.schemas import TICKER_CHANGES
+from stakeline.schemas import MARKET_DAYS, TICKER_CHANGES
 from stakeline.sources.tables import known_changes
-from tests.support import assert_same_rows, day, rows_of
+from tests.support import assert_same_rows, day, price, rows_of
 
 
 def test_only_a_whole_ticker_is_renamed(spark, frame):
@@ -33,13 +33,27 @@ def test_every_date_has_exactly_one_ticker(frame):
     ]
 
 
+def gap_requests(frame, last_symbol, *changes):
+    prices = frame([price("OLD", day(1), 1.0), price(last_symbol, day(10), 1.0)])
+    calendar = frame([(day(number), True) for number in range(1, 11)], MARKET_DAYS)
+    return plan_gap_requests(prices, calendar, frame(changes, TICKER_CHANGES))
+
+
 def test_a_gap_is_requested_under_each_ticker_that_it_spans(frame):
-    gaps = frame([("NEW", day(2), day(9))], "symbol string, gap_from date, gap_to date")
-    requests = plan_gap_requests(gaps, frame([("OLD", "NEW", day(5))], TICKER_CHANGES))
-    assert rows_of(requests, "request_path") == [
+    assert rows_of(gap_requests(frame, "NEW", ("OLD", "NEW", day(5))), "request_path") == [
         ("/v2/aggs/ticker/NEW/range/1/day/2024-01-05/2024-01-09",),
         ("/v2/aggs/ticker/OLD/range/1/day/2024-01-02/2024-01-04",),
     ]
+    twice = gap_requests(frame, "NEW", ("OLD", "MID", day(3)), ("MID", "NEW", day(6)))
+    assert rows_of(twice, "from_date", "to_date", "ticker", "symbol") == [
+        (day(2), day(2), "OLD", "NEW"),
+        (day(3), day(5), "MID", "NEW"),
+        (day(6), day(9), "NEW", "NEW"),
+    ]
+
+
+def test_a_freed_ticker_is_not_requested_for_its_former_company(frame):
+    assert gap_requests(frame, "OLD", ("OLD", "NEW", day(5))).isEmpty()
 
 
 def test_a_long_chain_is_followed_to_its_end(frame):

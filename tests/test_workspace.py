@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from stakeline.session import session_settings
-from stakeline.workspace import materialize, new_folder, shared_root
+from stakeline.workspace import materialize, new_folder, scratch_tables, shared_root, store
 
 
 def cluster_session(checkpoint_dir):
@@ -37,6 +37,14 @@ def test_a_materialized_frame_lies_in_the_shared_folder(spark):
     assert kept.count() == 10
 
 
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with scratch_tables(spark) as stored:
+        passing = stored(spark.range(10))
+        lasting = store(passing)
+    assert not any(Path(urlparse(uri).path).exists() for uri in passing.inputFiles())
+    assert lasting.count() == 10
+
+
 def test_scoped_settings_are_restored_after_a_failure(spark):
     settings = {"spark.sql.shuffle.partitions": 3, "spark.stakeline.unused": "set"}
     before = [spark.conf.get(key, None) for key in settings]
