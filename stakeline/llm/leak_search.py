@@ -32,12 +32,14 @@ class LeakRules:
     """When a passage counts as a leak.
 
     It is a candidate from a latent ``cosine`` on. It is a leak if it has the share ``copied`` of
-    the item's words in their order, or the share ``paraphrased`` and the item's answer as well.
+    the item's words in their order, or the share ``paraphrased`` and the item's answer as well, or
+    an ``excerpt`` of so many of its words in a row.
     """
 
     cosine: float = 0.4
     copied: float = 0.7
     paraphrased: float = 0.45
+    excerpt: int = 13
 
 
 class Leak(NamedTuple):
@@ -145,7 +147,16 @@ class LeakSearch:
         overlap = common_subsequence(item.words, words) / len(item.words)
         answer_found = item.answer in region.tobytes()
         needed = self._rules.paraphrased if answer_found else self._rules.copied
-        return Leak(overlap, answer_found, cosine, item.number) if overlap >= needed else None
+        if overlap >= needed or _share_a_run(item.words, words, self._rules.excerpt):
+            return Leak(overlap, answer_found, cosine, item.number)
+        return None
+
+
+def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
+    def runs(words: list[int]) -> set[tuple[int, ...]]:
+        return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)}
+
+    return not runs(one).isdisjoint(runs(other))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -76,7 +76,7 @@ def test_items_of_every_length_are_found_wherever_they_start(frame):
     assert_same_rows(flagged.select("doc_id", "item_ids", "overlap"), expected)
 
 
-def test_a_loose_paraphrase_counts_only_with_the_answer(frame):
+def test_a_long_excerpt_counts_and_a_loose_paraphrase_only_with_the_answer(frame):
     item = prose(1, 40)
     loose = edited(item, range(1, 40, 3))
     cases = {
@@ -86,6 +86,7 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(frame):
         4: [*loose, "so", "zebra", "43"],
         5: sorted(item),
         6: [*item[:8], "zebra", "42"],
+        7: item[:22],
     }
     rows = [document(n, prose(n + 10, 64) + part + prose(n + 20, 70)) for n, part in cases.items()]
     rows += [document(number, prose(number, 200)) for number in range(100, 200)]
@@ -93,7 +94,7 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(frame):
     flagged = flag_contamination(frame(rows, DOCUMENTS), benchmark, answer_column="answer")
     assert_same_rows(
         flagged.where("contaminated").select("doc_id", "overlap", "answer_found"),
-        [(1, 1.0, False), (2, 0.8, False), (3, 0.675, True)],
+        [(1, 1.0, False), (2, 0.8, False), (3, 0.675, True), (7, 0.55, False)],
     )
 
 
