@@ -8,7 +8,9 @@ scored once, however many pre-tokens start with it and however often they occur.
 import math
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -26,7 +28,7 @@ _PRE_TOKEN = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Scores are multiples of this, so that their sums are exact and ties are true ties.
 _SCORE_STEP = 2.0**-16
 
-_CODE_POINT_BITS = 21
+_REMEMBERED_CONTEXTS = 2**17
 _ROOT = 0
 
 
@@ -80,9 +82,9 @@ class PrefixTrie:
     """Pre-tokens by their characters; each node knows the best segmentation of its prefix."""
 
     def __init__(self, vocabulary: Mapping[str, float], capacity: int) -> None:
-        # Listing every ending of a piece tells the search backwards from a node when to stop.
-        endings = (piece[start:] for piece in vocabulary for start in range(1, len(piece)))
-        self._pieces = {**dict.fromkeys(endings, -math.inf), **vocabulary}
+        self._vocabulary = vocabulary
+        self._beginnings = {piece[:end] for piece in vocabulary for end in range(len(piece))}
+        self._last_pieces = lru_cache(_REMEMBERED_CONTEXTS)(self._find_last_pieces)
         self._unknown = min(vocabulary.values(), default=0.0) - _UNKNOWN_PENALTY
         self._capacity = capacity
         self._clear()
@@ -105,34 +107,41 @@ class PrefixTrie:
         return totals
 
     def _clear(self) -> None:
-        self._children: dict[int, int] = {}
+        self._children: dict[str, dict[int, int]] = defaultdict(dict)
         self._terminals: dict[str, int] = {}
-        self._scores, self._tokens = array("d", [0.0]), array("q", [0])
+        self._scores, self._tokens, self._contexts = array("d", [0.0]), array("i", [0]), [""]
 
     def _insert(self, word: str) -> int:
-        children, node, path = self._children, _ROOT, [_ROOT]
-        for code_point in map(ord, word):
-            edge = node << _CODE_POINT_BITS | code_point
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._new_node(word, path)
+        """Walk down ``word``, scoring each new prefix by the pieces that may end it."""
+        scores, tokens, contexts = self._scores, self._tokens, self._contexts
+        children, node, path = self._children, _ROOT, []
+        for character in word:
             path.append(node)
+            child = children[character].get(node)
+            if child is None:
+                context, last_pieces = self._last_pieces(contexts[node] + character)
+                best, fewest = -math.inf, 0
+                for back, piece_score, piece_tokens in last_pieces:
+                    before = path[back]
+                    score = scores[before] + piece_score
+                    if score > best or (score == best and tokens[before] + piece_tokens < fewest):
+                        best, fewest = score, tokens[before] + piece_tokens
+                child = children[character][node] = len(scores)
+                scores.append(best)
+                tokens.append(fewest)
+                contexts.append(context)
+            node = child
         self._terminals[word] = node
         return node
 
-    def _new_node(self, word: str, ancestors: list[int]) -> int:
-        """Score the prefix that is one longer than ``ancestors``, by each piece that may end it."""
-        scores, tokens, end = self._scores, self._tokens, len(ancestors)
-        best = scores[ancestors[-1]] + self._unknown
-        fewest = tokens[ancestors[-1]] + len(word[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            piece = self._pieces.get(word[start:end])
-            if piece is None:
-                break
-            before = ancestors[start]
-            score = scores[before] + piece
-            if score > best or (score == best and tokens[before] < fewest):
-                best, fewest = score, tokens[before] + 1
-        scores.append(best)
-        tokens.append(fewest)
-        return len(scores) - 1
+    def _find_last_pieces(self, tail: str) -> tuple[str, list[tuple[int, float, int]]]:
+        """The end of ``tail`` that a later piece could start with, and the pieces that end here.
+
+        Each piece comes as its offset from the end, its score and its number of tokens.
+        """
+        endings = [tail[start:] for start in range(len(tail))]
+        known = self._vocabulary
+        pieces = [(-len(ending), known[ending], 1) for ending in endings if ending in known]
+        if tail[-1] not in known:
+            pieces.append((-1, self._unknown, len(tail[-1].encode())))
+        return next((ending for ending in endings if ending in self._beginnings), ""), pieces
