@@ -86,7 +86,7 @@ def test_a_long_excerpt_counts_and_a_loose_paraphrase_only_with_the_answer(frame
         4: [*loose, "so", "zebra", "43"],
         5: sorted(item),
         6: [*item[:8], "zebra", "42"],
-        7: item[:22],
+        7: item[:22] + ["filler"] * 100,
     }
     rows = [document(n, prose(n + 10, 64) + part + prose(n + 20, 70)) for n, part in cases.items()]
     rows += [document(number, prose(number, 200)) for number in range(100, 200)]
