@@ -21,6 +21,17 @@ TextReader = Callable[[list[str]], Mapping[str, ArrayLike]]
 _CHUNK_BYTES = 2**18
 _BYTES_PER_ROW = 256
 
+# A batch exists several times over outside the heap, where an executor has little room.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library to Python tasks, and give them small batches unless the session chose."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Runs of whole texts, of bounded size but for their longest, with their place in ``texts``.
@@ -39,7 +50,7 @@ def text_function(
     spark: SparkSession, fields: str, new_reader: Callable[[], TextReader]
 ) -> Callable[[Column | str], Column]:
     """A column function from a text to a struct of ``fields``; each task gets its own reader."""
-    ship_library(spark)
+    prepare_tasks(spark)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

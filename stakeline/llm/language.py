@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.batches import text_chunks, text_function
+from stakeline.llm.batches import prepare_tasks, text_chunks, text_function
 from stakeline.llm.rows import pack, unpack, with_fields
 from stakeline.llm.words import Words, letters, spread_out
 from stakeline.operators.joins import join_lookup
 from stakeline.operators.skew import spread
-from stakeline.workspace import scratch_tables, ship_library
+from stakeline.workspace import scratch_tables
 
 UNDETERMINED = "und"
 
@@ -100,7 +100,7 @@ def train_language_model(
     examples = documents.select(
         F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text")
     ).dropna()
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     with scratch_tables(documents.sparkSession) as stored:
         counted = examples.mapInArrow(_count_words, "lang string, feature string, count long")
         words = stored(_totals(counted.withColumn("length", F.lit(_WORD)), "feature"))

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.batches import as_matrix, as_vectors, text_chunks
+from stakeline.llm.batches import as_matrix, as_vectors, prepare_tasks, text_chunks
 from stakeline.llm.words import Words, letters, scramble, spread_out
-from stakeline.workspace import ship_library
 
 # Words are hashed to so many terms. The number itself stands for no word, and pads a passage.
 TERMS = 2**14
@@ -71,7 +70,7 @@ def fit_latent_space(texts: DataFrame, rank: int = 128) -> LatentSpace:
     frequent ones. Dimensions are scaled by their inverse singular values, regularised, so that
     what a whole language or a boilerplate shares does not make passages look alike.
     """
-    ship_library(texts.sparkSession)
+    prepare_tasks(texts.sparkSession)
     width = rank + _OVERSAMPLING
 
     def add_sketch(total: np.ndarray, passages: np.ndarray, draws: np.ndarray) -> None:
