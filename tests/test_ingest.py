@@ -4,6 +4,7 @@ from dataclasses import replace
 import pytest
 
 from stakeline.jobs import ingest
+from stakeline.jobs.reporting import report_full_history
 from stakeline.schemas import (
     BAR_RESPONSES,
     CLOSES,
@@ -126,3 +127,15 @@ def test_a_backfill_sets_bad_bars_aside_and_can_be_repeated(spark, frame, tmp_pa
         (1, None, "unreadable", bodies[1]),
         (2, None, "no_results", bodies[2]),
     ]
+
+
+def test_the_full_history_counts_an_unpriced_stake_and_breaks_a_tie_by_symbol(frame, tmp_path):
+    def answer(number, ticker, *closes):
+        bars = [{"t": 1_704_067_200_000 + 86_400_000 * n, "c": c} for n, c in enumerate(closes)]
+        return (number, ticker, day(1), day(2), NOON, 200, json.dumps({"results": bars}))
+
+    ranges = [answer(1, "B", 2, 4), answer(2, "A", 1, 9), answer(3, "A", 1, 2), answer(4, "C", 5)]
+    tables = frame(ranges, HISTORY_RESPONSES), frame([], TICKER_CHANGES)
+    summary = report_full_history(*tables, str(tmp_path / "report.txt"), stake=10)
+    figures = ("winner_symbol", "growth_percentage", "initial_total", "current_total")
+    assert rows_of(summary, *figures) == [("A", 100.0, 30.0, 40.0)]
