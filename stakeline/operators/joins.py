@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stakeline.operators.skew import hot_key_shards
 
 BROADCAST_LIMIT_SETTING = "spark.stakeline.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# What Spark spends on each field of a row, and about what a hash table spends on finding the row.
+_FIELD_BYTES = 8
+_ENTRY_BYTES = 32
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -24,12 +29,29 @@ def join_lookup(
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the rows, written as JSON, stay within the session's broadcast limit."""
+    """Whether the rows, as a hash table in memory, stay within the session's broadcast limit.
+
+    Only columns of varying length are read. The size of the others follows from the row count.
+    """
     limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    row_bytes = _ENTRY_BYTES + _bytes_of(F.col("row"), frame.schema)
+    size = frame.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).first()[0]
     return (size or 0) <= int(limit)
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """A field of a row, and whatever it points to."""
+    field = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[part.name], part.dataType) for part in kind), field)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, field, lambda size, one: size + _bytes_of(one, kind.elementType))
+        return F.coalesce(total, field)
+    if isinstance(kind, T.StringType | T.BinaryType | T.MapType | T.VariantType):
+        return F.coalesce(field + F.octet_length(value.cast("string")), field)
+    return field
+
+
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,

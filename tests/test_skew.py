@@ -77,6 +77,26 @@ def test_the_broadcast_limit_counts_bytes_rather_than_rows(spark, frame):
         assert not fits_broadcast(frame([("long" * 300,)], "name string"))
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "sequence(1, size)",
+        "named_struct('a.b', array(null, repeat('x', size)))",
+        "cast(repeat('x', size) AS binary)",
+        "map(1, repeat('x', size))",
+    ],
+)
+def test_the_broadcast_limit_looks_into_nested_values(spark, frame, value):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: 1_000}):
+        assert fits_broadcast(frame([(10,), (None,)], "size int").selectExpr(value))
+        assert not fits_broadcast(frame([(1_000,), (None,)], "size int").selectExpr(value))
+
+
+def test_nulls_take_room_in_a_broadcast_too(spark, frame):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: 1_000}):
+        assert not fits_broadcast(frame([(None, None)] * 50, "name string, number long"))
+
+
 def test_copies_of_one_row_are_thinned_out_before_any_shuffle(facts):
     thinned = drop_nearby_copies(facts.select("key"), "key")
     assert thinned.where("key = 7").count() == 16
