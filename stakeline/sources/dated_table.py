@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from stakeline.operators.calendar import Span, distinct_dates, join_per_date
 from stakeline.operators.latest import latest_per_key
 from stakeline.schemas import PRICES
-from stakeline.session import session_settings
+from stakeline.session import parallelism, session_settings
 from stakeline.sources import files
 from stakeline.sources.tables import conform, empty_table
 
@@ -44,15 +44,26 @@ class DatedTable:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or only ``dates`` without listing the files of any other."""
-        if dates is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            stored = sorted(set(dates).intersection(self.dates()))
-            folders = [self._folder(day) for day in stored]
+        folders = self._folders(dates)
         if not folders:
             return empty_table(self.spark, self.schema)
         return self._scan(folders, basePath=self.path).select(self.schema.names)
 
+    def versions(self, dates: Iterable[date] | None = None) -> dict[date, int]:
+        """For each date that ``read`` gives, a number that changes whenever its files do.
+
+        It comes from their names, lengths and times, so no file is opened.
+        """
+        folders = self._folders(dates)
+        if not folders:
+            return {}
+        with files.listing_in_one_wave(self.spark):
+            listing = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        day = F.regexp_substr("path", F.lit("[^/=]+(?=/[^/]+$)")).try_cast("date")
+        version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        by_date = listing.coalesce(parallelism(self.spark)).groupBy(day.alias("day"))
+        return dict(by_date.agg(version.alias("version")).dropna().collect())
+
     def with_row_counts(self, per_date: DataFrame, date_column: str, alias: str) -> DataFrame:
         """Add to each row of ``per_date`` the number of rows that the table holds for its date."""
         stored = self.read().groupBy(F.col(self.date_column).alias(date_column))
@@ -158,6 +169,11 @@ class DatedTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
+    def _folders(self, dates: Iterable[date] | None) -> list[str]:
+        if dates is None:
+            return [self.path] if self.exists() else []
+        return [self._folder(day) for day in sorted(set(dates).intersection(self.dates()))]
+
     def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
         with files.listing_in_one_wave(self.spark):
             return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
