@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stakeline.llm.batches import as_matrix, as_vectors
 from stakeline.llm.dimension_scan import Vectors, block_slices, nearest
+from stakeline.llm.ordering import first_at_random
 from stakeline.workspace import scratch_tables, ship_library, store
 
 _KMEANS_STEPS = 10
@@ -64,7 +65,7 @@ def build_index(
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.array_size("vector") == dimensions)
 
-        drawn = usable.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_rows).toArrow()
+        drawn = first_at_random(usable, F.xxhash64(F.lit(seed), "id"), sample_rows).toArrow()
         sample = as_matrix(drawn["vector"]) if count else np.ones((1, 1))
         lists = max(min(math.isqrt(count) // 4, len(sample) // _SAMPLES_PER_LIST), 1)
         centroids = _spherical_kmeans(sample, lists)

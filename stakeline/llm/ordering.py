@@ -1,6 +1,8 @@
-"""Numbering the rows of groups that are far too large for one task."""
+"""Random orders of rows that are far too many for one task."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.workspace import materialize
@@ -22,3 +24,15 @@ def number_at_random(rows: DataFrame, group: str, draw: str, piles: int, alias:
         .withColumn(alias, F.col("earlier") + F.col(alias))
         .drop("pile", "earlier")
     )
+
+
+def first_at_random(rows: DataFrame, draw: Column, size: int, *ties: str) -> DataFrame:
+    """A sample: the ``size`` rows that come first by the 64-bit hash ``draw``, then by ``ties``.
+
+    A limit alone would send ``size`` rows of every partition to one task. Hashes are uniform, so
+    counting the rows tells which are too large for the sample, to within ten standard deviations.
+    Only where many rows share a hash may it come out smaller.
+    """
+    contenders = size + 10 * math.isqrt(size) + 50
+    largest = min(contenders * 2**64 // max(rows.count(), 1), 2**64 - 1) - 2**63
+    return rows.where(draw <= largest).orderBy(draw, *ties).limit(size)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.batches import as_matrix, text_function
+from stakeline.llm.ordering import first_at_random
 from stakeline.llm.rows import fields_of
 from stakeline.llm.text_features import FEATURES, describe
 from stakeline.operators.joins import join_lookup, join_salted
@@ -108,8 +109,9 @@ def score_quality(
 
 def _fit_classifier(examples: DataFrame, training_rows: int) -> Classifier:
     """Ridge logistic regression by Newton's method, on standardised features."""
-    labelled = examples.dropna(subset="label").orderBy(F.xxhash64("id"), "features")
-    sample = labelled.select("features", "label").limit(training_rows).toArrow()
+    labelled = examples.dropna(subset="label")
+    drawn = first_at_random(labelled, F.xxhash64("id"), training_rows, "features")
+    sample = drawn.select("features", "label").toArrow()
     if not len(sample):
         return Classifier(np.zeros(FEATURES), 0.0, 0.5)
     features, labels = as_matrix(sample["features"]).astype(float), sample["label"].to_numpy()
