@@ -49,6 +49,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     return unpack(number_at_random(drawn, "shard", "draw", piles, "slot"), "shard", "slot")
 
 
+def write_shards(shuffled: DataFrame, path: str, rows_per_file: int = 50_000) -> None:
+    """Write the result of ``shuffle_into_shards`` as Parquet that can be read from front to back.
+
+    The folder ``shard=S/part=P`` gets one file, with the slots of shard S from P times
+    ``rows_per_file`` on, in their order. P is padded with zeros, so names sort as slots do. An
+    empty shard gets no folder, ``part`` replaces a column of that name, and ``path`` must be new.
+    """
+    if rows_per_file < 1:
+        raise ValueError("a file needs at least one row")
+    part = F.format_string("%08d", F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
+    tasks = parallelism(shuffled.sparkSession)
+    parts = shuffled.withColumn("part", part).repartition(tasks, "shard", "part")
+    writer = parts.sortWithinPartitions("shard", "part", "slot").write
+    writer.option("maxRecordsPerFile", 0).partitionBy("shard", "part").parquet(path)
+
+
 def communication_matrix(sizes: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """How many ``rows`` each ``sender`` gives to each ``shard``, given the ``rows`` that it has.
 

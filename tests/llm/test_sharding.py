@@ -4,12 +4,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stakeline.llm.hypergeometric import hypergeometric
 from stakeline.llm.queries import shard_manifest
-from stakeline.llm.sharding import communication_matrix, shuffle_into_shards
+from stakeline.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.support import (
     DOCUMENTS,
     clashes_survive,
@@ -83,6 +85,30 @@ def test_no_rows_and_no_shards(frame):
         shuffle_into_shards(frame([], DOCUMENTS), 0)
 
 
+def test_a_shards_files_read_by_name_give_its_slots_in_order(spark, tmp_path):
+    shuffled = shuffle_into_shards(spark.range(0, 230, numPartitions=3), 2)
+    write_shards(shuffled, str(tmp_path / "shards"), rows_per_file=10)
+    in_order = rows_of(shuffled, "shard", "slot", "id")
+    for shard in range(2):
+        paths = sorted(tmp_path.glob(f"shards/shard={shard}/*/*.parquet"))
+        parts = [pq.ParquetFile(path).read()["id"].to_pylist() for path in paths]
+        assert list(map(len, parts)) == [10] * 11 + [5]
+        assert sum(parts, []) == [number for home, _, number in in_order if home == shard]
+
+
+def test_odd_rows_and_no_rows_are_written_but_never_over_other_shards(spark, frame, tmp_path):
+    shuffled = shuffle_into_shards(with_clashes(frame(odd_documents(), DOCUMENTS)), 3)
+    write_shards(shuffled, str(tmp_path / "odd"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(shuffled.limit(0), str(tmp_path / "odd"))
+    written = spark.read.parquet(str(tmp_path / "odd"))
+    assert_same_rows(written.select(shuffled.columns[:5]), odd_documents())
+    assert clashes_survive(written.collect())
+
+    write_shards(shuffled.limit(0), str(tmp_path / "none"))
+    assert not list(tmp_path.glob("none/shard=*"))
+
+
 def test_the_manifest_lists_every_document_without_python(spark, data_dirs):
     manifest = shard_manifest(spark, data_dirs["medium"])
     documents = records(data_dirs["medium"], "documents")
