@@ -29,9 +29,10 @@ def flag_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``, and may state each answer in ``answer_column``;
     otherwise an item's last four words stand for it. A latent space is fitted to all passages of
-    both tables. Every window of every document is compared with the items there, and each near one
-    is checked by longest common subsequence and for the answer, as ``rules`` say. The ``overlap``,
-    ``answer_found`` and ``cosine`` are those of the best leak, and null in a clean document.
+    both tables. Every window of every document is compared there with the items and with short
+    passages of them, and each near one is checked by longest common subsequence and for the answer,
+    as ``rules`` say. The ``overlap``, ``answer_found`` and ``cosine`` are those of the best leak,
+    and null in a clean document.
 
     Tasks get the benchmark in blocks of about ``block_characters``, with one scan for each block.
 

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,13 @@ from stakeline.llm.latent import LatentSpace, padded_terms, read_words, terms_of
 # is compared at the width nearest to its length, and a longer one is cut into passages first.
 _WIDTHS = (8, 16, 32, 64)
 
+# An excerpt would drown in the vector of its whole item, so short passages of the item are searched
+# for too. Such a vector is near any that shares its rarest word, and is followed up only with some
+# terms in common. Of thirteen words in a row, nine lie both in one window and in one such passage.
+_EXCERPT_WIDTH = 16
+_EXCERPT_STRIDE = 12
+_EXCERPT_TERMS = 6
+
 # Fewer words turn up together by chance, and so prove no leak.
 SHORTEST_ITEM = 6
 
@@ -24,7 +31,9 @@ _CLOSING_WORDS = 4
 # The share of an item's TF-IDF weight that must be present, so that function words prove nothing.
 _LEAST_WEIGHT = 0.4
 
-_TILE = 2048
+# The cosines of so many windows and passages fit the processor's cache.
+_TILE_WINDOWS = 256
+_TILE_PASSAGES = 1024
 
 
 @dataclass(frozen=True)
@@ -60,6 +69,16 @@ class Item(NamedTuple):
     answer: bytes
 
 
+class Passages(NamedTuple):
+    """The parts of items that are compared at one width, as columns."""
+
+    items: np.ndarray
+    offsets: np.ndarray
+    terms: np.ndarray
+    least_shared: np.ndarray
+    directions: np.ndarray
+
+
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:
     """The length of the longest common subsequence, a row of the table at a time (Hyyrö, 2004)."""
     places = defaultdict(int)
@@ -79,8 +98,8 @@ class LeakSearch:
         self, space: LatentSpace, items: Sequence[tuple[int, str, str | None]], rules: LeakRules
     ) -> None:
         self._space, self._rules = space, rules
-        self._passages: dict[int, list[tuple[Item, int]]] = defaultdict(list)
-        vectors = defaultdict(list)
+        self._items: list[Item] = []
+        by_width = defaultdict(list)
         for number, text, stated_answer in items:
             words = read_words([text, stated_answer or ""])
             question, answer = words.by_text(words.hashes)
@@ -90,14 +109,18 @@ class LeakSearch:
             weights = space.idf[terms_of(distinct)] ** 2
             shares = dict(zip(distinct.tolist(), (weights / weights.sum()).tolist(), strict=True))
             answer = answer if len(answer) else question[-_CLOSING_WORDS:]
-            item = Item(number, question.tolist(), shares, answer.tobytes())
-            offset = 0
-            for passage in np.array_split(question, math.ceil(len(question) / _WIDTHS[-1])):
-                width = min(_WIDTHS, key=lambda width: abs(math.log(width / len(passage))))
-                self._passages[width].append((item, offset))
-                vectors[width].append(space.embed(terms_of(passage)[None])[0])
-                offset += len(passage)
-        self._vectors = {width: _unit(np.array(rows)) for width, rows in vectors.items()}
+            for first, stop, least_shared in _cut(len(question), rules.excerpt):
+                width = min(_WIDTHS, key=lambda width: abs(math.log(width / (stop - first))))
+                terms = terms_of(question[first:stop])
+                direction = _unit(space.embed(terms[None]))[0]
+                by_width[width].append(
+                    (len(self._items), first, np.resize(terms, width), least_shared, direction)
+                )
+            self._items.append(Item(number, question.tolist(), shares, answer.tobytes()))
+        self._passages = {
+            width: Passages(*map(np.array, zip(*rows, strict=True)))
+            for width, rows in by_width.items()
+        }
 
     def search(self, texts: list[str]) -> dict[str, list[list[Leak]]]:
         """For each text, the best evidence for every item that it leaks."""
@@ -108,55 +131,93 @@ class LeakSearch:
         room = (-(-words.counts // stride) + 1) * stride
         starts = np.cumsum(room) - room
         terms = np.roll(padded_terms(words, room), stride)
-        leaks = [{} for _ in texts]
-        for width, position, passage, cosine in self._candidates(np.append(terms, terms[:stride])):
+        # The passages of one leak all point to the same region, which is checked once.
+        regions = {}
+        candidates = self._candidates(np.append(terms, terms[:stride]))
+        for width, position, index, offset, cosine in candidates:
             text = int(starts.searchsorted(position + width - stride)) - 1
-            item, offset = self._passages[width][passage]
+            item = self._items[index]
             first = position - stride - int(starts[text]) - offset
             stop = first + len(item.words) + len(item.answer) // 8
             slack = max(width, len(item.words) // 2)
-            leak = self._check(item, hashes[text][max(first - slack, 0) : stop + slack], cosine)
-            if leak:
-                leaks[text][item.number] = max(leak, leaks[text].get(item.number, leak))
+            region = (text, index, max(first - slack, 0), stop + slack)
+            regions[region] = max(cosine, regions.get(region, cosine))
+        leaks = [{} for _ in texts]
+        for (text, index, first, stop), cosine in regions.items():
+            if leak := self._check(self._items[index], hashes[text][first:stop], cosine):
+                leaks[text][leak.item] = max(leak, leaks[text].get(leak.item, leak))
         return {"leaks": [list(found.values()) for found in leaks]}
 
-    def _candidates(self, terms: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """The width and position of each window that is near a passage, which one, and how near."""
-        if not self._vectors:
+    def _candidates(self, terms: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        """A window's width and position, a near passage's item and offset, and their cosine."""
+        if not self._passages:
             return
-        width = min(self._vectors)
+        width = min(self._passages)
         halves = self._space.embed(terms.reshape(-1, width // 2))
-        while width <= max(self._vectors):
+        while width <= max(self._passages):
             windows = halves[:-1] + halves[1:]
-            if width in self._vectors:
-                for window, passage, cosine in self._near(_unit(windows), self._vectors[width]):
-                    yield width, window * width // 2, passage, cosine
+            if passages := self._passages.get(width):
+                for rows, near, cosines in self._near(windows, passages.directions):
+                    positions = rows * (width // 2)
+                    seen = terms[positions[:, None] + np.arange(width)]
+                    shared = _shared_terms(seen, passages.terms[near])
+                    kept = shared >= passages.least_shared[near]
+                    found = (positions, passages.items[near], passages.offsets[near], cosines)
+                    yield from zip(repeat(width), *(column[kept].tolist() for column in found))
             halves, width = windows[::2], 2 * width
 
-    def _near(self, windows: np.ndarray, passages: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        for top, left in product(range(0, len(windows), _TILE), range(0, len(passages), _TILE)):
-            cosines = windows[top : top + _TILE] @ passages[left : left + _TILE].T
-            for cell in np.flatnonzero(cosines >= self._rules.cosine).tolist():
-                row, column = divmod(cell, cosines.shape[1])
-                yield top + row, left + column, cosines.item(cell)
+    def _near(self, windows: np.ndarray, passages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each tile, the rows of the windows and passages that are near, and their cosines."""
+        norms = np.sqrt(np.vecdot(windows, windows))
+        filled = np.flatnonzero(norms)
+        for top in range(0, len(filled), _TILE_WINDOWS):
+            tile = filled[top : top + _TILE_WINDOWS]
+            directions = windows.take(tile, axis=0) / norms[tile, None]
+            for left in range(0, len(passages), _TILE_PASSAGES):
+                cosines = directions @ passages[left : left + _TILE_PASSAGES].T
+                cells = np.flatnonzero(cosines >= self._rules.cosine)
+                if len(cells):
+                    rows, columns = np.divmod(cells, cosines.shape[1])
+                    yield tile[rows], left + columns, cosines.take(cells)
 
     def _check(self, item: Item, region: np.ndarray, cosine: float) -> Leak | None:
         words = region.tolist()
-        if sum(map(item.weights.get, item.weights.keys() & words)) < _LEAST_WEIGHT:
+        weight = sum(map(item.weights.get, item.weights.keys() & words))
+        if weight < _LEAST_WEIGHT and not _quotes(item, words, self._rules.excerpt):
             return None
         overlap = common_subsequence(item.words, words) / len(item.words)
         answer_found = item.answer in region.tobytes()
         needed = self._rules.paraphrased if answer_found else self._rules.copied
-        if overlap >= needed or _share_a_run(item.words, words, self._rules.excerpt):
+        if overlap >= needed or _quotes(item, words, self._rules.excerpt):
             return Leak(overlap, answer_found, cosine, item.number)
         return None
 
 
-def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
+def _cut(length: int, excerpt: int) -> Iterator[tuple[int, int, int]]:
+    """The bounds of an item's long and short passages, and the terms that a match must share."""
+    count = math.ceil(length / _WIDTHS[-1])
+    for first, stop in pairwise(length * number // count for number in range(count + 1)):
+        yield first, stop, 0
+    last = length - _EXCERPT_WIDTH
+    if last > 0:
+        for first in [*range(0, last, _EXCERPT_STRIDE), last]:
+            yield first, first + _EXCERPT_WIDTH, min(_EXCERPT_TERMS, excerpt)
+
+
+def _shared_terms(windows: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Row by row, how many of a passage's terms occur in a window."""
+    one, other = (np.ascontiguousarray(side.T, np.uint16) for side in (passages, windows))
+    return (one == other[:, None]).any(axis=0).sum(axis=0)
+
+
+def _quotes(item: Item, region: list[int], length: int) -> bool:
+    """Whether ``length`` of the item's words stand in a row in ``region``."""
+
     def runs(words: list[int]) -> set[tuple[int, ...]]:
         return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)}
 
-    return not runs(one).isdisjoint(runs(other))
+    is_known = bytes(map(item.weights.__contains__, region))
+    return b"\1" * length in is_known and not runs(item.words).isdisjoint(runs(region))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -98,6 +98,23 @@ def test_a_long_excerpt_counts_and_a_loose_paraphrase_only_with_the_answer(frame
     )
 
 
+def test_thirteen_words_from_anywhere_in_a_long_item_leak_it_and_twelve_do_not(frame):
+    item = prose(1, 90)
+
+    def quoting(number, words):
+        return document(number, [*prose(number, number % 37), "x", *words, "y", *prose(999, 30)])
+
+    rows = [
+        quoting(1000 * length + first, item[first : first + length])
+        for length in (12, 13)
+        for first in range(len(item) - length + 1)
+    ]
+    flagged = flag_contamination(frame(rows, DOCUMENTS), frame([(1, " ".join(item))], BENCHMARK))
+    lengths = [row.doc_id // 1000 for row in flagged.where("contaminated").collect()]
+    assert set(lengths) == {13}
+    assert len(lengths) >= 0.95 * 78
+
+
 def test_odd_rows_in_both_tables(frame):
     items = [
         (1, " ".join(prose(5, 60_000)[-30:])),
