@@ -15,6 +15,8 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _FIELD_BYTES = 8
 _ENTRY_BYTES = 32
 
+_SIZED_AS_TEXT = (T.StringType, T.BinaryType, T.MapType, T.VariantType, T.UserDefinedType)
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -47,7 +49,7 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.ArrayType):
         total = F.aggregate(value, field, lambda size, one: size + _bytes_of(one, kind.elementType))
         return F.coalesce(total, field)
-    if isinstance(kind, T.StringType | T.BinaryType | T.MapType | T.VariantType):
+    if isinstance(kind, _SIZED_AS_TEXT):
         return F.coalesce(field + F.octet_length(value.cast("string")), field)
     return field
 
