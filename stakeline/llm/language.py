@@ -53,25 +53,36 @@ class LanguageModel:
     tables: dict[int, FeatureTable]
 
     def identify(self, texts: list[str]) -> dict[str, np.ndarray]:
-        """The best language for each text, and its share of the likelihood of an average word."""
+        """The best language for each text, and its share of the likelihood of an average word.
+
+        The ``coverage`` is the share of the words in which any language knows at least a letter.
+        """
         if _WORD not in self.tables:
-            return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": np.zeros(len(texts))}
+            nothing, undetermined = np.zeros(len(texts)), np.full(len(texts), UNDETERMINED)
+            return {"lang_pred": undetermined, "score": nothing, "coverage": nothing}
         words = Words(texts, letters())
         distinct, kinds = np.unique(words.hashes, return_inverse=True)
         examples = np.empty(len(distinct), np.int64)
         examples[kinds] = np.arange(len(kinds))
-        scores = self._score_words(words, examples).take(kinds, axis=0)
-        means = _group_means(np.repeat(np.arange(len(texts)), words.counts), scores, len(texts))
+        scores, is_covered = self._score_words(words, examples)
+        owners = np.repeat(np.arange(len(texts)), words.counts)
+        means = _group_means(owners, scores.take(kinds, axis=0), len(texts))
+        foreign = np.bincount(owners[~is_covered[kinds]], minlength=len(texts))
         share = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
         best = np.array(self.languages, object)[means.argmax(axis=1)]
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts], bool)
-        return {"lang_pred": np.where(has_letter, best, UNDETERMINED), "score": share * has_letter}
-
-    def _score_words(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        return {
+            "lang_pred": np.where(has_letter, best, UNDETERMINED),
+            "score": share * has_letter,
+            "coverage": (words.counts - foreign) / np.maximum(words.counts, 1) * has_letter,
+        }
+
+    def _score_words(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of the ``chosen`` words, and whether any of their letters had a say."""
         scores = np.zeros((len(chosen), len(self.languages)))
-        known, word_scores = self.tables[_WORD].look_up(words.hashes[chosen])
-        scores[known] = word_scores
-        unseen = np.flatnonzero(~known)
+        is_covered, word_scores = self.tables[_WORD].look_up(words.hashes[chosen])
+        scores[is_covered] = word_scores
+        unseen = np.flatnonzero(~is_covered)
         for length in sorted(self.tables.keys() - {_WORD}, reverse=True):
             # The spaces on either side belong to a word's n-grams.
             starts, ends = words.starts[chosen[unseen]] - 1, words.ends[chosen[unseen]] + 1
@@ -79,8 +90,10 @@ class LanguageModel:
             grams = starts[owners] + offsets
             known, found = self.tables[length].look_up(words.hash_spans(grams, grams + length))
             scores[unseen] = _group_means(owners[known], found, len(unseen))
+            has_letter = (length > 1) | (words.folded[grams] != ord(" "))
+            is_covered[unseen[owners[known & has_letter]]] = True
             unseen = unseen[np.bincount(owners[known], minlength=len(unseen)) == 0]
-        return scores
+        return scores, is_covered
 
 
 def train_language_model(
@@ -129,28 +142,34 @@ def train_language_model(
 def identify_languages(
     documents: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
-    """Add each whole text's language ``lang_pred``, and a ``score`` from 0 to 1.
+    """Add each whole text's language ``lang_pred``, and a ``score`` and ``coverage`` from 0 to 1.
 
-    The score is near 1 for a text in one learned language, lower for a mixture, and one over the
-    number of languages for an unknown script. Ties go to the language first by name.
+    The score is near 1 for a text in one learned language, and lower for a mixture. It only weighs
+    the learned languages against each other, so an unknown script shows in the coverage instead:
+    the share of the words that have a known letter. Ties go to the language first by name.
 
-    A text that is null, empty or without a letter gets 'und' and 0, as do all texts if the model
+    A text that is null, empty or without a letter gets 'und' and zeros, as do all if the model
     has learned nothing. Every row is kept, repeats too, and no rows give no rows. A task needs
     memory in proportion to its longest text. The results replace input columns of their names.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    identify = text_function(spark, "lang_pred string, score double", lambda: shared.value.identify)
+    fields = "lang_pred string, score double, coverage double"
+    identify = text_function(spark, fields, lambda: shared.value.identify)
     return with_fields(documents, identify(text_column))
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, least_score: float = 0.4, text_column: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    least_score: float = 0.4,
+    text_column: str = "text",
+    least_coverage: float = 0.5,
 ) -> DataFrame:
-    """The documents in a learned language with at least ``least_score``, columns unchanged."""
+    """The documents in a learned language with enough score and coverage, columns unchanged."""
     identified = identify_languages(pack(documents, text=F.col(text_column)), model)
-    is_accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
-    return unpack(identified.where(is_accepted))
+    is_certain = (F.col("score") >= least_score) & (F.col("coverage") >= least_coverage)
+    return unpack(identified.where((F.col("lang_pred") != UNDETERMINED) & is_certain))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

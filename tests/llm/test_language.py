@@ -68,6 +68,16 @@ def test_a_tie_goes_to_the_first_language_and_the_end_of_a_text_counts(model):
     assert found["score"][0] == 0.5
 
 
+def test_an_unknown_script_goes_although_two_languages_always_score_a_half(frame, model):
+    foreign, known = ["жили", "были", "λόγος"], prose(7, 9)
+    texts = [foreign, foreign + known[:1], foreign + known, ["qöq"]]
+    documents = frame([document(number, text) for number, text in enumerate(texts)], DOCUMENTS)
+    found = rows_of(identify_languages(documents, model), "doc_id", "coverage", "score")
+    assert [coverage for _, coverage, _ in found] == [0, 0.25, 0.75, 1]
+    assert all(score >= 0.5 for _, _, score in found)
+    assert rows_of(keep_identified(documents, model), "doc_id") == [(2,), (3,)]
+
+
 def test_held_out_documents_are_identified(spark, data_dirs):
     truth = {row["doc_id"]: row["lang"] for row in records(data_dirs["medium"], "documents")}
     rows = document_languages(spark, data_dirs["medium"]).collect()
