@@ -1,5 +1,6 @@
 """Transducers that undo the disguises of identifiers, and remember where each character was."""
 
+import html
 import re
 import sys
 import unicodedata
@@ -97,12 +98,19 @@ def _bracketed(words: str) -> str:
 
 _ANY_DIGIT = "|".join(_DIGITS)
 _ENGLISH_DIGIT = "|".join(_ENGLISH_DIGITS.split())
-_DOT = rf"{_bracketed(r'dot|\.')}| dot (?=\w)"
+# In brackets, the English, German, French and Spanish words for the two signs count as well.
+_DOT = rf"{_bracketed(r'dot|punkt|point|punto|\.')}| dot (?=\w)|_dot_(?=\w)"
+_CERTAIN_AT = rf"{_bracketed('at|ät|arobase|arroba|@')}| @ |%40"
+# A bare "at" is ordinary prose, unless a disguised dot follows or it alone is in capitals.
+_BARE_AT = rf"(?: at |_at_)(?=[a-z0-9.-]++(?:{_DOT}))| (?-i:AT(?<=[a-z0-9] AT) (?=[a-z]))"
 
 # The soft hyphen, and characters of no width.
 _INVISIBLE = r"[\u00ad\u200b-\u200f\u2060\ufeff]"
 
+_HTML_ENTITY = "&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);"
+
 _TRANSDUCERS = (
+    Transducer(re.compile(_HTML_ENTITY), html.unescape),
     Transducer(re.compile(_INVISIBLE), lambda _: ""),
     # Words such as "un" and "null" are too common to count as digits on their own.
     Transducer(
@@ -113,11 +121,7 @@ _TRANSDUCERS = (
         _spelled_digits,
     ),
     Transducer(re.compile(r"(?:plus|Plus|PLUS)(?<!\w{5}) (?=[0-9])"), lambda _: "+"),
-    # A bare "at" is ordinary prose, unless a disguised dot follows in the domain.
-    Transducer(
-        re.compile(rf"{_bracketed('at|@')}| @ | at (?=[\w.-]++(?:{_DOT}))", re.IGNORECASE),
-        lambda _: "@",
-    ),
+    Transducer(re.compile(f"{_CERTAIN_AT}|{_BARE_AT}", re.IGNORECASE), lambda _: "@"),
     Transducer(re.compile(_DOT, re.IGNORECASE), lambda _: "."),
 )
 
@@ -139,7 +143,7 @@ def _ascii_twins() -> dict[int, str]:
 
 
 def remove_disguises(text: str) -> PlainText:
-    """Undo homoglyphs, invisible characters, spelled digits, and words for ``+``, ``@``, ``.``."""
+    """Undo homoglyphs, HTML entities, invisible characters, and spelled digits and signs."""
     # Homoglyphs are replaced one for one, which moves no character.
     text = _BEYOND_LATIN.sub(lambda run: run[0].translate(_ascii_twins()), text)
     trail = []

@@ -17,6 +17,8 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Without its spaces, "apples @ 1.50" has the form of an address. A real domain ends in letters.
+_NAMED_DOMAIN = re.compile(r"@.*\.[A-Za-z]{2}")
 
 
 class Span(NamedTuple):
@@ -77,7 +79,8 @@ def spans_in(text: str) -> list[Span]:
         disguised = dict.fromkeys(detect(text), False)
         if plain.text != text:
             for start, end in detect(plain.text):
-                disguised.setdefault(plain.source_span(start, end), True)
+                if kind != "email" or _NAMED_DOMAIN.search(plain.text, start, end):
+                    disguised.setdefault(plain.source_span(start, end), True)
         spans += [Span(kind, *place, disguised[place]) for place in sorted(disguised)]
     return spans
 

@@ -49,7 +49,7 @@ def plain_spans(text):
 def test_plain_spans_are_those_of_the_plain_patterns():
     dice = random.Random(0)
     parts = [*"@@...  -+_()ab019é", "a.b", "255", "256", "1.2.3", "4111111111111111", "+1 555 0100"]
-    parts += [" at ", " dot ", "one ", "\U0001f600", "\N{ZERO WIDTH SPACE}"]
+    parts += [" at ", " dot ", "one ", "\U0001f600", "\N{ZERO WIDTH SPACE}", "&#64;", "%40"]
     for _ in range(5_000):
         text = "".join(dice.choices(parts, k=dice.randrange(25)))
         assert [span[:3] for span in spans_in(text) if not span.disguised] == plain_spans(text)
@@ -62,6 +62,12 @@ def test_plain_spans_are_those_of_the_plain_patterns():
         ("email", "jo dot doe AT mail dot example DOT org"),
         ("email", "jo(at)example.com"),
         ("email", "jo @ example[.]com"),
+        ("email", "jo AT example.com"),
+        ("email", "jo_doe_at_mail_dot_example_dot_com"),
+        ("email", "jo (arroba) example (punto) com"),
+        ("email", "jo [ät] example [Punkt] com"),
+        ("email", "jo%40example.com"),
+        ("email", "&#106;o&#x40;exam&#8203;ple&period;co&#109;"),
         ("email", "j\N{CYRILLIC SMALL LETTER O}＠ex\N{GREEK SMALL LETTER ALPHA}mple．com"),
         ("email", "jo\N{ZERO WIDTH SPACE}@exam\N{SOFT HYPHEN}ple.com"),
         ("ip", "one nine two dot zero dot 2 dot seven"),
@@ -81,6 +87,10 @@ def test_a_disguise_is_found_at_its_place_in_the_source(kind, disguise):
     [
         "we meet at noon. Then one or two dots",
         "shop at example.com",
+        "SHOP AT example.com",
+        "saved as taken_at_noon.txt",
+        "3 apples @ 1.50 each, lunch (at) 12.30",
+        "&#0;&#55296;&#9999999; &amp; so on",
         "un 411111111111111 surplus 1",
     ],
 )
@@ -95,7 +105,9 @@ def test_a_plain_span_stays_inside_a_longer_disguised_one_and_both_are_masked_on
     assert masked(text, spans) == "to <EMAIL>, <IP>"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", "one ", " at a", "( "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a@", "+1 ", "one ", " at a", "( ", "_at_a", "&#64;", "a @ 1.1 "]
+)
 def test_long_repetitions_take_linear_time(unit):
     started = time.process_time()
     spans_in(unit * 100_000 + "@")
