@@ -1,4 +1,4 @@
-"""Merging the small files that loads leave in a date-partitioned table."""
+"""Bringing the files of a date-partitioned table to one size, without changing a row."""
 
 from datetime import date
 
@@ -7,45 +7,73 @@ from pyspark.sql import functions as F
 
 from stakeline.errors import DataQualityError
 from stakeline.operators.calendar import distinct_dates, join_per_date
+from stakeline.operators.joins import join_lookup
+from stakeline.session import session_settings
 from stakeline.sources.dated_table import DatedTable
 from stakeline.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A file is split once it holds so many times its fair share of its date's rows.
+_OVERSIZE = 1.5
+
+# A limit of the session's would cut the merged files up again, and they would be merged for ever.
+_WHOLE_FILES = {"spark.sql.files.maxRecordsPerFile": 0}
+
 
 def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-    """Give each date no more files than its size needs, and return the dates that were rewritten.
+    """Give each date files of about ``target_bytes``, and return the dates that were rewritten.
 
+    Those are the dates with more files than their size needs, or with a file far too large.
     Merged files compress better, so a large date may shrink enough to be merged once more. That is
     done at once, which leaves nothing for another run.
     """
+    if target_bytes < 1:
+        raise ValueError("the target file size must be positive")
     table.recover()
-    rewritten = set()
+    rewritten, dates = set(), None
     while True:
-        sizes = table.file_sizes().withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
-        scattered = materialize(sizes.where(F.col("files") > F.col("needed")))
-        dates = distinct_dates(scattered, table.date_column)
+        listing = materialize(table.data_files(dates))
+        uneven = materialize(_uneven_dates(listing, table.date_column, target_bytes))
+        dates = distinct_dates(uneven, table.date_column)
         if not dates:
             return sorted(rewritten)
-        _merge_files(table, dates, scattered)
+        _rewrite_files(table, dates, listing, uneven)
         rewritten.update(dates)
 
 
-def _merge_files(table: DatedTable, dates: list[date], scattered: DataFrame) -> None:
-    """Write the ``needed`` files of each date, each by a task of its own."""
-    stored = table.read(dates)
-    # This window has one row per date.
-    earlier = F.sum("needed").over(Window.orderBy(table.date_column)) - F.col("needed")
-    plan = scattered.select(table.date_column, "needed", earlier.alias("earlier"))
-    file_number = F.col("earlier") + F.pmod(F.xxhash64(*stored.columns), F.col("needed"))
-    total = scattered.agg(F.sum("needed")).first()[0]
-    planned = join_per_date(stored, plan, table.date_column)
+def _uneven_dates(listing: DataFrame, date_column: str, target_bytes: int) -> DataFrame:
+    """The dates to rewrite, each with its ``date_rows`` and the number of files ``needed``."""
+    rows = F.sum("rows")
+    needed = F.least(F.ceil(F.sum("bytes") / target_bytes), rows)
+    is_uneven = (F.count("*") > needed) | (F.max("rows") > _OVERSIZE * F.ceil(rows / needed))
+    by_date = listing.groupBy(date_column).agg(
+        rows.alias("date_rows"), needed.alias("needed"), is_uneven.alias("is_uneven")
+    )
+    return by_date.where("is_uneven").drop("is_uneven")
+
+
+def _rewrite_files(
+    table: DatedTable, dates: list[date], listing: DataFrame, uneven: DataFrame
+) -> None:
+    """Cut each date's rows, file after file, into ``needed`` equal runs; a task writes each."""
+    # These windows have one row per date, and one per file of a date.
+    earlier_files = F.sum("needed").over(Window.orderBy(table.date_column)) - F.col("needed")
+    by_name = Window.partitionBy(table.date_column).orderBy("file")
+    numbered = uneven.withColumn("earlier_files", earlier_files)
+    plan = join_per_date(listing, numbered, table.date_column).withColumn(
+        "earlier_rows", F.sum("rows").over(by_name) - F.col("rows")
+    )
+    planned = join_lookup(table.read_located(dates), materialize(plan), [table.date_column, "file"])
+    new_file = F.expr("earlier_files + (earlier_rows + file_row) * needed DIV date_rows")
+    total = uneven.agg(F.sum("needed")).first()[0]
 
     def check(staged: DataFrame) -> None:
-        if _digests(staged, table.date_column) != _digests(stored, table.date_column):
+        if _digests(staged, table.date_column) != _digests(table.read(dates), table.date_column):
             raise DataQualityError("the merged files do not hold the rows of the old ones")
 
-    table.swap_in(dates, planned.repartitionById(total, file_number.cast("int")), check)
+    with session_settings(table.spark, _WHOLE_FILES):
+        table.swap_in(dates, planned.repartitionById(total, new_file.cast("int")), check)
 
 
 def _digests(rows: DataFrame, date_column: str) -> set[tuple]:

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakeline.jobs import compaction, csv_store, maintenance
 from stakeline.operators.calendar import join_per_date
@@ -40,7 +41,7 @@ def price_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_in_two_loads(spark, data_dir, new_folder(spark, "compaction"))
 
     def file_counts(alias: str) -> DataFrame:
-        return materialize(table.file_sizes().selectExpr("price_date", f"files AS {alias}"))
+        return materialize(table.data_files().groupBy("price_date").agg(F.count("*").alias(alias)))
 
     before = file_counts("files_before")
     compaction.compact(table)

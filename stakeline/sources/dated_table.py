@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from stakeline.operators.calendar import Span, distinct_dates, join_per_date
 from stakeline.operators.latest import latest_per_key
-from stakeline.schemas import PRICES
+from stakeline.schemas import PRICES, schema_of
 from stakeline.session import parallelism, session_settings
 from stakeline.sources import files
 from stakeline.sources.tables import conform, empty_table
@@ -70,14 +70,24 @@ class DatedTable:
         counts = stored.agg(F.count("*").alias(alias))
         return join_per_date(per_date, counts, date_column, "left").fillna({alias: 0})
 
-    def file_sizes(self) -> DataFrame:
-        """For each date, the number of ``files`` that hold its rows, and their ``bytes``."""
-        columns = [self.date_column, "_metadata.file_path", "_metadata.file_size"]
-        each_file = self._scan([self.path]).select(columns).distinct()
-        return each_file.groupBy(self.date_column).agg(
-            F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    def read_located(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``file``, that file's ``bytes``, and its ``file_row``."""
+        folders = self._folders(dates)
+        if not folders:
+            location = schema_of(file="string", bytes="long", file_row="long")
+            return empty_table(self.spark, StructType([*self.schema, *location]))
+        return self._scan(folders, basePath=self.path).select(
+            *self.schema.names,
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_size").alias("bytes"),
+            F.col("_metadata.row_index").alias("file_row"),
         )
 
+    def data_files(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The date, name, ``bytes`` and number of ``rows`` of each ``file`` that holds any."""
+        each_file = self.read_located(dates).groupBy(self.date_column, "file", "bytes")
+        return each_file.agg(F.count("*").alias("rows"))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to whatever their dates already hold."""
         self.recover()

@@ -8,6 +8,7 @@ from stakeline.errors import DataQualityError
 from stakeline.jobs.compaction import compact
 from stakeline.plans.upkeep import price_table_compaction
 from stakeline.schemas import PRICES
+from stakeline.session import session_settings
 from stakeline.sources.dated_table import DatedTable
 from stakeline.sources.tables import read_table
 from tests.support import assert_same_rows, changed_dates, day, files_by_date, price, series
@@ -37,6 +38,35 @@ def test_a_small_date_gets_one_file_a_large_one_several_and_others_stay(frame, t
     assert compact(table, target_bytes=100_000) == []
 
 
+def test_a_file_far_above_the_target_is_split_evenly_despite_repeated_rows(frame, table):
+    varied = [price(f"S{n}", day(3), n / 7) for n in range(16_000)]
+    table.append(frame(varied + [price("SAME", day(3), 1.0)] * 8_000))
+    rows = table.read().collect()
+    assert len(files_by_date(table.path)[day(3)]) == 1
+
+    assert compact(table, target_bytes=80_000) == [day(1), day(3)]
+    counts = [file.rows for file in table.data_files([day(3)]).collect()]
+    assert len(counts) > 2
+    assert max(counts) - min(counts) <= 1
+    assert_same_rows(table.read(), rows)
+    assert compact(table, target_bytes=80_000) == []
+
+
+def test_a_target_below_any_file_size_ends_at_one_row_a_file(table):
+    assert compact(table, target_bytes=1) == [day(1)]
+    assert [file.rows for file in table.data_files().collect()] == [1] * 4
+
+
+def test_the_sessions_limit_on_rows_per_file_does_not_undo_the_merge(spark, table):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        assert compact(table) == [day(1)]
+    assert len(files_by_date(table.path)[day(1)]) == 1
+
+
+def test_a_table_that_was_never_written_needs_nothing(spark, tmp_path):
+    assert compact(DatedTable(spark, str(tmp_path / "absent"))) == []
+
+
 def test_new_files_with_a_wrong_row_replace_nothing(table, monkeypatch):
     before, write = files_by_date(table.path), DatedTable._write
 
