@@ -74,7 +74,7 @@ def correlated_pairs(
         .select("shape", signature.alias("signature"))
         .select("shape", "signature.*")
     )
-    close = _correlate(_candidates(shapes, banding, block_size), shapes)
+    close = _correlate(materialize(_candidates(shapes, banding, block_size)), shapes)
     identical = shapes.select(
         F.col("shape").alias("a"), F.col("shape").alias("b"), F.lit(1.0).alias("correlation")
     )
@@ -163,7 +163,9 @@ def _correlate(candidates: DataFrame, shapes: DataFrame) -> DataFrame:
 
     products = F.zip_with("unit_a", "unit_b", lambda left, right: left * right)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    both = candidates.join(units("a"), "a").join(units("b"), "b")
+    # A shape amid many others is in as many pairs, each of which carries its whole vector.
+    halves = join_salted(candidates, units("a"), ["a"], deal_by="b")
+    both = join_salted(halves, units("b"), ["b"], deal_by="a", keys_from=candidates)
     return both.select("a", "b", F.least(cosine, F.lit(1.0)).alias("correlation"))
 
 
