@@ -5,6 +5,10 @@ tables. All but the last return the rows that they keep, with every column uncha
 any column may be null, texts are read whole however long, and no rows give no rows.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.llm.decontamination import drop_contaminated
@@ -12,15 +16,20 @@ from stakeline.llm.duplicates import drop_near_duplicates
 from stakeline.llm.language import keep_identified, train_language_model
 from stakeline.llm.mixing import damped_weights, select_mixture
 from stakeline.llm.queries import SHARDS, read_corpus_table
-from stakeline.llm.sharding import shuffle_into_shards
+from stakeline.llm.sharding import shuffle_into_shards, write_shards
+from stakeline.session import build_session
+from stakeline.sources import files
 from stakeline.workspace import scratch_tables, store
 
+logger = logging.getLogger("corpus_pipeline")
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and keep the texts in one of them.
 
-    Texts that are null, without a letter or in no learned language go; so do all, if no document
-    has a label. A document's own label is not needed, and repeated rows stay.
+    Texts go that are null, without a letter, mostly in an unknown script or undecided between the
+    languages; so do all, if no document has a label. A document's own label is not needed, and
+    repeated rows stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -69,6 +78,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with scratch_tables(spark) as stored:
-        for _, stage in earlier:
+        for name, stage in earlier:
             docs = stored(stage(spark, docs, sf_dir))
+            if logger.isEnabledFor(logging.INFO):
+                logger.info("%s kept %d documents", name, docs.count())
         return store(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder of documents into training shards, and log what each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="has documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    spark = build_session()
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    write_shards(run(spark, options.data), options.output)
+    logger.info("the shards are in %s", options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from stakeline.workspace import store
 from tests.llm.support import (
@@ -51,3 +53,19 @@ def test_an_empty_corpus_gives_empty_shards(spark, frame, tmp_path):
     shards = corpus_pipeline.run(spark, str(tmp_path))
     assert shards.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     assert shards.count() == 0
+
+
+def test_the_command_writes_shards_once_and_tells_what_was_kept(spark, frame, tmp_path, caplog):
+    rows = [document(n, prose(n, 60)) for n in range(30)] + [document(30, prose(0, 60))]
+    frame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    frame([], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/shards"]
+
+    corpus_pipeline.main(arguments)
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert sorted(row.doc_id for row in written) == list(range(30))
+    assert {row.shard for row in written} == set(range(24))
+    assert "language_id kept 31 documents" in caplog.messages
+    assert "near_dedup kept 30 documents" in caplog.messages
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
