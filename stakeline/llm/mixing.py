@@ -7,27 +7,32 @@ after any number t of slots the source has had more than w t - 1 and fewer than
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stakeline.llm.batches import prepare_tasks
 from stakeline.llm.ordering import number_at_random
 from stakeline.llm.rows import pack, row_hash, unpack
+from stakeline.llm.scheduling import assign_slots
+from stakeline.operators.joins import fits_broadcast, join_lookup
+from stakeline.operators.skew import spread
 from stakeline.session import parallelism
-from stakeline.workspace import materialize
+from stakeline.workspace import materialize, store
 
 # Relative weights by source. The key None stands for all others together, and for a null source.
 Weights = Mapping[str | None, float]
 
-# The order repeats after so many slots at most, which bounds the table that tasks get.
-_LONGEST_PERIOD = 100_000
+# A task works out about so many blocks at a time.
+_RANGE_BLOCKS = 2**16
 
 _PILES_PER_TASK = 4
-_OTHERS = -1
+_OTHERS = ""
 
 
 def damped_weights(
@@ -65,37 +70,42 @@ def mix_sources(
     the ``block``, its ``release``, ``deadline`` and ``slot``, and the document's ``position`` to
     sort the stream by. ``in_mix`` is true up to the first slot whose source has run out.
 
-    Weights are exact if they have a common denominator of at most 100,000, and are otherwise cut
-    to that many parts. A weighted source without documents takes no part.
+    Weights count as the decimals that they print as, and are never rounded. One so small that a
+    position would not fit 64 bits is an error. A weighted source without documents takes no part.
 
     Every row is kept, and no rows give no rows. Repeated rows get different positions, and texts
     may be null, empty or long. A document whose source has no weight gets weight 0, no slot, and
     is not in the mix. Equal deadlines go by source name. Results replace columns of their names.
     """
-    if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("blocks need a row, and weights must be finite and not negative")
+    if block_rows < 1:
+        raise ValueError("blocks need a row")
     spark = documents.sparkSession
-    names = sorted(name for name in weights if name is not None)
-    lanes = pa.table({"source": pa.array(names, pa.string()), "lane": np.arange(len(names))})
-    packed = pack(documents, source=F.col(source_column).cast("string"))
-    queued = packed.join(F.broadcast(spark.createDataFrame(lanes)), "source", "left").select(
+    prepare_tasks(spark)
+    wanted = _lane_weights(spark, weights)
+    packed = pack(documents, source=_lane(F.col(source_column)))
+    listed = wanted.select(F.col("lane").alias("source"), "lane")
+    queued = join_lookup(packed, listed, ["source"], "left").select(
         "row", row_hash(F.lit(seed)).alias("draw"), F.coalesce("lane", F.lit(_OTHERS)).alias("lane")
     )
 
-    sizes = dict(queued.groupBy("lane").count().collect())
-    wanted = {_OTHERS: weights.get(None, 0), **dict(enumerate(map(weights.get, names)))}
-    turns = earliest_deadline_first(_whole_shares({lane: wanted[lane] for lane in sizes}))
-    period = sum(map(len, turns.values()))
-    horizon = min(
-        (_slot(turns[lane], math.ceil(sizes[lane] / block_rows), period) for lane in turns),
-        default=0,
-    )
+    size = _div(F.count("*") + block_rows - 1, block_rows).alias("blocks")
+    lanes = materialize(queued.groupBy("lane").agg(size).join(wanted.where("weight > 0"), "lane"))
+    total, sources, all_blocks = _totals(lanes)
+    # Every source may hand a block on to each range, so ranges are no shorter than that.
+    ranges = 1 + all_blocks // max(_RANGE_BLOCKS, sources)
+    windows = store(_windows(lanes, total, block_rows))
+    slots = assign_slots(windows, ranges).select("lane", "block", "slot")
+    schedule = store(windows.join(slots.hint("merge"), ["lane", "block"]))
+    horizon = schedule.where("is_missing").agg(F.min("slot")).first()[0] or 0
 
     piles = _PILES_PER_TASK * parallelism(spark)
     numbered = number_at_random(queued, "lane", "draw", piles, "number")
-    blocks = _with_slots(numbered.withColumn("block", _div(F.col("number"), block_rows)), turns)
+    blocks = numbered.withColumn("block", _div(F.col("number"), block_rows))
+    lookup = F.broadcast(schedule) if fits_broadcast(schedule) else schedule.hint("merge")
+    blocks = blocks.join(lookup, ["lane", "block"], "left")
     placed = blocks.withColumns(
         {
+            "weight": F.coalesce("weight", F.lit(0.0)),
             "position": F.col("slot") * block_rows + F.col("number") % block_rows,
             "in_mix": F.coalesce(F.col("slot") < horizon, F.lit(False)),
         }
@@ -127,43 +137,62 @@ def earliest_deadline_first(shares: Mapping[int, int]) -> dict[int, list[int]]:
     return turns
 
 
-def _whole_shares(weights: Mapping[int, float]) -> dict[int, int]:
-    exact = {lane: Fraction(str(weight)) for lane, weight in weights.items() if weight}
-    total = sum(exact.values())
-    denominators = [(part / total).denominator for part in exact.values()]
-    period = min(math.lcm(*denominators), _LONGEST_PERIOD)
-    shares = {lane: part * period // total for lane, part in exact.items()}
-    return {lane: share for lane, share in shares.items() if share}
+def _lane(source: Column) -> Column:
+    """A key that sorts like the source, and joins even if that is null."""
+    return F.coalesce(F.concat(F.lit(":"), source.cast("string")), F.lit(_OTHERS))
 
 
-def _slot(turns: Sequence[int], block: int, period: int) -> int:
-    periods, turn = divmod(block, len(turns))
-    return periods * period + turns[turn]
+def _lane_weights(spark: SparkSession, weights: Weights) -> DataFrame:
+    columns = [pa.array(weights, pa.string()), pa.array(map(float, weights.values()), pa.float64())]
+    weights = spark.createDataFrame(pa.table(columns, ["source", "weight"]))
+    weight = F.col("weight").cast("double")
+    lanes = weights.select(_lane(F.col("source")).alias("lane"), weight.alias("weight"))
+    if not lanes.where(~((weight >= 0) & (weight < math.inf))).isEmpty():
+        raise ValueError("weights must be finite and not negative")
+    return lanes
 
 
-def _with_slots(blocks: DataFrame, turns: Mapping[int, Sequence[int]]) -> DataFrame:
-    """Look up each block in the table of one period."""
+def _totals(lanes: DataFrame) -> tuple[Fraction, int, int]:
+    """The exact sum of the weights, and the numbers of lanes and of blocks."""
 
-    def table(rows: list[tuple[int, ...]], *names: str) -> DataFrame:
-        columns = np.array(rows, np.int64).reshape(-1, len(names)).T
-        return F.broadcast(blocks.sparkSession.createDataFrame(pa.table(list(columns), names)))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = count = blocks = 0
+        for batch in batches:
+            weight += sum(Fraction(str(one)) for one in batch["weight"].to_pylist())
+            count += len(batch)
+            blocks += sum(batch["blocks"].to_pylist())
+        yield pa.record_batch({"weight": [str(weight)], "lanes": [count], "blocks": [blocks]})
 
-    shares = [(lane, len(slots)) for lane, slots in turns.items()]
-    order = [(lane, *entry) for lane, slots in turns.items() for entry in enumerate(slots)]
-    block, share, period = F.col("block"), F.col("share"), len(order)
+    parts = lanes.mapInArrow(add_up, "weight string, lanes long, blocks long").collect()
     return (
-        blocks.join(table(shares, "lane", "share"), "lane", "left")
-        .withColumn("turn", block % share)
-        .join(table(order, "lane", "turn", "slot"), ["lane", "turn"], "left")
-        .withColumns(
-            {
-                "weight": F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)),
-                "release": _div(block * period, share),
-                "deadline": _div((block + 1) * period + share - 1, share),
-                "slot": _div(block, share) * period + F.col("slot"),
-            }
-        )
+        sum(Fraction(part.weight) for part in parts),
+        sum(part.lanes for part in parts),
+        sum(part.blocks for part in parts),
+    )
+
+
+def _windows(lanes: DataFrame, total: Fraction, block_rows: int) -> DataFrame:
+    """The release and deadline of each lane's blocks, and of the first that ``is_missing``."""
+
+    def rows(run: dict) -> Iterator[tuple]:
+        share = Fraction(str(run["weight"])) / total
+        part, whole, weight, size = share.numerator, share.denominator, float(share), run["blocks"]
+        if math.ceil((size + 1) / share) * block_rows >= 2**63:
+            raise ValueError(f"the weight {run['weight']} puts positions beyond 64 bits")
+        for block in range(run["first"], min(run["first"] + _RANGE_BLOCKS, size + 1)):
+            release, deadline = block * whole // part, -(-(block + 1) * whole // part)
+            yield run["lane"], block, release, deadline, weight, block == size
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for batch in batches for run in batch.to_pylist() for row in rows(run))
+        for chunk in batched(found, _RANGE_BLOCKS):
+            yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema.names)
+
+    schema = StructType.fromDDL(
+        "lane string, block long, release long, deadline long, weight double, is_missing boolean"
     )
+    first = F.explode(F.sequence(F.lit(0), "blocks", F.lit(_RANGE_BLOCKS)))
+    return spread(lanes.withColumn("first", first)).mapInArrow(work_out, schema)
 
 
 def _div(number: Column, divisor: Column | int) -> Column:

@@ -58,6 +58,20 @@ def test_the_stream_follows_the_weights_until_a_source_runs_out(frame):
     assert rows_of(mix_sources(documents.repartition(3), weights, block_rows=4)) == rows_of(mixed)
 
 
+def test_a_weight_of_one_in_a_million_is_not_rounded(frame):
+    documents = sources(frame, {"a": 50, "rare": 2, None: 2})
+    mixed = mix_sources(documents, {"a": 999_980, "rare": 19, None: 1}, block_rows=1)
+    rows = mixed.collect()
+    assert {(r.source, r.weight, r.release, r.deadline) for r in rows if r.source != "a"} == {
+        ("rare", 19e-6, 0, 52_632),
+        ("rare", 19e-6, 52_631, 105_264),
+        (None, 1e-6, 0, 1_000_000),
+        (None, 1e-6, 1_000_000, 2_000_000),
+    }
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert len({row.position for row in rows}) == 54
+
+
 def test_damping_thins_only_the_large_source(frame):
     documents = sources(frame, {"hot": 3_200, "a": 400, "b": 396, "tiny": 1, None: 3})
     weights = damped_weights(documents)
