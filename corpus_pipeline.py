@@ -54,7 +54,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out sources of more than the mean size, to the square root of their relative size.
 
-    Null and very small sources count as one, and repeated rows as so many documents.
+    No other source loses a row. Null is a source, and repeated rows count as so many documents.
     """
     return select_mixture(docs, damped_weights(docs))
 

@@ -25,8 +25,9 @@ from stakeline.operators.skew import spread
 from stakeline.session import parallelism
 from stakeline.workspace import materialize, store
 
-# Relative weights by source. The key None stands for all others together, and for a null source.
-Weights = Mapping[str | None, float]
+# Relative weights, by source or as a table with one ``weight`` for each ``source``. None or null
+# stands for a null source, together with all sources that are not listed.
+Weights = Mapping[str | None, float] | DataFrame
 
 # A task works out about so many blocks at a time.
 _RANGE_BLOCKS = 2**16
@@ -36,24 +37,18 @@ _OTHERS = ""
 
 
 def damped_weights(
-    documents: DataFrame,
-    exponent: float = 0.5,
-    smallest_share: float = 0.001,
-    source_column: str = "source",
-) -> Weights:
+    documents: DataFrame, exponent: float = 0.5, source_column: str = "source"
+) -> DataFrame:
     """Weights that keep large sources from dominating, and ask no source for more than it has.
 
     A source of r times the mean size weighs r if r is at most 1, and else r to the ``exponent``.
-    Null sources and those with less than ``smallest_share`` of the rows count as one.
+    Every ``source`` gets a ``weight`` of its own, however small it is, and so does the null source.
     """
     source = F.col(source_column).cast("string").alias("source")
     sizes = materialize(documents.groupBy(source).count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    counts = dict(sizes.dropna().where(F.col("count") >= smallest_share * total).collect())
-    if others := total - sum(counts.values()):
-        counts[None] = others
-    relative = {name: count * len(counts) / total for name, count in counts.items()}
-    return {name: min(size, size**exponent) for name, size in relative.items()}
+    sources, total = sizes.agg(F.count("*"), F.sum("count")).first()
+    size = F.col("count").cast("double") * sources / (total or 1)
+    return sizes.select("source", F.least(size, size**exponent).alias("weight"))
 
 
 def mix_sources(
@@ -143,8 +138,10 @@ def _lane(source: Column) -> Column:
 
 
 def _lane_weights(spark: SparkSession, weights: Weights) -> DataFrame:
-    columns = [pa.array(weights, pa.string()), pa.array(map(float, weights.values()), pa.float64())]
-    weights = spark.createDataFrame(pa.table(columns, ["source", "weight"]))
+    if isinstance(weights, Mapping):
+        values = pa.array(map(float, weights.values()), pa.float64())
+        table = pa.table({"source": pa.array(weights, pa.string()), "weight": values})
+        weights = spark.createDataFrame(table)
     weight = F.col("weight").cast("double")
     lanes = weights.select(_lane(F.col("source")).alias("lane"), weight.alias("weight"))
     if not lanes.where(~((weight >= 0) & (weight < math.inf))).isEmpty():

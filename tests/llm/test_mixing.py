@@ -75,10 +75,21 @@ def test_a_weight_of_one_in_a_million_is_not_rounded(frame):
 def test_damping_thins_only_the_large_source(frame):
     documents = sources(frame, {"hot": 3_200, "a": 400, "b": 396, "tiny": 1, None: 3})
     weights = damped_weights(documents)
-    assert weights == pytest.approx({"hot": 3.2**0.5, "a": 0.4, "b": 0.396, None: 0.004})
+    assert dict(weights.collect()) == pytest.approx(
+        {"hot": 2, "a": 0.5, "b": 0.495, "tiny": 0.00125, None: 0.00375}
+    )
     kept = Counter(row.source for row in select_mixture(documents, weights).collect())
-    kept[None] += kept.pop("tiny", 0)
-    assert kept == pytest.approx({"hot": 1_789, "a": 400, "b": 396, None: 4}, rel=0.005, abs=1)
+    assert kept.pop("hot") == pytest.approx(1_600, rel=0.005)
+    assert kept == {"a": 400, "b": 396, "tiny": 1, None: 3}
+
+
+def test_a_long_tail_is_kept_whole_beside_a_hot_source(frame):
+    tail = {f"site{number}": 2 for number in range(2_000)}
+    documents = sources(frame, {"hot": 2_000, **tail})
+    mixture = select_mixture(documents, damped_weights(documents))
+    kept = Counter(row.source for row in mixture.collect())
+    assert kept.pop("hot") == pytest.approx((2_000 * 6_000 / 2_001) ** 0.5, abs=1)
+    assert kept == tail
 
 
 def test_a_single_source_is_spread_over_the_tasks(spark, frame):
