@@ -7,20 +7,20 @@ in each. Any other gets the mean score of its longest n-grams that some language
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.batches import prepare_tasks, text_chunks, text_function
-from stakeline.llm.rows import pack, unpack, with_fields
+from stakeline.llm.rows import fields_of, pack, unpack, with_fields
 from stakeline.llm.words import Words, letters, spread_out
 from stakeline.operators.joins import join_lookup
 from stakeline.operators.skew import spread
-from stakeline.workspace import scratch_tables
+from stakeline.workspace import Store, scratch_tables, store
 
 UNDETERMINED = "und"
 
@@ -30,6 +30,9 @@ _WORD = 0
 # A task hands over its counts whenever it has so many distinct words.
 _WORDS_PER_TASK = 500_000
 
+# Very long words may make a model too large to collect whole, although its scores would fit.
+_BYTES_PER_FEATURE = 32
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -47,16 +50,26 @@ class FeatureTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` in order, and a table of features for each length."""
+    """The learned ``languages`` in order, and a table of features for each length.
+
+    A model too large for a task has only its frequent words in ``tables``. Its other features are
+    ``stored``, each ``length`` and ``feature`` with its ``scores`` by language.
+    """
 
     languages: Sequence[str]
     tables: dict[int, FeatureTable]
+    stored: DataFrame | None = None
 
     def identify(self, texts: list[str]) -> dict[str, np.ndarray]:
         """The best language for each text, and its share of the likelihood of an average word.
 
         The ``coverage`` is the share of the words in which any language knows at least a letter.
         """
+        if self.stored is not None:
+            table = pa.table({"place": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
+            found = identify_languages(self.stored.sparkSession.createDataFrame(table), self)
+            results = found.drop("text").toArrow().sort_by("place").drop(["place"])
+            return {name: results[name].to_numpy() for name in results.column_names}
         if _WORD not in self.tables:
             nothing, undetermined = np.zeros(len(texts)), np.full(len(texts), UNDETERMINED)
             return {"lang_pred": undetermined, "score": nothing, "coverage": nothing}
@@ -77,6 +90,28 @@ class LanguageModel:
             "coverage": (words.counts - foreign) / np.maximum(words.counts, 1) * has_letter,
         }
 
+    def score_frequent_words(self, texts: list[str]) -> dict[str, Sequence]:
+        """The summed scores of each text's words in ``tables``, and its ``others`` spelled out."""
+        words = Words(texts, letters())
+        owners = np.repeat(np.arange(len(texts)), words.counts)
+        distinct, kinds = np.unique(words.hashes, return_inverse=True)
+        known = np.zeros(len(distinct), bool)
+        scores = np.zeros((len(distinct), len(self.languages)))
+        if _WORD in self.tables:
+            known, found = self.tables[_WORD].look_up(distinct)
+            scores[known] = found
+        folded, others = words.folded.tobytes().decode("utf-32-le"), [[] for _ in texts]
+        spans = np.column_stack([owners, words.starts, words.ends])[~known[kinds]]
+        for owner, start, end in spans.tolist():
+            others[owner].append(folded[start:end])
+        return {
+            "has_letter": [any(map(str.isalpha, text)) for text in texts],
+            "words": words.counts,
+            "covered": np.bincount(owners[known[kinds]], minlength=len(texts)),
+            "scores": _group_sums(owners, scores.take(kinds, axis=0), len(texts)).tolist(),
+            "others": others,
+        }
+
     def _score_words(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The scores of the ``chosen`` words, and whether any of their letters had a say."""
         scores = np.zeros((len(chosen), len(self.languages)))
@@ -106,9 +141,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of all documents that have a text and a language.
 
-    A language knows a feature that makes up ``least_frequency`` of its features of that length, and
-    scores any other as ten times rarer than that. The model has at most ``model_cells`` scores,
-    for the most frequent features, whatever the size of the corpus. Repeated rows count again.
+    A language knows every feature that it was seen with. It scores any other as ten times rarer
+    than ``least_frequency``, or than the rarest feature of all if that is rarer. Repeated rows
+    count again.
+
+    Tasks hold at most ``model_cells`` scores. Of a larger model they get the most frequent words,
+    down to ``least_frequency``; the rest is stored and found by joins, with the same results.
     """
     examples = documents.select(
         F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text")
@@ -122,21 +160,24 @@ def train_language_model(
         totals = stored(_totals(features).withColumnRenamed("count", "total"))
         languages = sorted(name for (name,) in totals.select("lang").distinct().collect())
         frequency = (F.col("count") / F.col("total")).alias("frequency")
-        frequent = (
-            join_lookup(features, totals, ["lang", "length"])
-            .select("lang", "length", "feature", frequency)
-            .where(F.col("frequency") >= least_frequency)
-            .orderBy(F.desc("frequency"), "lang", "length", "feature")
-            .limit(model_cells // max(len(languages), 1))
-            .toArrow()
-        )
+        rated = join_lookup(features, totals, ["lang", "length"])
+        rated = rated.select("lang", "length", "feature", frequency)
+        size, spelling, rarest = rated.agg(
+            F.count("*"), F.sum(F.octet_length("feature")), F.min("frequency")
+        ).first()
+        if not size:
+            return LanguageModel(languages, {})
+        unknown, room = min(least_frequency, rarest) / 10, model_cells // len(languages)
+        rest = None
+        if size > room or spelling > room * _BYTES_PER_FEATURE:
+            rated, rest = _split_model(rated, room, least_frequency, stored)
+            rest = store(_scores_by_feature(rest, languages, unknown))
+        held = rated.toArrow()
     tables = {
-        length: _feature_table(
-            frequent.filter(pc.field("length") == length), languages, least_frequency / 10
-        )
-        for length in frequent["length"].unique().to_pylist()
+        length: _feature_table(held.filter(pc.field("length") == length), languages, unknown)
+        for length in held["length"].unique().to_pylist()
     }
-    return LanguageModel(languages, tables)
+    return LanguageModel(languages, tables, rest)
 
 
 def identify_languages(
@@ -152,6 +193,8 @@ def identify_languages(
     has learned nothing. Every row is kept, repeats too, and no rows give no rows. A task needs
     memory in proportion to its longest text. The results replace input columns of their names.
     """
+    if model.stored is not None:
+        return _identify_by_joins(documents, model, text_column)
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     fields = "lang_pred string, score double, coverage double"
@@ -172,6 +215,103 @@ def keep_identified(
     return unpack(identified.where((F.col("lang_pred") != UNDETERMINED) & is_certain))
 
 
+def _identify_by_joins(documents: DataFrame, model: LanguageModel, text_column: str) -> DataFrame:
+    """Score frequent words where the texts lie, and send only the others to the stored model."""
+    spark, width = documents.sparkSession, len(model.languages)
+    shared = spark.sparkContext.broadcast(replace(model, stored=None))
+    read = text_function(
+        spark,
+        "has_letter boolean, words long, covered long, scores array<double>, others array<string>",
+        lambda: shared.value.score_frequent_words,
+    )
+    # Copies of a text share their key. That multiplies its sums, and leaves its means as they are.
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    key = _digest(text)
+    with scratch_tables(spark) as stored:
+        texts = stored(documents.select(key.alias("key"), fields_of(read(text))))
+        others = texts.select("key", F.explode("others").alias("word"))
+        scored = stored(_score_stored(others.select("word").distinct(), model, stored))
+        found = join_lookup(others, scored, ["word"]).drop("word")
+        parts = texts.drop("others").unionByName(found, allowMissingColumns=True)
+        words = F.greatest(F.sum("words"), F.lit(1))
+        sums = parts.groupBy("key").agg(
+            F.max("has_letter").alias("has_letter"),
+            F.array([F.sum(score) / words for score in _scores(width)]).alias("scores"),
+            (F.sum("covered") / words).alias("coverage"),
+        )
+        top, has_letter = F.col("top"), F.col("has_letter")
+        best = F.lit(list(model.languages))[F.array_position("scores", top) - 1]
+        share = 1 / F.aggregate("scores", F.lit(0.0), lambda total, one: total + F.exp(one - top))
+        results = store(
+            sums.withColumn("top", F.array_max("scores")).select(
+                "key",
+                F.when(has_letter, best).otherwise(UNDETERMINED).alias("lang_pred"),
+                F.when(has_letter, share).otherwise(0.0).alias("score"),
+                F.when(has_letter, F.col("coverage")).otherwise(0.0).alias("coverage"),
+            )
+        )
+    identified = join_lookup(pack(documents, key=key), results, ["key"], "left")
+    return unpack(identified, "lang_pred", "score", "coverage")
+
+
+def _score_stored(words: DataFrame, model: LanguageModel, stored: Store) -> DataFrame:
+    """Each ``word`` with its ``scores`` by the stored features, and 1 if it is ``covered``."""
+    is_word = F.col("length") == _WORD
+    known = model.stored.where(is_word).select(F.col("feature").alias("word"), "scores")
+    looked_up = stored(words.join(known.hint("merge"), "word", "left"))
+    seen = looked_up.where(F.col("scores").isNotNull()).withColumn("covered", F.lit(1))
+    known_grams = model.stored.where(~is_word)
+    longest = known_grams.agg(F.max("length")).first()[0]
+    if longest is None:
+        return seen
+    # Spelling a word out beside each of its n-grams would cost the square of its length.
+    unseen = looked_up.where(F.col("scores").isNull()).select("word", _digest("word").alias("key"))
+    grams = _grams(spread(unseen).withColumnRenamed("word", "feature"), longest)
+    found = join_lookup(grams, known_grams, ["length", "feature"])
+    by_length = found.groupBy("key", "length").agg(
+        F.array([F.avg(score) for score in _scores(len(model.languages))]).alias("scores"),
+        F.max(F.col("feature") != " ").cast("int").alias("covered"),
+    )
+    of_longest = [F.max_by(name, "length").alias(name) for name in ("scores", "covered")]
+    backed_off = by_length.groupBy("key").agg(*of_longest)
+    return seen.unionByName(backed_off.join(unseen.hint("merge"), "key").drop("key"))
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _scores(languages: int) -> list[Column]:
+    return [F.col("scores")[language] for language in range(languages)]
+
+
+def _split_model(
+    features: DataFrame, room: int, least_frequency: float, stored: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of at most ``room`` frequent words in all their languages, and all other rows."""
+    key = ["length", "feature"]
+    frequent = stored(
+        features.where((F.col("length") == _WORD) & (F.col("frequency") >= least_frequency))
+        .orderBy(F.desc("frequency"), "feature")
+        .limit(room)
+        .select(key)
+    )
+    return (
+        join_lookup(features, frequent, key, "left_semi"),
+        join_lookup(features, frequent, key, "left_anti"),
+    )
+
+
+def _scores_by_feature(features: DataFrame, languages: Sequence[str], unknown: float) -> DataFrame:
+    frequencies = F.map_from_entries(F.collect_list(F.struct("lang", "frequency")))
+    scores = [F.log(F.coalesce(F.col("frequencies")[name], F.lit(unknown))) for name in languages]
+    return (
+        features.groupBy("length", "feature")
+        .agg(frequencies.alias("frequencies"))
+        .select("length", "feature", F.array(scores).cast("array<float>").alias("scores"))
+    )
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(Counter)
 
@@ -197,7 +337,7 @@ def _grams(words: DataFrame, longest: int) -> DataFrame:
     # Unlike taking substrings, this stays linear in the length of the word.
     patterns = [f"(?=(.{{{length}}}))." for length in range(1, longest + 1)]
     by_length = [F.regexp_extract_all(padded, F.lit(pattern)) for pattern in patterns]
-    grams = words.select("lang", "count", F.explode(F.concat(*by_length)).alias("feature"))
+    grams = words.withColumn("feature", F.explode(F.concat(*by_length)))
     return grams.withColumn("length", F.length("feature"))
 
 
@@ -217,6 +357,10 @@ def _feature_table(features: pa.Table, languages: Sequence[str], unknown: float)
     return FeatureTable(distinct, scores)
 
 
+def _group_sums(groups: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, count) for column in scores.T])
+
+
 def _group_means(groups: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    sums = np.column_stack([np.bincount(groups, column, count) for column in scores.T])
+    sums = _group_sums(groups, scores, count)
     return sums / np.maximum(np.bincount(groups, minlength=count), 1)[:, None]

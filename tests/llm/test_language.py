@@ -107,6 +107,30 @@ def test_a_small_model_keeps_the_most_frequent_features(frame):
     assert small.identify([" ".join(prose(9, 9, "bb"))])["lang_pred"].tolist() == ["bb"]
 
 
+@pytest.mark.parametrize("model_cells", [2**23, 4])
+def test_a_word_seen_once_in_millions_is_known(frame, model_cells):
+    rows = [document(1, "ka " * 1_200_000 + "zug", "aa"), document(2, "zugs " * 9, "bb")]
+    learned = train_language_model(frame(rows, DOCUMENTS), model_cells=model_cells)
+    found = learned.identify(["zug"])
+    assert found["lang_pred"].tolist() == ["aa"]
+    # To "bb" the word is ten times rarer than the "z" among the 4,800,005 characters of "aa".
+    assert found["score"][0] == pytest.approx(1 / (1 + 1_200_001 / 48_000_050), abs=1e-5)
+
+
+def test_a_model_too_large_for_a_task_gives_the_same_results(frame, model):
+    rows = [document(1, words, language) for language, words in EXAMPLES.items()]
+    split = train_language_model(frame(rows, DOCUMENTS), model_cells=40)
+    texts = ["BOTH!", "xxungxx", "qöq", "я", "я kalo", "\u0301", *EXAMPLES["bb"][:30]]
+    rows = odd_documents() + [document(100 + n, text) for n, text in enumerate(texts)]
+    documents = with_clashes(frame(rows, DOCUMENTS))
+    expected, found = (
+        identify_languages(documents, each).orderBy("doc_id", "text").collect()
+        for each in (model, split)
+    )
+    for one, other in zip(found, expected, strict=True):
+        assert one.asDict() == pytest.approx(other.asDict(), abs=1e-9)
+
+
 def test_nothing_is_learned_from_an_empty_table(frame, model):
     nothing = train_language_model(frame([], DOCUMENTS))
     identified = identify_languages(frame([document(1, "kalo")], DOCUMENTS), nothing)
