@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.session import session_settings
 from stakeline.sources import files
 from stakeline.sources.tables import spread_small_scan
 from stakeline.streaming.job import StreamJob
@@ -23,7 +24,9 @@ def replay(rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = 3
 
     outbox, inbox = files.StagingFolder(spark, job.folder), f"{job.folder}/inbox"
     writer = spread_small_scan(rows).withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(outbox.path)
+    # Unless it may open more files than there are deliveries, a task sorts all its rows first.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(outbox.path)
     for number in range(deliveries):
         if outbox.hand_over(f"delivery={number}", f"{inbox}/{outbox.name}-{number}"):
             job.drain(inbox)

@@ -9,9 +9,11 @@ from stakeline.plans import streams_sql
 from stakeline.schemas import BAR_RESPONSES, HOLDINGS, PRICE_UPDATES, TICKER_CHANGES
 from stakeline.session import session_settings
 from stakeline.sources.tables import read_table
+from stakeline.streaming.job import StreamJob
 from stakeline.streaming.prices import DuplicateAlerts, PortfolioValues, RunningComparison
 from stakeline.streaming.quotes import CloseIngest, FetchHealth, RetryMatching
 from stakeline.streaming.replay import replay
+from tests.metrics import task_metrics
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -130,3 +132,24 @@ def test_only_touched_requests_are_matched_again(spark, frame, tmp_path, monkeyp
     assert matched == [{1, 2, 3}, {1, 3, 4, 5}]
     assert changed_dates(before, job.retries.path) == [day(1)]
     assert rows_of(job.result(), "response_id", "retry_id") == [(1, 4), (2, None), (3, None)]
+
+
+def test_a_replay_writes_its_deliveries_without_holding_their_rows(spark, tmp_path):
+    rows = spark.range(30_000, numPartitions=1).withColumn("body", F.lpad("id", 500, "x"))
+    batches = []
+
+    class Recorder(StreamJob):
+        input_schema = rows.schema
+
+        def handle_batch(self, batch, batch_id):
+            batches.append(sorted(batch.select("id").toArrow()["id"].to_pylist()))
+
+        def result(self):
+            return rows
+
+    with task_metrics(spark, tmp_path / "log") as metrics:
+        replay(rows, F.col("id"), Recorder(spark, str(tmp_path / "job")))
+    assert len(batches) == 3
+    assert [number for batch in batches for number in batch] == list(range(30_000))
+    (writer,) = [task for task in metrics if task["Output Metrics"]["Records Written"]]
+    assert writer["Peak Execution Memory"] < 2**20
