@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stakeline.llm.language import identify_languages, keep_identified, train_language_model
 from stakeline.llm.queries import document_languages
+from stakeline.operators.joins import BROADCAST_LIMIT_SETTING
+from stakeline.session import session_settings
 from tests.llm.support import (
     DOCUMENTS,
     clashes_survive,
@@ -17,6 +20,7 @@ from tests.llm.support import (
     records,
     with_clashes,
 )
+from tests.metrics import shuffled, task_metrics
 from tests.support import rows_of
 
 EXAMPLES = {"aa": prose(1, 300, "aa") + ["both"], "bb": prose(2, 300, "bb") + ["both"]}
@@ -131,6 +135,19 @@ def test_a_model_too_large_for_a_task_gives_the_same_results(frame, model):
         assert one.asDict() == pytest.approx(other.asDict(), abs=1e-9)
 
 
+def test_rare_words_are_shuffled_without_the_digest_of_their_text(spark, frame, tmp_path):
+    # The words are made up for the test.
+    words = ["".join(letters) for letters in product("kalomi", repeat=4)]
+    texts = np.random.default_rng(1).choice(words, (5_000, 20)).tolist()
+    documents = frame([document(n, text) for n, text in enumerate(texts)], DOCUMENTS).coalesce(1)
+    split = train_language_model(documents, model_cells=1)
+    settings = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, settings), task_metrics(spark, tmp_path / "log") as metrics:
+        identified = identify_languages(documents, split)
+    assert rows_of(identified, "lang_pred", "coverage") == [("aa", 1.0)] * len(texts)
+    assert shuffled(metrics, "Bytes") < 30 * sum(map(len, texts))
+
+
 def test_nothing_is_learned_from_an_empty_table(frame, model):
     nothing = train_language_model(frame([], DOCUMENTS))
     identified = identify_languages(frame([document(1, "kalo")], DOCUMENTS), nothing)
