@@ -1,25 +1,34 @@
 """What portfolios could lose on a bad day."""
 
 import math
+from collections.abc import Sequence
+from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.calendar import distinct_dates
 from stakeline.operators.closes import price_moves, quoted_rows
-from stakeline.operators.joins import join_salted
 from stakeline.operators.portfolios import bought_lots, fill_orders
-from stakeline.workspace import materialize
+from stakeline.session import parallelism
+from stakeline.workspace import materialize, ship_library
+
+# A block has about so many positions times scenarios, which bounds the memory of its task.
+_CELLS_PER_BLOCK = 2**22
 
 
 def value_at_risk(holdings: DataFrame, prices: DataFrame, one_day_in: int = 100) -> DataFrame:
     """Replay every stored day's moves on what each portfolio holds now.
 
     Of the worst days, one in ``one_day_in``, the ``value_at_risk`` is the smallest loss and the
-    ``expected_shortfall`` the mean loss. Days on which none of a portfolio's symbols moved are
-    never made into rows; they join its sorted losses as zeros.
+    ``expected_shortfall`` the mean loss. A day on which none of a portfolio's symbols moved counts
+    as a loss of zero.
     """
-    scenarios = max(len(distinct_dates(quoted_rows(prices))) - 1, 0)
+    days = distinct_dates(quoted_rows(prices))[1:]
+    scenarios = len(days)
     bad_days = math.ceil(scenarios / one_day_in)
     positions = materialize(
         bought_lots(holdings, fill_orders(holdings, prices))
@@ -27,13 +36,8 @@ def value_at_risk(holdings: DataFrame, prices: DataFrame, one_day_in: int = 100)
         .agg(F.sum(F.col("shares") * F.col("last_price")).alias("value"))
     )
     moves = price_moves(prices).where(F.col("ratio") != 1).select("symbol", "price_date", "ratio")
-    losses = (
-        join_salted(positions, moves, ["symbol"], deal_by="portfolio_id")
-        .groupBy("portfolio_id", "price_date")
-        .agg(F.sum(F.col("value") * (1 - F.col("ratio"))).alias("loss"))
-    )
-    calm_days = F.array_repeat(F.lit(0.0), (scenarios - F.count("loss")).cast("int"))
-    in_order = F.sort_array(F.concat(F.collect_list("loss"), calm_days), asc=False)
+    losses = _greatest_losses(positions, moves, days, bad_days)
+    in_order = F.sort_array(F.collect_list("loss"), asc=False)
     portfolios = (
         losses.unionByName(positions, allowMissingColumns=True)
         .groupBy("portfolio_id")
@@ -47,3 +51,79 @@ def value_at_risk(holdings: DataFrame, prices: DataFrame, one_day_in: int = 100)
         F.array_min("worst").alias("value_at_risk"),
         F.try_divide(total_loss, F.lit(bad_days)).alias("expected_shortfall"),
     )
+
+
+def _greatest_losses(
+    positions: DataFrame, moves: DataFrame, days: Sequence[date], bad_days: int
+) -> DataFrame:
+    """Each portfolio's ``loss`` on at least its ``bad_days`` worst ``days``.
+
+    A row for each position and day would be hundreds of times the input. Instead a symbol's moves
+    go as one row to each block of portfolios that holds it, and the losses are summed there.
+    """
+
+    def replay_block(held: pa.Table, series: pa.Table) -> pa.Table:
+        return _block_losses(held, series, days, bad_days)
+
+    ship_library(positions.sparkSession)
+    room = max(_CELLS_PER_BLOCK // max(len(days), 1), 1)
+    blocks = max(math.ceil(positions.count() / room), 1)
+    held = _in_blocks(positions, blocks, room)
+    move = F.struct("price_date", (1 - F.col("ratio")).alias("fall"))
+    packed = moves.groupBy("symbol").agg(F.sort_array(F.collect_list(move)).alias("moves"))
+    wanted = held.select(F.col("block").alias("for_block"), "symbol").distinct()
+    series = wanted.join(packed.hint("merge"), "symbol").select(
+        "for_block",
+        F.col("symbol").alias("of_symbol"),
+        F.col("moves.price_date").alias("dates"),
+        F.col("moves.fall").alias("falls"),
+    )
+    id_type = dict(positions.dtypes)["portfolio_id"]
+    return (
+        held.repartition(blocks, "block")
+        .groupBy("block")
+        .cogroup(series.repartition(blocks, "for_block").groupBy("for_block"))
+        .applyInArrow(replay_block, f"portfolio_id {id_type}, scenario long, loss double")
+        .groupBy("portfolio_id", "scenario")
+        .agg(F.sum("loss").alias("loss"))
+    )
+
+
+def _in_blocks(positions: DataFrame, blocks: int, room: int) -> DataFrame:
+    """Add each position's ``block``; a portfolio of more than ``room`` ``is_split`` by symbol."""
+    large = (
+        positions.groupBy(F.col("portfolio_id").alias("large_id"))
+        .agg(F.ceil(F.count("*") / room).alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    sized = positions.join(
+        F.broadcast(large), F.col("portfolio_id").eqNullSafe(F.col("large_id")), "left"
+    )
+    part = F.pmod(F.hash("symbol"), F.coalesce("parts", F.lit(1)))
+    return sized.select(
+        *positions.columns,
+        F.pmod(F.hash("portfolio_id") + part, F.lit(blocks)).alias("block"),
+        F.col("parts").isNotNull().alias("is_split"),
+    )
+
+
+def _block_losses(
+    held: pa.Table, series: pa.Table, days: Sequence[date], bad_days: int
+) -> pa.Table:
+    """The worst losses of whole portfolios, and all of split ones, whose parts may offset."""
+    ids = held["portfolio_id"].unique()
+    owners = pc.index_in(held["portfolio_id"], ids).to_numpy().astype(np.int64)
+    moves = series.take(pc.index_in(held["symbol"], series["of_symbol"].combine_chunks()))
+    rows = pc.list_parent_indices(moves["dates"]).to_numpy()
+    scenarios = pc.index_in(pc.list_flatten(moves["dates"]), pa.array(days, pa.date32())).to_numpy()
+    amounts = held["value"].to_numpy()[rows] * pc.list_flatten(moves["falls"]).to_numpy()
+    losses = np.zeros((len(ids), len(days)))
+    np.add.at(losses.reshape(-1), owners[rows] * len(days) + scenarios, amounts)
+
+    is_kept = np.zeros(losses.shape, bool)
+    np.put_along_axis(is_kept, losses.argsort(axis=1)[:, len(days) - bad_days :], True, axis=1)
+    is_kept[owners[held["is_split"].to_numpy()]] = True
+    portfolio, scenario = is_kept.nonzero()
+    return pa.table(
+        {"portfolio_id": ids.take(portfolio), "scenario": scenario, "loss": losses[is_kept]}
+    )
