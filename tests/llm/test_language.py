@@ -135,6 +135,15 @@ def test_a_model_too_large_for_a_task_gives_the_same_results(frame, model):
         assert one.asDict() == pytest.approx(other.asDict(), abs=1e-9)
 
 
+def test_a_model_beyond_the_broadcast_limit_is_not_collected_whole(spark, frame):
+    rows = [document(1, "ka " * 99 + "zug", "aa"), document(2, "lo " * 99 + "mist", "bb")]
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: 1_000}):
+        learned = train_language_model(frame(rows, DOCUMENTS), least_frequency=0.1)
+    assert sum(len(table.hashes) for table in learned.tables.values()) == 2
+    found = learned.identify(["ka", "zug", "zugs", "lo", "mist", "mis"])
+    assert found["lang_pred"].tolist() == ["aa"] * 3 + ["bb"] * 3
+
+
 def test_rare_words_are_shuffled_without_the_digest_of_their_text(spark, frame, tmp_path):
     # The words are made up for the test.
     words = ["".join(letters) for letters in product("kalomi", repeat=4)]
