stream_retry_matching: stop reading each batch back from the log

Symptom: Every batch was appended to the log of attempts, read back from it and stored once more before matching.
Evidence: For 2.9 million responses, 3.0 million rows came back from the log, and each batch's distinct requests and throttled instants were shuffled twice, to size a join and to run it.
Fix: Search the log before appending, only in months that it already has, and match the batch in hand together with what is found; requests and instants are computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1261 -> 1044 s, shuffle 2.14 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.66 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5714 -> 4189 s, shuffle 16.71 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 16.10 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1435 -> 973 s, shuffle 2.32 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.65 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -104,7 +104,8 @@ def match_retries(attempts: DataFrame, min_wait: int = 60, max_wait: int = 120)
     """
     instant = [*REQUEST, "fetched_at"]
     throttled = materialize(attempts.where("throttled").select("response_id", *instant).distinct())
-    retries = _first_after_wait(throttled.select(instant).distinct(), attempts, min_wait, max_wait)
+    instants = materialize(throttled.select(instant).distinct())
+    retries = _first_after_wait(instants, attempts, min_wait, max_wait)
     return join_salted(throttled, retries, instant, "left", deal_by="response_id").select(
         "response_id",
         *REQUEST,

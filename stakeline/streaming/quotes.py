@@ -1,5 +1,8 @@
 """Jobs on the stream of the quote service's responses."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,14 +122,15 @@ class RetryMatching(StreamJob):
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
-        self.attempts.append(arrived)
         dates = distinct_dates(arrived, "request_date")
-        months = self.attempts.read(day.replace(day=1) for day in dates)
-        logged = months.where(is_one_of("request_date", dates))
-        touched = join_lookup(logged, arrived.select(*REQUEST).distinct(), REQUEST, "left_semi")
+        # The log is searched before it grows, so that the batch is not read back from it.
+        earlier = self._logged_attempts(arrived, dates)
+        self.attempts.append(arrived)
+        # Listing the log fails on an attempt without a date, which would otherwise go unnoticed.
+        self.attempts.dates()
 
         self.retries.recover()
-        matches = match_retries(materialize(touched))
+        matches = match_retries(arrived.dropna(subset=REQUEST).unionByName(earlier))
         changed = materialize(matches.subtract(self.retries.read(dates)))
         self.retries.rewrite_dates(
             distinct_dates(changed, "request_date"),
@@ -135,3 +139,12 @@ class RetryMatching(StreamJob):
 
     def result(self) -> DataFrame:
         return self.retries.read()
+
+    def _logged_attempts(self, arrived: DataFrame, dates: Sequence[date]) -> DataFrame:
+        """What the log holds for the requests of ``arrived``, which are for ``dates``."""
+        months = {day.replace(day=1) for day in dates}.intersection(self.attempts.dates())
+        logged = self.attempts.read(months).where(is_one_of("request_date", dates))
+        if not months:
+            return logged
+        requests = arrived.where(is_one_of("month_start", months)).select(*REQUEST).distinct()
+        return materialize(join_lookup(logged, materialize(requests), REQUEST, "left_semi"))

@@ -134,6 +134,35 @@ def test_only_touched_requests_are_matched_again(spark, frame, tmp_path, monkeyp
     assert rows_of(job.result(), "response_id", "retry_id") == [(1, 4), (2, None), (3, None)]
 
 
+def handle(job, frame, *responses):
+    job.handle_batch(job.transform(frame(responses, BAR_RESPONSES)), 0)
+
+
+def test_a_batch_is_not_read_back_from_the_log_of_attempts(spark, frame, tmp_path):
+    job = RetryMatching(spark, str(tmp_path / "job"))
+    others = [response(number, f"T{number}", day(number % 2 + 31), 5) for number in range(3, 500)]
+    with task_metrics(spark, tmp_path / "log") as metrics:
+        handle(job, frame, response(1, "A", day(31), 5, second=60))
+        handle(job, frame, response(2, "A", day(31), None, status=429), *others)
+    assert sum(task["Input Metrics"]["Records Read"] for task in metrics) == 1
+    assert rows_of(job.result(), "response_id", "retry_id", "recovered") == [(2, 1, True)]
+    assert job.attempts.read().count() == 499
+
+
+def test_retries_are_matched_among_nulls_copies_and_empty_batches(spark, frame, tmp_path):
+    job = RetryMatching(spark, str(tmp_path / "job"))
+    throttled = response(1, "A", day(1), None, status=429)
+    no_ticker = response(2, None, day(1), None, status=429)
+    no_time = (3, "A", day(1), None, 429, None)
+    handle(job, frame, throttled, throttled, no_ticker, no_time)
+    handle(job, frame)
+    handle(job, frame, throttled, no_ticker, response(4, "A", day(1), 5, second=120))
+    assert rows_of(job.result(), "response_id", "retry_id") == [(1, 4), (3, None)]
+
+    with pytest.raises(ValueError, match="isoformat"):
+        handle(job, frame, response(5, "A", None, None, status=429))
+
+
 def test_a_replay_writes_its_deliveries_without_holding_their_rows(spark, tmp_path):
     rows = spark.range(30_000, numPartitions=1).withColumn("body", F.lpad("id", 500, "x"))
     batches = []
