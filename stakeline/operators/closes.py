portfolio_value_at_risk: shuffle fewer copies of the prices

Symptom: Valuing the risk of 16 MB of holdings and prices shuffled 259 MB.
Evidence: Order fills and daily moves each shuffled all closes twice (144 MB), and every block of portfolios got its own copy of each series as ratios, which do not compress (99 MB).
Fix: Fills and moves share one scan and its shuffles, and a task works through several smaller blocks with one copy of each series, sent as closes; the list of large portfolios is broadcast only if it measures small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 542 s, shuffle 4.06 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.25 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 273 -> 240 MB; at 6 GB of input CPU 2617 -> 2116 s, shuffle 28.83 -> 15.90 GB, spill 0.02 -> 0.00 GB, read 2.10 -> 1.53 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1360 -> 1222 MB; with hot keys, at 1 GB of input CPU 618 -> 539 s, shuffle 3.41 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 271 -> 238 MB.

@@ -17,6 +17,15 @@ def symbol_history(order: str = "price_date") -> WindowSpec:
     return Window.partitionBy("symbol").orderBy(order)
 
 
+def by_symbol(rows: DataFrame) -> DataFrame:
+    """Bring each symbol's rows into one task; ``rows`` should have one per date at most.
+
+    Frames that are dealt so line up, and a window over their union needs no further shuffle.
+    Steps of one plan that deal the same rows share the scan and the shuffles up to here.
+    """
+    return rows.repartition("symbol")
+
+
 def is_quoted() -> Column:
     """Whether a stored row has a symbol and a positive price."""
     return F.col("symbol").isNotNull() & (F.col("price") > 0)
@@ -45,7 +54,8 @@ def closes_on(prices: DataFrame, day: Column, alias: str) -> DataFrame:
 
 def price_moves(prices: DataFrame) -> DataFrame:
     """Each close with its change since the symbol's preceding close, however long ago."""
-    return _with_preceding_close(daily_closes(prices)).where(F.col("previous_date").isNotNull())
+    closes = by_symbol(daily_closes(prices))
+    return _with_preceding_close(closes).where(F.col("previous_date").isNotNull())
 
 
 def daily_moves(prices: DataFrame) -> DataFrame:

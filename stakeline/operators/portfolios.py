@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from stakeline.functions.dates import DAYS_PER_YEAR, is_one_of, months_apart
 from stakeline.functions.money import shares_bought
 from stakeline.operators.calendar import Span, distinct_dates
-from stakeline.operators.closes import close_span, month_closes, quoted_rows, symbol_history
+from stakeline.operators.closes import (
+    by_symbol,
+    close_span,
+    daily_closes,
+    month_closes,
+    quoted_rows,
+    symbol_history,
+)
 from stakeline.operators.joins import join_salted
 from stakeline.operators.skew import spread
 
@@ -30,13 +37,10 @@ def fill_orders(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     This is an as-of join, done by putting the days of orders into the symbol's own timeline.
     """
     orders = holdings.where(F.col("symbol").isNotNull()).select(
-        "symbol", F.col("bought_on").alias("price_date"), F.lit(True).alias("ordered")
+        "symbol", F.col("bought_on").alias("price_date")
     )
-    timeline = (
-        quoted_rows(prices)
-        .unionByName(orders, allowMissingColumns=True)
-        .groupBy("symbol", "price_date")
-        .agg(F.max("price").alias("price"), F.max("ordered").alias("ordered"))
+    timeline = by_symbol(daily_closes(prices)).unionByName(
+        by_symbol(orders.distinct()), allowMissingColumns=True
     )
     from_then_on = Window.partitionBy("symbol").orderBy(F.desc("price_date"))
     close_date = F.when(F.col("price").isNotNull(), F.col("price_date"))
@@ -47,7 +51,7 @@ def fill_orders(holdings: DataFrame, prices: DataFrame) -> DataFrame:
         F.last("price", ignorenulls=True).over(from_then_on).alias("purchase_price"),
         F.max(close_date).over(from_then_on).alias("last_date"),
         F.first("price", ignorenulls=True).over(from_then_on).alias("last_price"),
-        "ordered",
+        F.col("price").isNull().alias("ordered"),
     )
     return matched.where(F.col("ordered") & F.col("purchase_date").isNotNull()).drop("ordered")
 

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from stakeline.operators.calendar import distinct_dates
 from stakeline.operators.closes import price_moves, quoted_rows
+from stakeline.operators.joins import fits_broadcast
 from stakeline.operators.portfolios import bought_lots, fill_orders
 from stakeline.session import parallelism
 from stakeline.workspace import materialize, ship_library
 
-# A block has about so many positions times scenarios, which bounds the memory of its task.
-_CELLS_PER_BLOCK = 2**22
+# A block has about so many positions times scenarios, which bounds the memory that its sums take.
+_CELLS_PER_BLOCK = 2**20
+
+# A task works through so many blocks in turn, which share one copy of each symbol's series.
+_BLOCKS_PER_TASK = 12
 
 
 def value_at_risk(holdings: DataFrame, prices: DataFrame, one_day_in: int = 100) -> DataFrame:
@@ -30,18 +34,18 @@ def value_at_risk(holdings: DataFrame, prices: DataFrame, one_day_in: int = 100)
     days = distinct_dates(quoted_rows(prices))[1:]
     scenarios = len(days)
     bad_days = math.ceil(scenarios / one_day_in)
-    positions = materialize(
+    # The positions are not stored, so that fills and moves stay in one plan and share the closes.
+    positions = (
         bought_lots(holdings, fill_orders(holdings, prices))
         .groupBy("portfolio_id", "symbol")
         .agg(F.sum(F.col("shares") * F.col("last_price")).alias("value"))
     )
-    moves = price_moves(prices).where(F.col("ratio") != 1).select("symbol", "price_date", "ratio")
-    losses = _greatest_losses(positions, moves, days, bad_days)
+    moves = price_moves(prices).where(F.col("ratio") != 1)
+    ordered = materialize(holdings.select("portfolio_id", "symbol").distinct())
+    losses = _greatest_losses(positions, ordered, moves, days, bad_days)
     in_order = F.sort_array(F.collect_list("loss"), asc=False)
-    portfolios = (
-        losses.unionByName(positions, allowMissingColumns=True)
-        .groupBy("portfolio_id")
-        .agg(F.sum("value").alias("current_total"), F.slice(in_order, 1, bad_days).alias("worst"))
+    portfolios = losses.groupBy("portfolio_id").agg(
+        F.sum("value").alias("current_total"), F.slice(in_order, 1, bad_days).alias("worst")
     )
     total_loss = F.aggregate("worst", F.lit(0.0), lambda total, loss: total + loss)
     return portfolios.select(
@@ -54,55 +58,75 @@ def value_at_risk(holdings: DataFrame, prices: DataFrame, one_day_in: int = 100)
 
 
 def _greatest_losses(
-    positions: DataFrame, moves: DataFrame, days: Sequence[date], bad_days: int
+    positions: DataFrame, ordered: DataFrame, moves: DataFrame, days: Sequence[date], bad_days: int
 ) -> DataFrame:
     """Each portfolio's ``loss`` on at least its ``bad_days`` worst ``days``.
 
     A row for each position and day would be hundreds of times the input. Instead a symbol's moves
-    go as one row to each block of portfolios that holds it, and the losses are summed there.
+    go as one row to each task whose portfolios ``ordered`` it, and the losses are summed there.
+    A further row, without a ``scenario``, has the portfolio's ``value``.
     """
 
-    def replay_block(held: pa.Table, series: pa.Table) -> pa.Table:
-        return _block_losses(held, series, days, bad_days)
+    def replay_blocks(held: pa.Table, series: pa.Table) -> pa.Table:
+        blocks = (held.filter(pc.equal(held["block"], n)) for n in range(_BLOCKS_PER_TASK))
+        return pa.concat_tables(_block_losses(block, series, days, bad_days) for block in blocks)
 
     ship_library(positions.sparkSession)
     room = max(_CELLS_PER_BLOCK // max(len(days), 1), 1)
-    blocks = max(math.ceil(positions.count() / room), 1)
-    held = _in_blocks(positions, blocks, room)
-    move = F.struct("price_date", (1 - F.col("ratio")).alias("fall"))
-    packed = moves.groupBy("symbol").agg(F.sort_array(F.collect_list(move)).alias("moves"))
-    wanted = held.select(F.col("block").alias("for_block"), "symbol").distinct()
-    series = wanted.join(packed.hint("merge"), "symbol").select(
-        "for_block",
-        F.col("symbol").alias("of_symbol"),
-        F.col("moves.price_date").alias("dates"),
-        F.col("moves.fall").alias("falls"),
-    )
+    # Given a single task, Spark would run all later aggregates in it as well.
+    tasks = max(math.ceil(ordered.count() / (room * _BLOCKS_PER_TASK)), 2)
+    large = _large_portfolios(ordered, room)
+    held = _in_blocks(positions, large, tasks)
+    wanted = _in_blocks(ordered, large, tasks).select("task", "symbol").distinct()
+    series = wanted.join(_packed(moves).hint("merge"), "symbol")
+    series = series.withColumnsRenamed({"task": "for_task", "symbol": "of_symbol"})
     id_type = dict(positions.dtypes)["portfolio_id"]
+    schema = f"portfolio_id {id_type}, scenario long, loss double, value double"
     return (
-        held.repartition(blocks, "block")
-        .groupBy("block")
-        .cogroup(series.repartition(blocks, "for_block").groupBy("for_block"))
-        .applyInArrow(replay_block, f"portfolio_id {id_type}, scenario long, loss double")
+        held.repartitionById(tasks, "task")
+        .groupBy("task")
+        .cogroup(series.repartitionById(tasks, "for_task").groupBy("for_task"))
+        .applyInArrow(replay_blocks, schema)
         .groupBy("portfolio_id", "scenario")
-        .agg(F.sum("loss").alias("loss"))
+        .agg(F.sum("loss").alias("loss"), F.sum("value").alias("value"))
+    )
+
+
+def _packed(moves: DataFrame) -> DataFrame:
+    """Per symbol, the ``dates`` of its moves, and its ``closes`` from the one before those on.
+
+    Closes are quoted in few digits, so they compress in a shuffle, which their ratios do not.
+    """
+    symbols = moves.groupBy("symbol").agg(
+        F.min_by("previous_price", "price_date").alias("start"),
+        F.sort_array(F.collect_list(F.struct("price_date", "price"))).alias("moves"),
+    )
+    return symbols.select(
+        "symbol",
+        F.col("moves.price_date").alias("dates"),
+        F.concat(F.array("start"), "moves.price").alias("closes"),
     )
 
 
-def _in_blocks(positions: DataFrame, blocks: int, room: int) -> DataFrame:
-    """Add each position's ``block``; a portfolio of more than ``room`` ``is_split`` by symbol."""
-    large = (
+def _large_portfolios(positions: DataFrame, room: int) -> DataFrame:
+    """The ``parts`` that each portfolio of more than ``room`` positions needs."""
+    large = materialize(
         positions.groupBy(F.col("portfolio_id").alias("large_id"))
         .agg(F.ceil(F.count("*") / room).alias("parts"))
         .where(F.col("parts") > 1)
     )
-    sized = positions.join(
-        F.broadcast(large), F.col("portfolio_id").eqNullSafe(F.col("large_id")), "left"
-    )
+    return F.broadcast(large) if fits_broadcast(large) else large
+
+
+def _in_blocks(positions: DataFrame, large: DataFrame, tasks: int) -> DataFrame:
+    """Add each position's ``task`` and ``block``; a large portfolio ``is_split`` by symbol."""
+    sized = positions.join(large, F.col("portfolio_id").eqNullSafe(F.col("large_id")), "left")
     part = F.pmod(F.hash("symbol"), F.coalesce("parts", F.lit(1)))
+    place = F.pmod(F.hash("portfolio_id") + part, F.lit(tasks * _BLOCKS_PER_TASK))
     return sized.select(
         *positions.columns,
-        F.pmod(F.hash("portfolio_id") + part, F.lit(blocks)).alias("block"),
+        (place % tasks).cast("int").alias("task"),
+        F.floor(place / tasks).alias("block"),
         F.col("parts").isNotNull().alias("is_split"),
     )
 
@@ -110,13 +134,16 @@ def _in_blocks(positions: DataFrame, blocks: int, room: int) -> DataFrame:
 def _block_losses(
     held: pa.Table, series: pa.Table, days: Sequence[date], bad_days: int
 ) -> pa.Table:
-    """The worst losses of whole portfolios, and all of split ones, whose parts may offset."""
+    """Values, the worst losses of whole portfolios, and all of split ones, as parts may offset."""
     ids = held["portfolio_id"].unique()
     owners = pc.index_in(held["portfolio_id"], ids).to_numpy().astype(np.int64)
+    series = series.filter(pc.is_in(series["of_symbol"], held["symbol"].unique()))
     moves = series.take(pc.index_in(held["symbol"], series["of_symbol"].combine_chunks()))
     rows = pc.list_parent_indices(moves["dates"]).to_numpy()
     scenarios = pc.index_in(pc.list_flatten(moves["dates"]), pa.array(days, pa.date32())).to_numpy()
-    amounts = held["value"].to_numpy()[rows] * pc.list_flatten(moves["falls"]).to_numpy()
+    closes = pc.list_flatten(moves["closes"]).to_numpy()
+    same_series = np.diff(pc.list_parent_indices(moves["closes"]).to_numpy()) == 0
+    amounts = held["value"].to_numpy()[rows] * (1 - closes[1:] / closes[:-1])[same_series]
     losses = np.zeros((len(ids), len(days)))
     np.add.at(losses.reshape(-1), owners[rows] * len(days) + scenarios, amounts)
 
@@ -124,6 +151,7 @@ def _block_losses(
     np.put_along_axis(is_kept, losses.argsort(axis=1)[:, len(days) - bad_days :], True, axis=1)
     is_kept[owners[held["is_split"].to_numpy()]] = True
     portfolio, scenario = is_kept.nonzero()
-    return pa.table(
-        {"portfolio_id": ids.take(portfolio), "scenario": scenario, "loss": losses[is_kept]}
-    )
+    kept = {"portfolio_id": ids.take(portfolio), "scenario": scenario, "loss": losses[is_kept]}
+    values = held.group_by("portfolio_id", use_threads=False).aggregate([("value", "sum")])
+    values = values.rename_columns({"value_sum": "value"})
+    return pa.concat_tables([pa.table(kept), values], promote_options="default")
