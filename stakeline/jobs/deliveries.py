@@ -10,6 +10,7 @@ from stakeline.operators.updates import type_price_lines
 from stakeline.schemas import INSTRUMENTS, PRICE_FILE_FIELDS
 from stakeline.sources.csv_files import read_deliveries
 from stakeline.sources.dated_table import DatedTable
+from stakeline.sources.files import packing_small_texts
 from stakeline.sources.tables import replace_table
 from stakeline.workspace import materialize
 
@@ -46,7 +47,9 @@ def load_price_files(folder: str, table: DatedTable, quarantine_path: str) -> Da
 
     Returns every line with its ``status``.
     """
-    lines = materialize(type_price_lines(read_deliveries(table.spark, folder, PRICE_FILE_FIELDS)))
+    with packing_small_texts(table.spark):
+        delivered = read_deliveries(table.spark, folder, PRICE_FILE_FIELDS)
+        lines = materialize(type_price_lines(delivered))
     is_ok = F.col("status") == "ok"
     replace_table(lines.where(~is_ok).select("file_name", "line", "status"), quarantine_path)
     table.replace_dates(lines.where(is_ok))

@@ -5,6 +5,7 @@ from stakeline.jobs import csv_store, deliveries
 from stakeline.plans.upkeep import csv_store_refresh
 from stakeline.plans.upkeep_sql import CSV_STORE_ROWS
 from stakeline.schemas import INSTRUMENTS, PRICE_UPDATES, RAW_FILES, TICKER_CHANGES
+from stakeline.session import session_settings
 from stakeline.sources.csv_files import land_files, read_deliveries, read_instrument_list, write_csv
 from stakeline.sources.dated_table import DatedTable
 from tests.odd_tables import COMPANIES
@@ -89,6 +90,27 @@ def test_price_lines_go_to_the_table_or_with_their_text_to_the_quarantine(spark,
     assert dict(rows_of(spark.read.parquet(quarantine), "line", "status")) == faulty
 
 
+def test_small_price_files_share_tasks_and_keep_their_odd_lines(spark, tmp_path):
+    # Made up for the test: a repeated line, empty fields, a blank line and an open quote.
+    header = "\ufeffcompany_name,symbol,initial_investment,date,price"
+    content = "\r\n".join([header, *[",,5,2024-01-01,1.5"] * 2, "", ",,,,", '"Open,A,5'])
+    names = [f"prices{n}" for n in range(60)]
+    folder = deliver(tmp_path / "files", empty="", bare=header, **dict.fromkeys(names, content))
+    table, quarantine = DatedTable(spark, str(tmp_path / "prices")), tmp_path / "quarantine"
+    splits = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.minPartitionNum": 1}
+
+    with session_settings(spark, splits):
+        lines = deliveries.load_price_files(folder, table, str(quarantine))
+
+    sound = (None, None, 5.0, day(1), 1.5)
+    each_file = [(*sound, "ok")] * 2 + [(*[None] * 5, bad) for bad in ("bad_stake", "bad_shape")]
+    assert_same_rows(lines, [(f"{name}.csv", *line) for name in names for line in each_file])
+    assert_same_rows(table.read(), [sound] * 120)
+    assert spark.read.parquet(str(quarantine)).count() == 120
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    assert lines.rdd.getNumPartitions() == len(list(quarantine.glob("part-*"))) == 2
+
+
 def test_landed_files_share_a_folder_keep_their_names_and_are_scanned_once(spark, frame, tmp_path):
     contents = [(f"list {n}.csv", f"company_name,symbol\nName,S{n}\n \t\n") for n in range(40)]
     land_files(frame([*contents, ("empty.csv", "")], RAW_FILES), f"{tmp_path}/landed")
